@@ -203,3 +203,41 @@ def repair_both_stores(spark: SparkSession, lines: DataFrame, relational: Target
         "document": repair_documents(spark, document_source(lines, day), documents, tag),
     }
     return report_rows(spark, results)
+
+
+# Share of user ids the reconciliation estimate samples.
+SAMPLE_FRACTION = 0.1
+
+
+def sample_users(rows: DataFrame, fraction: float, seed: int = 0) -> DataFrame:
+    """The rows of a deterministic sample of user ids: the same ids on every side and in every
+    run, so sampled source and target rows stay comparable."""
+    slot = F.pmod(F.xxhash64(F.col("user_id"), F.lit(seed)), F.lit(1_000_000))
+    return rows.where(slot < F.lit(int(round(fraction * 1_000_000))))
+
+
+def sampled_reconcile_estimate(spark: SparkSession, root: str, fraction: float = SAMPLE_FRACTION,
+                               day: str = DEFAULT_LOAD_DAY, tag: str = DEFAULT_LOAD_TAG) -> DataFrame:
+    """Estimate the share of a load missing from the relational table from a sample of users.
+
+    Whole users are sampled, so every copy of a sampled row is on both sides. Returns the
+    sampled counts, the estimated missing share and a 95% interval (normal approximation over
+    sampled rows), before paying for the full reconciliation.
+    """
+    t = Tables(spark, root)
+    source = sample_users(relational_source(t.event_lines(), day), fraction)
+    target = sample_users(tagged_rows(t.user_rows(), tag), fraction)
+    counts = copy_counts(source, target, USER_FIELDS)
+    d = F.col("left_copies") - F.col("right_copies")
+    agg = counts.agg(
+        F.sum("left_copies").cast("bigint").alias("sampled_source_rows"),
+        F.sum("right_copies").cast("bigint").alias("sampled_target_rows"),
+        F.sum(F.when(d > 0, d).otherwise(0)).cast("bigint").alias("sampled_missing_rows"),
+    )
+    share = F.col("sampled_missing_rows") / F.col("sampled_source_rows")
+    err = F.lit(1.96) * F.sqrt(share * (F.lit(1) - share) / F.col("sampled_source_rows"))
+    return agg.select(
+        F.lit(fraction).alias("sample_fraction"), "sampled_source_rows", "sampled_target_rows",
+        "sampled_missing_rows", share.alias("estimated_missing_share"),
+        F.greatest(share - err, F.lit(0.0)).alias("share_low"), F.least(share + err, F.lit(1.0)).alias("share_high"),
+    )

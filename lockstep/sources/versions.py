@@ -1,0 +1,24 @@
+"""A table kept as numbered complete versions: ``<path>/version=<n>``.
+
+Used for replicas updated by a stream: batch ``n`` reads version ``n - 1`` and writes version
+``n``. A batch replayed after a restart rewrites its own version from the same input, so the
+replica converges. Files have no row-level merge; formats that do can replace this.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class VersionedTable:
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def version_path(self, version: int) -> str:
+        return f"{self.path}/version={version:012d}"
+
+    def write(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(self.version_path(version))
+
+    def read(self, spark: SparkSession, version: int) -> DataFrame:
+        return spark.read.parquet(self.version_path(version))
