@@ -10,7 +10,8 @@ from pathlib import Path
 
 import duckdb
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "lockstep" / "plans"
+LIBRARY = Path(__file__).resolve().parent.parent / "lockstep"
+SQL_DIRS = (LIBRARY / "plans", LIBRARY / "streaming")
 
 TABLES = (
     "event_lines user_rows user_docs user_snapshots user_log_after user_log_before change_topic "
@@ -23,8 +24,15 @@ def data_root(scale: str = "sf0.01") -> str:
 
 
 def sql_of(name: str) -> str | None:
-    path = SQL_DIR / f"{name}.sql"
-    return path.read_text() if path.exists() else None
+    for d in SQL_DIRS:
+        path = d / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    return None
+
+
+def all_sql() -> dict[str, str]:
+    return {p.stem: p.read_text() for d in SQL_DIRS for p in sorted(d.glob("*.sql"))}
 
 
 def duckdb_rows(sql: str, root: str) -> list[tuple]:
