@@ -91,6 +91,7 @@ def apply_mutations(pairs: DataFrame, members: DataFrame, mutations: DataFrame)
         .join(member_m, ["set_name", "member"], "full_outer")
         .where((F.col("_a") == SADD) | (F.col("_a").isNull() & F.col("_present")))
         .select("set_name", "member")
+        .distinct()
     )
     return new_pairs, new_members
 

@@ -15,6 +15,6 @@ em AS (SELECT 'user:' || user_id || ':' || field AS key,
 mm AS (SELECT 'user:' || user_id AS member, state <> 'DELETE' AS keep FROM w)
 SELECT 'entry' AS kind, key AS name, value FROM kv_pairs WHERE key NOT IN (SELECT key FROM em)
 UNION ALL SELECT 'entry', key, v FROM em WHERE v IS NOT NULL
-UNION ALL SELECT 'member', set_name, member FROM kv_members
+UNION ALL SELECT DISTINCT 'member', set_name, member FROM kv_members
   WHERE NOT (set_name = 'user_id' AND member IN (SELECT member FROM mm))
 UNION ALL SELECT 'member', 'user_id', member FROM mm WHERE keep
