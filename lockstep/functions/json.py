@@ -56,3 +56,14 @@ def unwrap_json_string(value: Column) -> Column:
     parsed from its content; any other VARIANT is returned as it is."""
     inner = F.when(json_type(value) == "STRING", F.variant_get(value, "$", "string"))
     return F.when(inner.isNotNull(), parse_json_text(inner)).otherwise(value)
+
+
+def with_parsed(df, name: str, parsed: Column):
+    """Add ``parsed`` as column ``name``, evaluated exactly once per row.
+
+    A filter on a derived column is normally pushed below the projection and every reference
+    to ``name`` is replaced by its expression, so the JSON text would be parsed once per
+    reference. Emitting the value through a one-element generator (``inline``) keeps it a
+    computed column: later filters and projections read it instead of re-parsing.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parsed.alias(name)))))

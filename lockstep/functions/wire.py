@@ -56,7 +56,12 @@ def decode_message(value: Column) -> Column:
     A value is unreadable when null, empty, or not a JSON object after unwrapping; its fields
     are then all null and ``corrupt`` is true.
     """
-    v = message_variant(value)
+    return decode_variant(message_variant(value))
+
+
+def decode_variant(v: Column) -> Column:
+    """``decode_message`` for a value already parsed with ``message_variant``; pass a column
+    reference so the parse is not repeated for every field."""
     readable = F.coalesce(is_object(v), F.lit(False))
     fields = object_fields(v, CHANGE_FIELDS)
     typed = [as_long(fields["user_id"]).alias("user_id")] + [

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lockstep.functions.json import as_long, as_text, object_fields, parse_json_text
+from lockstep.functions.json import as_long, as_text, object_fields, parse_json_text, with_parsed
 
 ACTOR_KEYS = ("id", "login", "gravatar_id", "url", "avatar_url")
 REPO_KEYS = ("id", "name", "url")
@@ -44,7 +44,7 @@ def is_blank(text: Column) -> Column:
 
 def with_event(lines: DataFrame, body: str = "body") -> DataFrame:
     """Add the parsed event (``_event``) to each line; a line's body is parsed exactly once."""
-    return lines.withColumn(EVENT, object_fields(parse_json_text(F.col(body)), EVENT_KEYS))
+    return with_parsed(lines, EVENT, object_fields(parse_json_text(F.col(body)), EVENT_KEYS))
 
 
 def _typed_struct(node: Column, keys: tuple[str, ...], long_keys: tuple[str, ...]) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.contracts import LOAD_TAG_COLUMN, USER_FIELDS
-from lockstep.functions.json import as_long, as_text, object_fields, parse_json_text
+from lockstep.functions.json import as_long, as_text, object_fields, parse_json_text, with_parsed
 
 DOC = "_doc"
 DOCUMENT_KEYS = USER_FIELDS + (LOAD_TAG_COLUMN,)
@@ -20,7 +20,7 @@ DOCUMENT_KEYS = USER_FIELDS + (LOAD_TAG_COLUMN,)
 
 def with_document(docs: DataFrame, doc: str = "doc", keys: tuple[str, ...] = DOCUMENT_KEYS) -> DataFrame:
     """Add ``_doc``: the named top-level fields as VARIANTs, null when the text is no object."""
-    return docs.withColumn(DOC, object_fields(parse_json_text(F.col(doc)), keys))
+    return with_parsed(docs, DOC, object_fields(parse_json_text(F.col(doc)), keys))
 
 
 def typed_user_fields(node: Column, with_tag: bool = True) -> list[Column]:
