@@ -126,13 +126,16 @@ def seed_presence(user_rows: DataFrame, user_docs: DataFrame, kv_pairs: DataFram
     doc = d.where((F.col("user_id") == user_id) & (F.col("login") == login)).agg(
         F.count(F.lit(1)).alias("rows")
     ).select(F.lit("document").alias("store"), "rows", (F.col("rows") > 0).alias("found"))
-    entry = kv_pairs.where((F.col("key") == f"user:{user_id}:login") & (F.col("value") == login)).agg(
-        F.count(F.lit(1)).alias("e")
+    entry = kv_pairs.where((F.col("key") == f"user:{user_id}:login") & (F.col("value") == login)).select(
+        F.lit(1).alias("e"), F.lit(0).alias("m")
     )
-    member = kv_members.where((F.col("set_name") == "user_id") & (F.col("member") == f"user:{user_id}")).agg(
-        F.count(F.lit(1)).alias("m")
+    member = kv_members.where((F.col("set_name") == "user_id") & (F.col("member") == f"user:{user_id}")).select(
+        F.lit(0).alias("e"), F.lit(1).alias("m")
     )
-    kv = entry.crossJoin(member).select(
+    counts = entry.unionByName(member).agg(
+        F.coalesce(F.sum("e"), F.lit(0)).cast("bigint").alias("e"), F.coalesce(F.sum("m"), F.lit(0)).cast("bigint").alias("m")
+    )
+    kv = counts.select(
         F.lit("key_value").alias("store"), (F.col("e") + F.col("m")).alias("rows"),
         ((F.col("e") > 0) & (F.col("m") > 0)).alias("found"),
     )

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.contracts import CHANGE_FIELDS, LOG_SCHEMA, USER_FIELDS, USER_VALUE_FIELDS
+from lockstep.contracts import CHANGE_FIELDS, USER_FIELDS, USER_VALUE_FIELDS
 from lockstep.functions import wire
-from lockstep.functions.times import utc_minute
 from lockstep.operators import keyvalue as kv
 from lockstep.operators.capture import snapshot_at
 from lockstep.operators.replicas import ORDER, live_rows, merge_state, replica_state
