@@ -134,3 +134,33 @@ def replica_drift(expected_pairs: DataFrame, expected_members: DataFrame,
         "expected_value", "actual_value",
     ).where(F.col("problem").isNotNull())
     return entries.unionByName(members)
+
+
+def write_key_values(pairs: DataFrame, members: DataFrame, connect, batch_size: int = 1000) -> None:
+    """Send entries and set members to a key-value server: one connection per partition, with
+    writes pipelined and flushed every ``batch_size`` commands.
+
+    ``connect()`` runs on the executors and returns a client whose ``pipeline()`` offers
+    ``set(key, value)``, ``sadd(name, member)`` and ``execute()``. Writes are idempotent, so a
+    retried task sends them again without changing the result.
+    """
+
+    def sender(kind: str):
+        def run(rows) -> None:
+            pipe = connect().pipeline()
+            pending = 0
+            for row in rows:
+                if kind == "entry":
+                    pipe.set(row["key"], row["value"])
+                else:
+                    pipe.sadd(row["set_name"], row["member"])
+                pending += 1
+                if pending >= batch_size:
+                    pipe.execute()
+                    pending = 0
+            pipe.execute()
+
+        return run
+
+    pairs.select("key", "value").foreachPartition(sender("entry"))
+    members.select("set_name", "member").foreachPartition(sender("member"))
