@@ -52,13 +52,23 @@ def topic_rows(spark: SparkSession, msgs: DataFrame, partitions: int = TOPIC_PAR
                        "source_log", "log_id")
 
 
+def in_send_order(msgs: DataFrame) -> DataFrame:
+    """Messages arranged so each user's changes are sent by one task, in feed order.
+
+    Hash partitioning on the key spreads users over all tasks (not just one per topic
+    partition); only the changes of a single user are serialised, which per-key order needs.
+    """
+    rank = cl.feed_rank(F.col("source_log"))
+    return msgs.repartition(F.col("key")).sortWithinPartitions("key", "log_time", rank, "log_id")
+
+
 def relay_poll(spark: SparkSession, feed: DataFrame, topic: Target, cursors: Target, poll: int) -> int:
     """Publish the feed rows after the stored cursor, then store the new cursor; rows sent."""
     new = materialize(after_cursor(feed, stored_cursor(spark, cursors)))
     sent = new.count()
     if sent:
-        ordered = topic_rows(spark, sent_messages(spark, new)).withColumn("poll", F.lit(poll))
-        topic.append(ordered.repartition("partition").sortWithinPartitions("partition", "source_log", "log_id"))
+        ordered = in_send_order(sent_messages(spark, new))
+        topic.append(topic_rows(spark, ordered).withColumn("poll", F.lit(poll)))
         cursors.append(new.groupBy("source_log").agg(F.max("log_id").alias("log_id")).withColumn("poll", F.lit(poll)))
     return sent
 

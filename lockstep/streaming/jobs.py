@@ -12,6 +12,7 @@ from lockstep.operators.capture import snapshot_at
 from lockstep.operators.replicas import ORDER, live_rows, merge_state, replica_state
 from lockstep.plans.defaults import OLD_SNAPSHOT, REDELIVERY_SECONDS
 from lockstep.plans.messages import received_messages, routed_messages, sent_messages
+from lockstep.plans.relay import in_send_order
 from lockstep.sources import changelog as cl
 from lockstep.sources.tables import Tables
 from lockstep.sources.topic import TOPIC_COLUMNS
@@ -122,7 +123,7 @@ def stream_relay_file_log(spark: SparkSession, root: str) -> DataFrame:
     topic = f"{folder}/topic"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        msgs = sent_messages(spark, batch).select(*CHANGE_FIELDS, "key", "value")
+        msgs = in_send_order(sent_messages(spark, batch)).select(*CHANGE_FIELDS, "key", "value")
         msgs.write.mode("overwrite").parquet(f"{topic}/batch={batch_id}")
 
     q = (
