@@ -164,3 +164,21 @@ def write_key_values(pairs: DataFrame, members: DataFrame, connect, batch_size:
 
     pairs.select("key", "value").foreachPartition(sender("entry"))
     members.select("set_name", "member").foreachPartition(sender("member"))
+
+
+def repair_mutations(drift: DataFrame, set_name: str = INDEX_SET) -> DataFrame:
+    """The writes that remove every drift reported by ``replica_drift``: set missing or
+    different entries, delete surplus ones, add missing members and remove surplus ones."""
+    entries = drift.where(F.col("kind") == "entry").select(
+        F.when(F.col("problem") == "surplus", F.lit(DEL)).otherwise(F.lit(SET)).alias("action"),
+        F.col("name").alias("target"),
+        F.lit(None).cast("string").alias("member"),
+        F.when(F.col("problem") == "surplus", F.lit(None)).otherwise(F.col("expected_value")).alias("value"),
+    )
+    members = drift.where(F.col("kind") == "member").select(
+        F.when(F.col("problem") == "surplus", F.lit(SREM)).otherwise(F.lit(SADD)).alias("action"),
+        F.lit(set_name).alias("target"),
+        F.col("name").alias("member"),
+        F.lit(None).cast("string").alias("value"),
+    )
+    return entries.unionByName(members)

@@ -69,3 +69,20 @@ def verify_kv_replica(spark: SparkSession, root: str, at: datetime = NEW_SNAPSHO
     actual_pairs = t.kv_pairs().where(F.col("key").startswith(f"{kv.PREFIX}:"))
     actual_members = t.kv_members().where(F.col("set_name") == kv.INDEX_SET)
     return kv.replica_drift(kv.to_key_values(users), kv.to_key_index(users), actual_pairs, actual_members)
+
+
+def repair_kv_replica(spark: SparkSession, root: str, at: datetime = NEW_SNAPSHOT) -> DataFrame:
+    """Bring the key-value replica back in line with the latest snapshot, writing only the
+    drifted keys and members; keys of other prefixes and other sets are left alone.
+
+    Returns the replica's contents after the repair; a drift check afterwards finds nothing.
+    """
+    t = Tables(spark, root)
+    users = _latest(spark, root, at)
+    pairs, members = t.kv_pairs(), t.kv_members()
+    drift = kv.replica_drift(
+        kv.to_key_values(users), kv.to_key_index(users),
+        pairs.where(F.col("key").startswith(f"{kv.PREFIX}:")), members.where(F.col("set_name") == kv.INDEX_SET),
+    )
+    new_pairs, new_members = kv.apply_mutations(pairs, members, kv.repair_mutations(drift))
+    return kv.replica_rows(new_pairs, new_members)

@@ -96,3 +96,20 @@ def test_sampled_estimate_with_everything_sampled_is_exact(spark):
     source_rows = loads.relational_source(lines, loads.DEFAULT_LOAD_DAY).count()
     assert est.sampled_missing_rows == missing and est.sampled_source_rows == source_rows
     assert abs(est.estimated_missing_share - missing / source_rows) < 1e-12
+
+
+def test_repaired_kv_replica_has_no_drift(spark):
+    from lockstep.operators import keyvalue as kv
+    from lockstep.plans import keyvalue as kvp
+
+    root = oracle.data_root(ROOT_SCALE)
+    repaired = kvp.repair_kv_replica(spark, root)
+    pairs = repaired.where(F.col("kind") == "entry").select(F.col("name").alias("key"), "value")
+    members = repaired.where(F.col("kind") == "member").select(F.col("name").alias("set_name"), F.col("value").alias("member"))
+    expected_pairs = kvp.user_key_values(spark, root)
+    expected_members = kvp.user_key_index(spark, root)
+    drift = kv.replica_drift(expected_pairs, expected_members, pairs.where(F.col("key").startswith("user:")),
+                             members.where(F.col("set_name") == "user_id"))
+    assert drift.count() == 0
+    before = spark.read.parquet(f"{root}/kv_pairs.parquet").where(~F.col("key").startswith("user:"))
+    assert pairs.where(~F.col("key").startswith("user:")).exceptAll(before).count() == 0
