@@ -60,16 +60,19 @@ def stream_changes_to_documents(spark: SparkSession, root: str) -> DataFrame:
     checkpoint neither skips nor repeats a message.
     """
     folder = run_folder(spark, "stream_changes_to_documents")
-    stream = decoded_for_documents(table_stream(spark, root, "change_topic"))
-    q = (
-        stream.writeStream.format("parquet").option("path", f"{folder}/documents")
-        .option("checkpointLocation", f"{folder}/checkpoint").outputMode("append")
-        .trigger(availableNow=True).start()
-    )
-    run_to_end(q)
+    stream = table_stream(spark, root, "change_topic")
+    run_to_end(append_to_documents(stream, f"{folder}/documents", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/documents")
 
 
+def append_to_documents(topic: DataFrame, sink: str, checkpoint: str):
+    """Start the append of decoded messages to a document sink folder (until caught up)."""
+    return (
+        decoded_for_documents(topic).writeStream.format("parquet").option("path", sink)
+        .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
+    )
+
+
 # --- running per-minute counts ----------------------------------------------------------------
 
 def minute_counts(topic: DataFrame, lateness: str = MONITOR_LATENESS) -> DataFrame:

@@ -67,3 +67,28 @@ def test_stream_sync_equals_batch_over_many_batches(spark, scratch):
     assert bag(streamed) == bag(batch.select(*USER_FIELDS))
     versions = spark.read.parquet(state_t.path).select("version").distinct().count()
     assert versions >= 5
+
+
+def test_streams_resume_without_skipping_or_repeating(spark, scratch):
+    root = oracle.data_root("sf0.01")
+    topic = spark.read.parquet(f"{root}/change_topic.parquet")
+    parts = [topic.where(F.col("partition") == p) for p in range(4)]
+    src = f"{scratch}/incoming"
+    for p in parts[:2]:
+        p.coalesce(1).write.mode("append").parquet(src)
+
+    def stream():
+        return jobs.file_stream(spark, src, topic.schema, max_files=1)
+
+    jobs.run_to_end(jobs.append_to_documents(stream(), f"{scratch}/docs", f"{scratch}/docs_ck"))
+    jobs.sync_replicas(spark, root, jobs._valid_changes(stream()), None, None, None, f"{scratch}/sync")
+    for p in parts[2:]:
+        p.coalesce(1).write.mode("append").parquet(src)
+    jobs.run_to_end(jobs.append_to_documents(stream(), f"{scratch}/docs", f"{scratch}/docs_ck"))
+    state_t, _, _ = jobs.sync_replicas(spark, root, jobs._valid_changes(stream()), None, None, None, f"{scratch}/sync")
+    docs = spark.read.parquet(f"{scratch}/docs")
+    assert docs.count() == topic.count()
+    assert docs.select("partition", "offset").distinct().count() == topic.count()
+    streamed = live_rows(jobs._last_version(spark, state_t))
+    batch = live_rows(replica_state(None, jobs._valid_changes(topic), jobs._order()))
+    assert bag(streamed) == bag(batch.select(*USER_FIELDS))

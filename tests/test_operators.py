@@ -200,3 +200,16 @@ def test_number_within_spans_partitions(spark):
         assert [p for _, p in items] == list(range(1, len(items) + 1))
     linked = next_within(numbered, ["g"], "pos", ["o"])
     assert linked.where(F.col("next_o").isNull()).count() == 3
+
+
+def test_read_activity_files(spark, scratch):
+    from lockstep.sources.activity import read_activity
+
+    # Made-up archive file: a good event, an event without an actor and a broken line.
+    path = f"{scratch}/2024-03-04-7.json"
+    with open(path, "w") as f:
+        f.write('{"id":"1","actor":{"id":5,"login":"a","gravatar_id":"","url":"u","avatar_url":"v"},"repo":{"id":9,"name":"r","url":"w"}}\n')
+        f.write('{"id":"2","repo":{"id":9,"name":"r","url":"w"}}\n')
+        f.write('{"id":"3","actor":\n')
+    rows = read_activity(spark, path).select("id", "actor.id", "actor.login", "repo.id").collect()
+    assert [tuple(r) for r in rows] == [("1", 5, "a", 9), ("2", None, None, 9), (None, None, None, None)]
