@@ -20,10 +20,12 @@ from lockstep.contracts import (
     MAX_TEXT,
     REPO_FIELDS,
     USER_FIELDS,
+    USER_SCHEMA,
 )
 from lockstep.operators.bags import MISSING, SURPLUS, copy_counts, expand_copies
 from lockstep.plans.activity import activity_repos, activity_users
-from lockstep.sources.documents import read_user_documents, to_documents
+from lockstep.operators.batches import align_columns, select_batch, tag_batch, untag_batch
+from lockstep.sources.documents import read_user_documents, write_documents
 from lockstep.sources.tables import Tables
 from lockstep.sources.targets import Target
 from lockstep.workspace import materialize, run_folder
@@ -40,7 +42,7 @@ def day_lines(lines: DataFrame, day: str) -> DataFrame:
 def load_rows(lines: DataFrame, day: str, tag: str = DEFAULT_LOAD_TAG) -> DataFrame:
     """The user rows of one day's load, tagged: a bag, never deduplicated."""
     users = activity_users(day_lines(lines, day)).select(*USER_FIELDS)
-    return users.withColumn(LOAD_TAG_COLUMN, F.lit(tag))
+    return tag_batch(users, tag)
 
 
 def relational_source(lines: DataFrame, day: str) -> DataFrame:
@@ -57,12 +59,12 @@ def document_source(lines: DataFrame, day: str) -> DataFrame:
 
 def tagged_rows(table: DataFrame, tag: str = DEFAULT_LOAD_TAG) -> DataFrame:
     """The rows of one load in a relational table, matched by column name, without the tag."""
-    return table.where(F.col(LOAD_TAG_COLUMN) == F.lit(tag)).select(*USER_FIELDS)
+    return align_columns(select_batch(table, tag), USER_SCHEMA)
 
 
 def untagged(table: DataFrame) -> DataFrame:
     """The table as readers see it once a load is validated: the tag column hidden."""
-    return table.select(*USER_FIELDS)
+    return align_columns(untag_batch(table), USER_SCHEMA)
 
 
 @dataclass
@@ -108,12 +110,11 @@ def missing_copies(diff: DataFrame) -> DataFrame:
 
 
 def append_relational(rows: DataFrame, target: Target, tag: str = DEFAULT_LOAD_TAG) -> None:
-    target.append(rows.select(*USER_FIELDS).withColumn(LOAD_TAG_COLUMN, F.lit(tag)))
+    target.append(tag_batch(rows.select(*USER_FIELDS), tag))
 
 
 def append_documents(rows: DataFrame, target: Target, tag: str = DEFAULT_LOAD_TAG, batch: str = "") -> None:
-    docs = to_documents(rows.select(*USER_FIELDS).withColumn(LOAD_TAG_COLUMN, F.lit(tag)), batch or tag)
-    target.append(docs)
+    write_documents(tag_batch(rows.select(*USER_FIELDS), tag), target, batch or tag)
 
 
 def repair_relational(spark: SparkSession, source: DataFrame, target: Target,
@@ -162,7 +163,7 @@ def write_fanout(rows: DataFrame, relational: Target, documents: Target, batch:
     """
     fixed = materialize(rows)
     relational.append(fixed)
-    documents.append(to_documents(fixed, batch))
+    write_documents(fixed, documents, batch)
 
 
 def relational_load_difference(spark: SparkSession, root: str, day: str = DEFAULT_LOAD_DAY,

@@ -15,6 +15,7 @@ from lockstep.contracts import (
 )
 from lockstep.functions.json import json_type
 from lockstep.operators.bags import copy_counts
+from lockstep.operators.batches import lookup
 from lockstep.operators.validate import check_contract, split_checked
 from lockstep.plans.defaults import NEW_SNAPSHOT
 from lockstep.plans.loads import tagged_rows, untagged
@@ -111,9 +112,9 @@ def lookup_user(spark: SparkSession, root: str, user_id: int = LOOKUP_USER_ID) -
 
     ``orderBy(...).limit(1)`` plans as a per-partition top-1, never a full sort.
     """
-    rows = Tables(spark, root).user_rows().where(F.col("user_id") == user_id)
     order = [F.col(c).asc_nulls_first() for c in USER_FIELDS[1:] + (LOAD_TAG_COLUMN,)]
-    return rows.orderBy(*order).limit(1).select(*USER_FIELDS, LOAD_TAG_COLUMN)
+    rows = lookup(Tables(spark, root).user_rows(), F.col("user_id") == user_id, order, 1)
+    return rows.select(*USER_FIELDS, LOAD_TAG_COLUMN)
 
 
 def seed_presence(user_rows: DataFrame, user_docs: DataFrame, kv_pairs: DataFrame, kv_members: DataFrame,

@@ -63,3 +63,20 @@ def to_documents(rows: DataFrame, batch: str) -> DataFrame:
     )
     body = F.to_json(F.struct(*[F.col(c) for c in fields]), {"ignoreNullFields": "false"})
     return rows.select(ids.alias("oid"), body.alias("doc"))
+
+
+def read_documents(spark, target, schema=None, match=None) -> DataFrame:
+    """Read a document collection: through its connector with a declared schema, or from an
+    exported ``(oid, doc)`` table as typed user columns; ``match`` filters the rows."""
+    raw = target.read(spark, schema if target.format not in ("parquet", "orc") else None)
+    rows = document_users(raw) if "doc" in raw.columns else raw
+    return rows.where(match) if match is not None else rows
+
+
+def write_documents(df: DataFrame, target, batch: str) -> None:
+    """Write one document per row: through a connector as the row's fields, or as exported
+    ``(oid, doc)`` JSON text for file targets."""
+    if target.is_file:
+        target.append(to_documents(df, batch))
+    else:
+        target.append(df)

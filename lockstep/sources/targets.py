@@ -56,3 +56,33 @@ class Target:
             return new
         self._write(df, "overwrite")
         return self
+
+
+def jdbc_target(url: str, table: str, user: str | None = None, password: str | None = None,
+                **options: str) -> Target:
+    """A relational table reached through Spark's JDBC source."""
+    opts = {"url": url, "dbtable": table, **options}
+    if user is not None:
+        opts["user"] = user
+    if password is not None:
+        opts["password"] = password
+    return Target("jdbc", None, opts)
+
+
+def read_jdbc(spark: SparkSession, target: Target, predicate=None,
+              partitioning: tuple[str, int, int, int] | None = None) -> DataFrame:
+    """Read a relational table, in parallel when ``partitioning`` is
+    ``(column, lower, upper, partitions)``; ``predicate`` is a plain ``where`` that Spark
+    pushes into the database's query."""
+    opts = dict(target.options)
+    if partitioning is not None:
+        column, lower, upper, partitions = partitioning
+        opts.update(partitionColumn=column, lowerBound=str(lower), upperBound=str(upper),
+                    numPartitions=str(partitions))
+    df = Target(target.format, target.path, opts).read(spark)
+    return df.where(predicate) if predicate is not None else df
+
+
+def write_jdbc(df: DataFrame, target: Target, mode: str = "append") -> None:
+    """Write rows to a relational table (append by default)."""
+    df.write.format(target.format).mode(mode).options(**target.options).save()

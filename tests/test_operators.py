@@ -213,3 +213,18 @@ def test_read_activity_files(spark, scratch):
         f.write('{"id":"3","actor":\n')
     rows = read_activity(spark, path).select("id", "actor.id", "actor.login", "repo.id").collect()
     assert [tuple(r) for r in rows] == [("1", 5, "a", 9), ("2", None, None, 9), (None, None, None, None)]
+
+
+def test_batches_align_and_lookup(spark):
+    from lockstep.contracts import USER_SCHEMA
+    from lockstep.operators.batches import align_columns, lookup, select_batch, tag_batch, untag_batch
+
+    # Read-back rows in another column order, as a document store may return them.
+    swapped = spark.createDataFrame([("u", "a", 1, "x", None), ("u", "b", 2, "y", "g")],
+                                    "url string, avatar_url string, user_id int, login string, gravatar_id string")
+    aligned = align_columns(swapped, USER_SCHEMA)
+    assert aligned.columns == list(USER_FIELDS) and aligned.schema["user_id"].dataType.typeName() == "long"
+    tagged = tag_batch(aligned, "b1").unionByName(tag_batch(aligned.limit(1), "b0"))
+    assert select_batch(tagged, "b1").count() == 2 and untag_batch(tagged).columns == list(USER_FIELDS)
+    first = lookup(aligned, F.col("user_id") > 0, [F.col("login").desc()], 1).collect()
+    assert [r.login for r in first] == ["y"]
