@@ -48,24 +48,28 @@ def mutations_from_winners(winners: DataFrame, key: str = "user_id", fields: Seq
 
     DELETE removes every field entry and the index member; INSERT and UPDATE set the non-null
     fields, remove the null ones and add the member. Columns: action, target, member, value.
+    All writes of a winner come from one pass over it (an array of writes, exploded).
     """
-    winners = winners.where(F.col(key).isNotNull())
     deleted = F.col("state") == DELETE
-    cells = winners.select(key, "state", *fields).unpivot([key, "state"], list(fields), "field", "value")
-    action = F.when(deleted | F.col("value").isNull(), F.lit(DEL)).otherwise(F.lit(SET))
-    entries = cells.select(
-        action.alias("action"),
-        F.concat_ws(":", member_of(key, prefix), F.col("field")).alias("target"),
-        F.lit(None).cast("string").alias("member"),
-        F.when(action == SET, F.col("value")).alias("value"),
+    member = member_of(key, prefix)
+    writes = [
+        F.struct(
+            F.when(deleted | F.col(f).isNull(), F.lit(DEL)).otherwise(F.lit(SET)).alias("action"),
+            F.concat_ws(":", member, F.lit(f)).alias("target"),
+            F.lit(None).cast("string").alias("member"),
+            F.when(deleted, F.lit(None)).otherwise(F.col(f)).alias("value"),
+        )
+        for f in fields
+    ]
+    writes.append(
+        F.struct(
+            F.when(deleted, F.lit(SREM)).otherwise(F.lit(SADD)).alias("action"),
+            F.lit(set_name).alias("target"),
+            member.alias("member"),
+            F.lit(None).cast("string").alias("value"),
+        )
     )
-    members = winners.select(
-        F.when(deleted, F.lit(SREM)).otherwise(F.lit(SADD)).alias("action"),
-        F.lit(set_name).alias("target"),
-        member_of(key, prefix).alias("member"),
-        F.lit(None).cast("string").alias("value"),
-    )
-    return entries.unionByName(members)
+    return winners.where(F.col(key).isNotNull()).select(F.explode(F.array(*writes)).alias("w")).select("w.*")
 
 
 def apply_mutations(pairs: DataFrame, members: DataFrame, mutations: DataFrame) -> tuple[DataFrame, DataFrame]:

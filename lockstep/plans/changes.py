@@ -18,7 +18,7 @@ from lockstep.plans.defaults import NEW_SNAPSHOT, OLD_SNAPSHOT, RELAY_CURSOR
 from lockstep.sources import changelog as cl
 from lockstep.sources.tables import Tables
 from lockstep.sources.targets import Target
-from lockstep.workspace import run_folder
+from lockstep.workspace import materialize, run_folder
 
 CHANGE_COLUMNS = USER_FIELDS + ("state", "log_timestamp")
 
@@ -45,8 +45,12 @@ def capture_before_images(spark: SparkSession, root: str, old_at: datetime = OLD
 def verify_capture_replay(spark: SparkSession, root: str, old_at: datetime = OLD_SNAPSHOT,
                           new_at: datetime = NEW_SNAPSHOT) -> DataFrame:
     """Rows where replaying the captured images on the old snapshot differs from the new one;
-    empty when capture is correct."""
-    old, new = _snapshots(spark, root, old_at, new_at)
+    empty when capture is correct.
+
+    Both snapshots are used four times (capture twice, replay, comparison), so their
+    deduplicated forms are checkpointed once instead of being rescanned and re-aggregated.
+    """
+    old, new = (materialize(s) for s in _snapshots(spark, root, old_at, new_at))
     before = cap.capture_before_images(old, new, new_at)
     after = cap.capture_after_images(old, new, new_at)
     replay = cap.replay_capture(old, before, after)
