@@ -155,12 +155,24 @@ def unsent_changes(spark: SparkSession, root: str, extra_received: DataFrame | N
     return delivery.missing_messages(sent, received, CHANGE_FIELDS)
 
 
+def resend(missing: DataFrame, topic: Target, partitions: int = TOPIC_PARTITIONS) -> None:
+    """Publish missing messages again, keyed by user like the original sends.
+
+    File topics get the Kafka source's columns; the offset is left to the broker (null here).
+    """
+    part = F.coalesce(F.pmod(F.col("user_id"), F.lit(partitions)), F.lit(0)).cast("int")
+    topic.append(missing.select(
+        "key", "value", F.lit("user-changes").alias("topic"), part.alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    ))
+
+
 def audit_and_resend(spark: SparkSession, root: str) -> DataFrame:
     """Sent changes that never arrived; they are published again to the topic folder of
     this run, and an audit that also reads that folder reports nothing."""
     missing = materialize(unsent_changes(spark, root))
-    resend = Target("parquet", f"{run_folder(spark, 'audit_and_resend')}/topic")
-    resend.append(missing.select("key", "value", F.lit("user-changes").alias("topic")))
+    resend(missing, Target("parquet", f"{run_folder(spark, 'audit_and_resend')}/topic"))
     return missing.select(*CHANGE_FIELDS)
 
 

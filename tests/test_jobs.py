@@ -92,3 +92,15 @@ def test_streams_resume_without_skipping_or_repeating(spark, scratch):
     streamed = live_rows(jobs._last_version(spark, state_t))
     batch = live_rows(replica_state(None, jobs._valid_changes(topic), jobs._order()))
     assert bag(streamed) == bag(batch.select(*USER_FIELDS))
+
+
+def test_audit_after_resend_reports_nothing(spark, scratch):
+    from lockstep.plans import messages
+
+    root = oracle.data_root("sf0.01")
+    missing = messages.unsent_changes(spark, root)
+    n = missing.count()
+    assert n > 0
+    topic = Target("parquet", f"{scratch}/resent")
+    messages.resend(missing, topic)
+    assert messages.unsent_changes(spark, root, extra_received=topic.read(spark)).count() == 0
