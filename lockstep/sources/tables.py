@@ -5,6 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Make sure per-row parsing can use every core.
+
+    A small table stored in one or two row groups is read by that many tasks, so parsing its
+    JSON text would run on one core. Such a table is spread round-robin over the session's
+    default parallelism first. Large inputs arrive in many splits and are returned unchanged:
+    they are never shuffled for this.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
+    return df
+
+
 class Tables:
     """Reads ``<root>/<name>.parquet``; column pruning and filters reach the parquet scan."""
 
@@ -19,13 +33,13 @@ class Tables:
         return self.spark.read.parquet(self.path(name))
 
     def event_lines(self) -> DataFrame:
-        return self.read("event_lines")
+        return spread(self.read("event_lines"))
 
     def user_rows(self) -> DataFrame:
         return self.read("user_rows")
 
     def user_docs(self) -> DataFrame:
-        return self.read("user_docs")
+        return spread(self.read("user_docs"))
 
     def user_snapshots(self) -> DataFrame:
         return self.read("user_snapshots")
@@ -37,7 +51,7 @@ class Tables:
         return self.read("user_log_before")
 
     def change_topic(self) -> DataFrame:
-        return self.read("change_topic")
+        return spread(self.read("change_topic"))
 
     def kv_pairs(self) -> DataFrame:
         return self.read("kv_pairs")
