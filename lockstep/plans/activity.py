@@ -168,3 +168,22 @@ def check_repo_contract(spark: SparkSession, root: str) -> DataFrame:
         (F.size(violations(REPOS_RELATIONAL)) == 0).alias("relational_ok"),
         (F.size(violations(REPOS_DOCUMENT)) == 0).alias("document_ok"),
     )
+
+
+QUARANTINE_REASONS = ("blank", "not_json", "no_actor", "bad_user_id", "no_login")
+
+
+def load_quality_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per archive day: all lines, lines that yield a user row, and lines set aside per reason.
+
+    A monitoring report for the daily load: one aggregation over the day's lines, combined
+    map-side, with the same checks as the quarantine.
+    """
+    lines = quarantine_reason(Tables(spark, root).event_lines())
+    day = F.regexp_extract(F.col("archive"), r"^(\d{4}-\d{2}-\d{2})-", 1)
+    reason = F.col("reason")
+    return lines.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(reason.isNull()).alias("loaded"),
+        *[F.count_if(reason == r).alias(r) for r in QUARANTINE_REASONS],
+    )
