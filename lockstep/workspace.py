@@ -1,12 +1,15 @@
 """Where jobs put the data they write: a folder under the cluster's shared checkpoint folder.
 
-Jobs never pick a machine-local folder. The shared folder is the one the session names in
-``spark.checkpoint.dir`` (or one already set on the SparkContext); every run gets its own
-sub-folder, so nothing a job writes can collide with another run, and nothing is deleted.
+The shared folder is the one the session names in ``spark.checkpoint.dir`` (or one already
+set on the SparkContext). On a cluster a job refuses to run without it rather than pick a
+machine-local folder; only a local-mode session, whose tasks all run in one process, falls back
+to a private temporary folder. Every run gets its own sub-folder, so nothing a job writes can
+collide with another run, and nothing is deleted.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,9 +25,12 @@ def shared_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None
     )
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: point it at a folder every executor can reach"
+            )
+        # Local mode runs every task in this process, so a private local folder is shared.
+        configured = tempfile.mkdtemp(prefix="lockstep-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
