@@ -270,3 +270,27 @@ def stream_key_value_sync(spark: SparkSession, root: str) -> DataFrame:
     changes = _valid_changes(table_stream(spark, root, "change_topic"))
     _, pairs_t, members_t = sync_replicas(spark, root, changes, None, t.kv_pairs(), t.kv_members(), folder)
     return kv.replica_rows(_last_version(spark, pairs_t), _last_version(spark, members_t))
+
+
+# --- validate and route a live topic --------------------------------------------------------
+
+def route_stream(topic: DataFrame, valid_path: str, rejected_path: str, checkpoint: str):
+    """Check every message of a topic stream; forward valid ones and quarantine the rest.
+
+    Each micro-batch is routed once (its rows are checked in one pass and cached for the two
+    writes) and written to ``batch=<id>`` folders of both outputs, so a batch replayed after a
+    restart overwrites its own output instead of adding to it.
+    """
+
+    def route(batch: DataFrame, batch_id: int) -> None:
+        routed = routed_messages(batch).persist()
+        routed.where(F.col("status") == "valid").select("key", "value", "partition", *CHANGE_FIELDS).write.mode(
+            "overwrite").parquet(f"{valid_path}/batch={batch_id}")
+        routed.where(F.col("status") == "rejected").select("partition", "offset", "value", "timestamp", "reasons").write.mode(
+            "overwrite").parquet(f"{rejected_path}/batch={batch_id}")
+        routed.unpersist()
+
+    return (
+        topic.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True).start()
+    )

@@ -104,3 +104,22 @@ def test_audit_after_resend_reports_nothing(spark, scratch):
     topic = Target("parquet", f"{scratch}/resent")
     messages.resend(missing, topic)
     assert messages.unsent_changes(spark, root, extra_received=topic.read(spark)).count() == 0
+
+
+def test_stream_routing_matches_batch_and_adds_up(spark, scratch):
+    from lockstep.plans.messages import routed_messages
+
+    root = oracle.data_root("sf0.01")
+    topic = spark.read.parquet(f"{root}/change_topic.parquet")
+    topic.repartition(3, "offset").write.parquet(f"{scratch}/topic_files")
+    stream = jobs.file_stream(spark, f"{scratch}/topic_files", topic.schema, max_files=1)
+    jobs.run_to_end(jobs.route_stream(stream, f"{scratch}/valid", f"{scratch}/rejected", f"{scratch}/ck"))
+    valid = spark.read.parquet(f"{scratch}/valid")
+    rejected = spark.read.parquet(f"{scratch}/rejected")
+    assert valid.count() + rejected.count() == topic.count()
+    batch = routed_messages(topic)
+    def keyed(df):
+        return Counter((r.partition, r.offset, tuple(r.reasons)) for r in df.collect())
+
+    assert keyed(rejected) == keyed(batch.where(F.col("status") == "rejected"))
+    assert valid.select("batch").distinct().count() == 3
