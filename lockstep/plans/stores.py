@@ -151,12 +151,11 @@ def verify_seed_user(spark: SparkSession, root: str) -> DataFrame:
     return presence.where(guard.isNull())
 
 
-def check_user_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Raw documents against the document contract: required fields and value types."""
-    parsed = docs.with_document(Tables(spark, root).user_docs(), keys=("user_id", "login", "gravatar_id",
-                                                                        "avatar_url", "url"))
-    node = F.col(docs.DOC)
-    readable = parsed.select("oid", "doc", node.alias("d"))
+def document_violations(user_docs: DataFrame) -> DataFrame:
+    """Raw documents ``(oid, doc)`` against the document contract: ``violations`` in rule order
+    ('unreadable' alone, else 'user_id', 'login', 'optional_type') and ``valid``."""
+    parsed = docs.with_document(user_docs, keys=("user_id", "login", "gravatar_id", "avatar_url", "url"))
+    readable = parsed.select("oid", F.col(docs.DOC).alias("d"))
 
     def t(field: str):
         return json_type(F.col("d")[field])
@@ -165,8 +164,7 @@ def check_user_documents(spark: SparkSession, root: str) -> DataFrame:
         lambda a, b: a | b,
         [F.col("d")[f].isNotNull() & ~t(f).isin("STRING", "VOID") for f in ("gravatar_id", "avatar_url", "url")],
     )
-    unreadable = F.col("d").isNull()
-    rules = F.when(unreadable, F.array(F.lit("unreadable"))).otherwise(
+    rules = F.when(F.col("d").isNull(), F.array(F.lit("unreadable"))).otherwise(
         F.array_compact(F.array(
             F.when(F.coalesce(t("user_id"), F.lit("")) != "BIGINT", F.lit("user_id")),
             F.when(F.coalesce(t("login"), F.lit("")) != "STRING", F.lit("login")),
@@ -176,6 +174,11 @@ def check_user_documents(spark: SparkSession, root: str) -> DataFrame:
     return readable.select("oid", rules.alias("violations")).withColumn("valid", F.size("violations") == 0)
 
 
+def check_user_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Raw documents against the document contract: required fields and value types."""
+    return document_violations(Tables(spark, root).user_docs())
+
+
 def refresh_user_target(spark: SparkSession, root: str) -> DataFrame:
     """Fully refresh a relational user target from the latest snapshot; returns its contents.
 

@@ -1,7 +1,7 @@
 """Hand-made inputs for the operators, including odd rows (nulls, repeats, awkward text)."""
 
 from collections import Counter
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
@@ -228,3 +228,66 @@ def test_batches_align_and_lookup(spark):
     assert select_batch(tagged, "b1").count() == 2 and untag_batch(tagged).columns == list(USER_FIELDS)
     first = lookup(aligned, F.col("user_id") > 0, [F.col("login").desc()], 1).collect()
     assert [r.login for r in first] == ["y"]
+
+
+def test_document_rules(spark):
+    from lockstep.plans.stores import document_violations
+
+    # Made-up documents covering each rule.
+    docs = spark.createDataFrame([
+        ("ok", '{"user_id": 1, "login": "x", "note": "extra", "url": null}'),
+        ("string_id", '{"user_id": "1", "login": "x"}'),
+        ("number_login", '{"user_id": 1, "login": 7}'),
+        ("bad_optional", '{"user_id": 1, "login": "x", "avatar_url": 5}'),
+        ("missing", '{"gravatar_id": "g"}'),
+        ("broken", '{"user_id": 1,'),
+    ], "oid string, doc string")
+    out = {r.oid: r.violations for r in document_violations(docs).collect()}
+    assert out == {"ok": [], "string_id": ["user_id"], "number_login": ["login"], "bad_optional": ["optional_type"],
+                   "missing": ["user_id", "login"], "broken": ["unreadable"]}
+
+
+def test_message_reasons(spark):
+    from lockstep.plans.messages import routed_messages
+
+    # Made-up topic rows: good, null, empty, truncated, unknown state, malformed time, long login.
+    good = '{"user_id": 1, "login": "a", "gravatar_id": null, "avatar_url": "v", "url": "u", "state": "INSERT", "log_timestamp": "2024-03-01 00:00:00.123000"}'
+    rows = [
+        (0, good.encode()),
+        (1, None),
+        (2, b""),
+        (3, good[:30].encode()),
+        (4, good.replace("INSERT", "UPSERT").encode()),
+        (5, good.replace("2024-03-01 00:00:00.123000", "2024-03-01T00:00:00Z").encode()),
+        (6, good.replace('"login": "a"', '"login": "' + "x" * 256 + '"').replace('"user_id": 1', '"user_id": "1"').encode()),
+    ]
+    topic = spark.createDataFrame(
+        [(None, v, "t", 0, o, datetime(2024, 3, 1, tzinfo=UTC), 0) for o, v in rows],
+        "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int",
+    )
+    out = {r.offset: (r.status, r.reasons) for r in routed_messages(topic).collect()}
+    assert out == {0: ("valid", []), 1: ("rejected", ["unreadable"]), 2: ("rejected", ["unreadable"]),
+                   3: ("rejected", ["unreadable"]), 4: ("rejected", ["state"]), 5: ("rejected", ["log_timestamp"]),
+                   6: ("rejected", ["user_id", "login"])}
+
+
+def test_sent_twice_received_once(spark):
+    from lockstep.operators.delivery import missing_messages
+
+    cols = ["user_id", "login", "state"]
+    sent = spark.createDataFrame([(1, None, "INSERT"), (1, None, "INSERT"), (2, "b", "DELETE")], "user_id bigint, login string, state string")
+    received = spark.createDataFrame([(1, None, "INSERT")], "user_id bigint, login string, state string")
+    assert bag(missing_messages(sent, received, cols)) == Counter({(2, "b", "DELETE"): 1})
+    assert bag(bags.missing_rows(sent, received, cols)) == Counter({(1, None, "INSERT"): 1, (2, "b", "DELETE"): 1})
+
+
+def test_empty_poll_keeps_cursor(spark):
+    from lockstep.operators.cursor import advance_cursor
+
+    t = datetime(2024, 3, 4, tzinfo=UTC)
+    empty = spark.createDataFrame([], "log_id bigint, log_timestamp timestamp")
+    r = advance_cursor(empty, (t, 7)).first()
+    assert r.cursor_id == 7 and r.cursor_ts == datetime(2024, 3, 4)
+    poll = spark.createDataFrame([(3, t), (9, t), (5, t - timedelta(seconds=1))], "log_id bigint, log_timestamp timestamp")
+    r = advance_cursor(poll, None).first()
+    assert (r.cursor_ts, r.cursor_id) == (datetime(2024, 3, 4), 9)
