@@ -140,49 +140,41 @@ def replica_drift(expected_pairs: DataFrame, expected_members: DataFrame,
     return entries.unionByName(members)
 
 
-def write_key_values(pairs: DataFrame, members: DataFrame, connect, batch_size: int = 1000) -> None:
-    """Send entries and set members to a key-value server: one connection per partition, with
-    writes pipelined and flushed every ``batch_size`` commands.
+def send_mutations(mutations: DataFrame, connect, batch_size: int = 1000) -> None:
+    """Send key-value writes (``action, target, member, value``) to a key-value server: one
+    connection per partition, commands pipelined and flushed every ``batch_size``.
 
     ``connect()`` runs on the executors and returns a client whose ``pipeline()`` offers
-    ``set(key, value)``, ``sadd(name, member)`` and ``execute()``. Writes are idempotent, so a
-    retried task sends them again without changing the result.
+    ``set``, ``delete``, ``sadd``, ``srem`` and ``execute()``. Every write is idempotent, so a
+    retried task or a replayed batch sends them again without changing the result.
     """
 
-    def sender(kind: str):
-        def run(rows) -> None:
-            pipe = connect().pipeline()
-            pending = 0
-            for row in rows:
-                if kind == "entry":
-                    pipe.set(row["key"], row["value"])
-                else:
-                    pipe.sadd(row["set_name"], row["member"])
-                pending += 1
-                if pending >= batch_size:
-                    pipe.execute()
-                    pending = 0
-            pipe.execute()
-
-        return run
-
-    pairs.select("key", "value").foreachPartition(sender("entry"))
-    members.select("set_name", "member").foreachPartition(sender("member"))
-
-
-def repair_mutations(drift: DataFrame, set_name: str = INDEX_SET) -> DataFrame:
-    """The writes that remove every drift reported by ``replica_drift``: set missing or
-    different entries, delete surplus ones, add missing members and remove surplus ones."""
-    entries = drift.where(F.col("kind") == "entry").select(
-        F.when(F.col("problem") == "surplus", F.lit(DEL)).otherwise(F.lit(SET)).alias("action"),
-        F.col("name").alias("target"),
-        F.lit(None).cast("string").alias("member"),
-        F.when(F.col("problem") == "surplus", F.lit(None)).otherwise(F.col("expected_value")).alias("value"),
-    )
-    members = drift.where(F.col("kind") == "member").select(
-        F.when(F.col("problem") == "surplus", F.lit(SREM)).otherwise(F.lit(SADD)).alias("action"),
-        F.lit(set_name).alias("target"),
-        F.col("name").alias("member"),
-        F.lit(None).cast("string").alias("value"),
-    )
-    return entries.unionByName(members)
+    def run(rows) -> None:
+        pipe = connect().pipeline()
+        pending = 0
+        for row in rows:
+            action = row["action"]
+            if action == SET:
+                pipe.set(row["target"], row["value"])
+            elif action == DEL:
+                pipe.delete(row["target"])
+            elif action == SADD:
+                pipe.sadd(row["target"], row["member"])
+            else:
+                pipe.srem(row["target"], row["member"])
+            pending += 1
+            if pending >= batch_size:
+                pipe.execute()
+                pending = 0
+        pipe.execute()
+
+    mutations.select("action", "target", "member", "value").foreachPartition(run)
+
+
+def write_key_values(pairs: DataFrame, members: DataFrame, connect, batch_size: int = 1000) -> None:
+    """Send entries and set members to a key-value server (see ``send_mutations``)."""
+    sets = pairs.select(F.lit(SET).alias("action"), F.col("key").alias("target"),
+                        F.lit(None).cast("string").alias("member"), "value")
+    adds = members.select(F.lit(SADD).alias("action"), F.col("set_name").alias("target"), "member",
+                          F.lit(None).cast("string").alias("value"))
+    send_mutations(sets.unionByName(adds), connect, batch_size)

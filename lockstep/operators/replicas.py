@@ -27,7 +27,7 @@ def latest_per_key(rows: DataFrame, key: str, order: Column, payload: Sequence[s
     return rows.groupBy(key).agg(winner).select(key, F.col("_w.*"))
 
 
-def _change_order(order: Sequence[Column]) -> Column:
+def change_order(order: Sequence[Column]) -> Column:
     return F.struct(F.lit(1).alias("phase"), *[c.alias(f"k{i}") for i, c in enumerate(order)])
 
 
@@ -46,7 +46,7 @@ def replica_state(
     """
     values = [f for f in fields if f != key]
     changes = changes.where(F.col("state").isin(*CHANGE_STATES)).select(
-        _change_order(order).alias(ORDER), key, *values, "state"
+        change_order(order).alias(ORDER), key, *values, "state"
     )
     rows = changes
     if base is not None:
@@ -73,7 +73,7 @@ def merge_state(
     """
     values = [f for f in fields if f != key]
     new = changes.where(F.col("state").isin(*CHANGE_STATES)).select(
-        _change_order(order).cast(state.schema[ORDER].dataType).alias(ORDER), key, *values, "state"
+        change_order(order).cast(state.schema[ORDER].dataType).alias(ORDER), key, *values, "state"
     )
     both = state.select(ORDER, key, *values, "state").unionByName(new)
     return latest_per_key(both, key, F.col(ORDER), list(values) + ["state"])
@@ -82,3 +82,23 @@ def merge_state(
 def live_rows(state: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFrame:
     """The rows of a replica state that are alive (not deleted)."""
     return state.where(F.col("state") != DELETE).select(*fields)
+
+
+def combine_states(*states: DataFrame, key: str = "user_id", fields: Sequence[str] = USER_FIELDS) -> DataFrame:
+    """One state from several (a base and the winners of later changes): per key, the row
+    with the greatest order."""
+    values = [f for f in fields if f != key]
+    cols = [ORDER, key, *values, "state"]
+    rows = states[0].select(*cols)
+    for s in states[1:]:
+        rows = rows.unionByName(s.select(*cols))
+    return latest_per_key(rows, key, F.col(ORDER), list(values) + ["state"])
+
+
+def winners(changes: DataFrame, order: Sequence[Column], key: str = "user_id",
+            fields: Sequence[str] = USER_FIELDS) -> DataFrame:
+    """Each key's winning change so far, with its order; on a stream this is a stateful
+    aggregation whose state holds one row per key (its order and tombstone)."""
+    values = [f for f in fields if f != key]
+    known = changes.where(F.col("state").isin(*CHANGE_STATES))
+    return latest_per_key(known, key, change_order(order), list(values) + ["state"])

@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.contracts import CHANGE_FIELDS, USER_FIELDS, USER_VALUE_FIELDS
+from lockstep.contracts import CHANGE_FIELDS, USER_FIELDS
 from lockstep.functions import wire
 from lockstep.operators import keyvalue as kv
 from lockstep.operators.capture import snapshot_at
-from lockstep.operators.replicas import ORDER, live_rows, merge_state, replica_state
+from lockstep.operators.replicas import combine_states, live_rows, replica_state, winners
 from lockstep.plans.defaults import OLD_SNAPSHOT, REDELIVERY_SECONDS
 from lockstep.plans.messages import received_messages, routed_messages, sent_messages
 from lockstep.plans.relay import in_send_order
 from lockstep.sources import changelog as cl
 from lockstep.sources.tables import Tables
 from lockstep.sources.topic import TOPIC_COLUMNS
-from lockstep.sources.versions import VersionedTable
 from lockstep.workspace import run_folder
 
 # Windows of log time stay open this long for messages that arrive out of order.
@@ -210,48 +210,41 @@ def _order():
     return [F.col("log_timestamp"), F.col("offset"), F.col("partition")]
 
 
-def sync_replicas(spark: SparkSession, root: str, changes: DataFrame, base: DataFrame | None,
-                  pairs: DataFrame | None, members: DataFrame | None, folder: str) -> tuple[VersionedTable, VersionedTable, VersionedTable]:
-    """Run the replica sync stream to the end; returns the state, entry and member tables.
+def sync_winners(changes: DataFrame, folder: str, connect=None):
+    """Start the replica sync: a stateful aggregation keeps each user's winning change (order
+    and tombstone) in the state store, and each micro-batch emits only the users it changed.
 
-    Batch ``n`` folds its valid changes into the per-user state (order and tombstone kept, so
-    an older message never overwrites a newer one), derives key-value mutations for the users
-    whose winner changed, and writes version ``n`` of the state and of the key-value replica.
+    ``foreachBatch`` writes those winners to ``<folder>/winners/batch=<id>`` (a replayed batch
+    overwrites its own folder) and, when ``connect`` is given, sends their key-value writes to
+    the live store. Work per batch grows with the batch, not with the replica.
     """
-    state_t = VersionedTable(f"{folder}/state")
-    pairs_t = VersionedTable(f"{folder}/kv_pairs")
-    members_t = VersionedTable(f"{folder}/kv_members")
-    no_changes = spark.createDataFrame([], changes.schema)
-    state_t.write(replica_state(base, no_changes, _order()), 0)
-    pairs_t.write(pairs if pairs is not None else spark.createDataFrame([], "key string, value string"), 0)
-    members_t.write(members if members is not None else spark.createDataFrame([], "set_name string, member string"), 0)
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        n = batch_id + 1
-        old = state_t.read(spark, n - 1)
-        new = merge_state(old, batch, _order())
-        state_t.write(new, n)
-        new = state_t.read(spark, n)
-        changed = new.join(old.select("user_id", F.col(ORDER).alias("_old")), "user_id", "left").where(
-            ~F.col(ORDER).eqNullSafe(F.col("_old"))
-        )
-        muts = kv.mutations_from_winners(changed.select("user_id", *USER_VALUE_FIELDS, "state"))
-        p, m = kv.apply_mutations(pairs_t.read(spark, n - 1), members_t.read(spark, n - 1), muts)
-        pairs_t.write(p, n)
-        members_t.write(m, n)
+    target = f"{folder}/winners"
 
-    q = (
-        changes.writeStream.foreachBatch(apply).option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True).start()
+    def save(batch: DataFrame, batch_id: int) -> None:
+        path = f"{target}/batch={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        if connect is not None:
+            written = batch.sparkSession.read.parquet(path)
+            kv.send_mutations(kv.mutations_from_winners(written), connect)
+
+    return (
+        winners(changes, _order()).writeStream.outputMode("update").foreachBatch(save)
+        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     )
-    run_to_end(q)
-    return state_t, pairs_t, members_t
 
 
-def _last_version(spark: SparkSession, table: VersionedTable) -> DataFrame:
-    versions = spark.read.parquet(table.path)
-    last = versions.agg(F.max("version")).first()[0]
-    return versions.where(F.col("version") == last).drop("version")
+def current_winners(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """Each user's winning change across every batch written so far (orders only grow, so the
+    greatest order per user is the current one)."""
+    try:
+        rows = spark.read.parquet(f"{folder}/winners").drop("batch")
+    except AnalysisException:
+        rows = spark.createDataFrame([], schema)
+    return combine_states(rows)
+
+
+def _empty_winners(spark: SparkSession, changes: DataFrame):
+    return winners(spark.createDataFrame([], changes.schema), _order()).schema
 
 
 def sync_replicas_stream(spark: SparkSession, root: str) -> DataFrame:
@@ -259,8 +252,10 @@ def sync_replicas_stream(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "sync_replicas_stream")
     base = snapshot_at(Tables(spark, root).user_snapshots(), OLD_SNAPSHOT)
     changes = _valid_changes(table_stream(spark, root, "change_topic"))
-    state_t, _, _ = sync_replicas(spark, root, changes, base, None, None, folder)
-    return live_rows(_last_version(spark, state_t))
+    schema = _empty_winners(spark, changes)
+    run_to_end(sync_winners(changes, folder))
+    base_state = replica_state(base, spark.createDataFrame([], changes.schema), _order())
+    return live_rows(combine_states(base_state, current_winners(spark, folder, schema)))
 
 
 def stream_key_value_sync(spark: SparkSession, root: str) -> DataFrame:
@@ -268,8 +263,11 @@ def stream_key_value_sync(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "stream_key_value_sync")
     t = Tables(spark, root)
     changes = _valid_changes(table_stream(spark, root, "change_topic"))
-    _, pairs_t, members_t = sync_replicas(spark, root, changes, None, t.kv_pairs(), t.kv_members(), folder)
-    return kv.replica_rows(_last_version(spark, pairs_t), _last_version(spark, members_t))
+    schema = _empty_winners(spark, changes)
+    run_to_end(sync_winners(changes, folder))
+    muts = kv.mutations_from_winners(current_winners(spark, folder, schema))
+    pairs, members = kv.apply_mutations(t.kv_pairs(), t.kv_members(), muts)
+    return kv.replica_rows(pairs, members)
 
 
 # --- validate and route a live topic --------------------------------------------------------

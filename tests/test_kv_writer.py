@@ -4,7 +4,7 @@ import glob
 import os
 import uuid
 
-from lockstep.operators.keyvalue import write_key_values
+from lockstep.operators.keyvalue import mutations_from_winners, send_mutations, write_key_values
 
 
 class FileClient:
@@ -24,6 +24,14 @@ class FileClient:
         with open(self.path, "a") as f:
             f.write(f"sadd\t{name}\t{member}\n")
 
+    def delete(self, key):
+        with open(self.path, "a") as f:
+            f.write(f"del\t{key}\t\n")
+
+    def srem(self, name, member):
+        with open(self.path, "a") as f:
+            f.write(f"srem\t{name}\t{member}\n")
+
     def execute(self):
         return None
 
@@ -36,3 +44,18 @@ def test_writer_sends_everything(spark, scratch):
     lines = [ln.rstrip("\n").split("\t") for p in glob.glob(f"{folder}/*.log") for ln in open(p)]
     assert sorted(tuple(x) for x in lines if x[0] == "set") == sorted(("set", f"user:{i}:login", f"u{i}") for i in range(50))
     assert sorted(tuple(x) for x in lines if x[0] == "sadd") == sorted(("sadd", "user_id", f"user:{i}") for i in range(50))
+
+
+def test_mutations_reach_the_store(spark, scratch):
+    winners = spark.createDataFrame(
+        [(1, "a", None, "x", "u", "UPDATE"), (2, None, None, None, None, "DELETE")],
+        "user_id bigint, login string, gravatar_id string, avatar_url string, url string, state string",
+    )
+    send_mutations(mutations_from_winners(winners).repartition(3), lambda: FileClient(scratch), batch_size=2)
+    lines = sorted(tuple(ln.rstrip("\n").split("\t")) for p in glob.glob(f"{scratch}/*.log") for ln in open(p))
+    assert lines == sorted([
+        ("set", "user:1:login", "a"), ("del", "user:1:gravatar_id", ""), ("set", "user:1:avatar_url", "x"),
+        ("set", "user:1:url", "u"), ("sadd", "user_id", "user:1"),
+        ("del", "user:2:login", ""), ("del", "user:2:gravatar_id", ""), ("del", "user:2:avatar_url", ""),
+        ("del", "user:2:url", ""), ("srem", "user_id", "user:2"),
+    ])
