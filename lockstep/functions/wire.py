@@ -44,10 +44,16 @@ def encode_key(user_id: Column) -> Column:
     return F.encode(user_id.cast("string"), "UTF-8")
 
 
+def utf8_text(value: Column) -> Column:
+    """The bytes as text when they are valid UTF-8, else null (one bad value must not stop a
+    job, as ``decode`` would under ANSI mode)."""
+    return F.try_validate_utf8(value.cast("string"))
+
+
 def message_variant(value: Column) -> Column:
     """VARIANT of a message value with one layer of JSON string encoding undone; null when the
     value is null, empty or not JSON."""
-    return unwrap_json_string(parse_json_text(F.decode(value, "UTF-8")))
+    return unwrap_json_string(parse_json_text(utf8_text(value)))
 
 
 def decode_message(value: Column) -> Column:
@@ -84,7 +90,7 @@ def unwrap_payload(value: Column) -> Column:
     When the UTF-8 text is a JSON string literal, its decoded content is returned; any other
     text, truncated JSON included, is returned unchanged. Null stays null, empty stays empty.
     """
-    text = F.decode(value, "UTF-8")
+    text = utf8_text(value)
     parsed = parse_json_text(text)
     inner = F.when(F.schema_of_variant(parsed) == "STRING", F.variant_get(parsed, "$", "string"))
     return F.coalesce(inner, text)
@@ -96,5 +102,5 @@ def strip_payload(value: Column) -> Column:
     It damages escaped text on purpose (an escaped ``é`` becomes ``u00e9``); kept for readers
     that must reproduce documents written by the old consumer.
     """
-    text = F.regexp_replace(F.decode(value, "UTF-8"), r"\\", "")
+    text = F.regexp_replace(utf8_text(value), r"\\", "")
     return F.regexp_replace(F.regexp_replace(text, r'^"', ""), r'"$', "")

@@ -108,10 +108,10 @@ def archive_hour(archive):
     m = r"^(\d{4})-(\d{2})-(\d{2})-(\d{1,2})\.json$"
 
     def part(i):
-        return F.regexp_extract(archive, m, i).cast("int")
+        return F.regexp_extract(archive, m, i).try_cast("int")
 
     ok = archive.rlike(m)
-    return F.when(ok, F.make_timestamp(part(1), part(2), part(3), part(4), F.lit(0), F.lit(0), F.lit("UTC")))
+    return F.when(ok, F.try_make_timestamp(part(1), part(2), part(3), part(4), F.lit(0), F.lit(0), F.lit("UTC")))
 
 
 def created_time(text):

@@ -44,7 +44,7 @@ def sent_messages(spark: SparkSession, feed: DataFrame) -> DataFrame:
 
 def received_messages(topic: DataFrame) -> DataFrame:
     """Topic rows with their decoded seven fields (time as text) and ``corrupt``."""
-    parsed = with_parsed(topic.select(*TOPIC_COLUMNS), "_v1", parse_json_text(F.decode(F.col("value"), "UTF-8")))
+    parsed = with_parsed(topic.select(*TOPIC_COLUMNS), "_v1", parse_json_text(wire.utf8_text(F.col("value"))))
     parsed = with_parsed(parsed, "_v", unwrap_json_string(F.col("_v1")))
     return parsed.select(*TOPIC_COLUMNS, wire.decode_variant(F.col("_v")).alias("m")).select(
         *TOPIC_COLUMNS, *[F.col(f"m.{f}").alias(f) for f in CHANGE_FIELDS], F.col("m.corrupt").alias("corrupt")

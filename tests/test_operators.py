@@ -291,3 +291,17 @@ def test_empty_poll_keeps_cursor(spark):
     poll = spark.createDataFrame([(3, t), (9, t), (5, t - timedelta(seconds=1))], "log_id bigint, log_timestamp timestamp")
     r = advance_cursor(poll, None).first()
     assert (r.cursor_ts, r.cursor_id) == (datetime(2024, 3, 4), 9)
+
+
+def test_invalid_bytes_and_impossible_hours_do_not_stop_a_job(spark):
+    from lockstep.plans.activity import archive_hour
+
+    # Made-up broken inputs: a value that is not UTF-8 and an archive name with hour 25.
+    df = spark.createDataFrame([(bytearray(b"\xff\xfe{}"),), (bytearray('{"login": "é"}'.encode()),)], "value binary")
+    out = df.select(wire.decode_message(F.col("value")).alias("m"), wire.unwrap_payload(F.col("value")).alias("p"),
+                    wire.strip_payload(F.col("value")).alias("s")).collect()
+    assert out[0].m.corrupt and out[0].p is None and out[0].s is None
+    assert not out[1].m.corrupt and out[1].m.login == "é"
+    names = spark.createDataFrame([("2024-03-01-25.json",), ("2024-03-01-7.json",), ("notes.txt",)], "archive string")
+    hours = [r.h for r in names.select(archive_hour(F.col("archive")).alias("h")).collect()]
+    assert hours == [None, datetime(2024, 3, 1, 7), None]
