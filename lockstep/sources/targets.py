@@ -33,6 +33,8 @@ class Target:
         return reader.load(self.path) if self.path else reader.load()
 
     def append(self, df: DataFrame) -> None:
+        if self.format == "kafka":
+            df = df.select("key", "value")
         self._write(df, "append")
 
     def _write(self, df: DataFrame, mode: str) -> None:

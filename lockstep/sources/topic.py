@@ -50,3 +50,20 @@ def read_kafka_range(
     if end:
         reader = reader.option("endingOffsets", json.dumps({topic: {str(p): o for p, o in end.items()}}))
     return reader.load().select(*TOPIC_COLUMNS)
+
+
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str, start: str = "earliest") -> DataFrame:
+    """The change topic as a stream from Kafka, from its earliest offset by default; the columns
+    are the same as the file stand-in's, so every stream job runs on either."""
+    return (
+        spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+        .option("subscribe", topic).option("startingOffsets", start).load().select(*TOPIC_COLUMNS)
+    )
+
+
+def kafka_target(servers: str, topic: str):
+    """A Kafka topic as a write target: rows with ``key`` and ``value`` become messages, and
+    Kafka's partitioner keeps every key on one partition, in send order."""
+    from lockstep.sources.targets import Target
+
+    return Target("kafka", None, {"kafka.bootstrap.servers": servers, "topic": topic})
