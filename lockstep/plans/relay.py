@@ -62,13 +62,23 @@ def in_send_order(msgs: DataFrame) -> DataFrame:
     return msgs.repartition(F.col("key")).sortWithinPartitions("key", "log_time", rank, "log_id")
 
 
+def publish_changes(spark: SparkSession, changes: DataFrame, topic: Target, poll: int | None = None) -> None:
+    """Publish feed rows to a topic: encoded, keyed by user and sent per user in feed order.
+    A Kafka target takes ``key`` and ``value``; a file topic gets the Kafka source's columns."""
+    msgs = in_send_order(sent_messages(spark, changes))
+    if topic.format == "kafka":
+        topic.append(msgs)
+        return
+    rows = topic_rows(spark, msgs)
+    topic.append(rows.withColumn("poll", F.lit(poll)) if poll is not None else rows)
+
+
 def relay_poll(spark: SparkSession, feed: DataFrame, topic: Target, cursors: Target, poll: int) -> int:
     """Publish the feed rows after the stored cursor, then store the new cursor; rows sent."""
     new = materialize(after_cursor(feed, stored_cursor(spark, cursors)))
     sent = new.count()
     if sent:
-        ordered = in_send_order(sent_messages(spark, new))
-        topic.append(topic_rows(spark, ordered).withColumn("poll", F.lit(poll)))
+        publish_changes(spark, new, topic, poll)
         cursors.append(new.groupBy("source_log").agg(F.max("log_id").alias("log_id")).withColumn("poll", F.lit(poll)))
     return sent
 
