@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.functions.times import utc_hour
+from lockstep.operators.sequence import previous_within
 
 
 def _null_safe_equal(left: DataFrame, right: DataFrame, cols: Sequence[str]):
@@ -42,13 +43,14 @@ def drop_redeliveries(messages: DataFrame, within_seconds: int = 3600) -> DataFr
     offset) with equal key and value bytes that arrived at most ``within_seconds`` before it.
 
     Only the immediately preceding equal message needs checking, because it is the latest of
-    the earlier ones. Groups are the copies of one message, so they stay small.
+    the earlier ones. One message may be redelivered very many times, so the previous copy is
+    found with ``previous_within``, which never puts a whole group of copies in one task.
     """
-    w = Window.partitionBy("key", "value").orderBy("timestamp", "partition", "offset")
-    prev = F.lag("timestamp").over(w)
-    gap = F.unix_micros(F.col("timestamp")) - F.unix_micros(prev)
-    is_copy = prev.isNotNull() & (gap <= F.lit(within_seconds * 1_000_000))
-    return messages.withColumn("_copy", is_copy).where(~F.col("_copy")).drop("_copy")
+    order = [F.col("timestamp"), F.col("partition"), F.col("offset")]
+    linked = previous_within(messages, ["key", "value"], order, ["timestamp"])
+    gap = F.unix_micros(F.col("timestamp")) - F.unix_micros(F.col("prev_timestamp"))
+    is_copy = F.col("prev_timestamp").isNotNull() & (gap <= F.lit(within_seconds * 1_000_000))
+    return linked.where(~is_copy).drop("prev_timestamp")
 
 
 def latency_by_hour(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:

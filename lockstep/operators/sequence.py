@@ -70,3 +70,52 @@ def next_within(numbered: DataFrame, group: Sequence[str], position: str, carry:
         [F.col(g).eqNullSafe(F.col(f"_n{i}")) for i, g in enumerate(group)] + [F.col(position) == F.col("_np")],
     )
     return numbered.join(nxt, cond, "left").drop("_np", *[f"_n{i}" for i in range(len(group))])
+
+
+def previous_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], carry: Sequence[str],
+                    prefix: str = "prev_") -> DataFrame:
+    """Attach to each row the ``carry`` columns of the row just before it in its group.
+
+    ``lag() OVER (PARTITION BY group ...)`` needs a whole group in one task, and a single group
+    (one message and all its redelivered copies, say) may hold a large share of all rows. Here
+    rows are range-partitioned on ``(group, order)`` and checkpointed, and the lag is taken
+    inside each range segment. A row that starts its group within a segment takes the last row
+    of the group's previous segment, from a table with one row per group and segment (at most
+    groups + partitions rows), joined only to those starting rows. Pass a unique ``order``.
+    """
+    keys = [F.col(g) for g in group] + list(order)
+    ranged = materialize(
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_seg", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    in_seg = Window.partitionBy("_seg").orderBy("_mid")
+    gkey = F.struct(*[F.col(g) for g in group])
+    local = ranged.withColumn("_g", gkey).withColumn("_pg", F.lag("_g").over(in_seg))
+    for c in carry:
+        local = local.withColumn(f"_p_{c}", F.lag(c).over(in_seg))
+    continues = F.coalesce(F.col("_pg").eqNullSafe(F.col("_g")) & F.col("_pg").isNotNull(), F.lit(False))
+    inner = local.where(continues)
+    for c in carry:
+        inner = inner.withColumn(prefix + c, F.col(f"_p_{c}"))
+
+    last = ranged.groupBy(*group, "_seg").agg(
+        F.max(F.struct("_mid", *[F.col(c) for c in carry])).alias("_last")
+    )
+    before = Window.partitionBy(*group).orderBy("_seg")
+    last = last.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], F.col("_seg").alias("_s"),
+        F.lag("_last").over(before).alias("_before"),
+    )
+    starts = local.where(~continues)
+    cond = reduce(
+        lambda a, b: a & b,
+        [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)] + [F.col("_seg") == F.col("_s")],
+    )
+    starts = starts.join(last, cond, "left")
+    for c in carry:
+        starts = starts.withColumn(prefix + c, F.col(f"_before.{c}"))
+    helper = ["_seg", "_mid", "_g", "_pg", *[f"_p_{c}" for c in carry]]
+    starts = starts.drop(*helper, "_s", "_before", *[f"_g{i}" for i in range(len(group))])
+    return inner.drop(*helper).unionByName(starts)

@@ -305,3 +305,18 @@ def test_invalid_bytes_and_impossible_hours_do_not_stop_a_job(spark):
     names = spark.createDataFrame([("2024-03-01-25.json",), ("2024-03-01-7.json",), ("notes.txt",)], "archive string")
     hours = [r.h for r in names.select(archive_hour(F.col("archive")).alias("h")).collect()]
     assert hours == [None, datetime(2024, 3, 1, 7), None]
+
+
+def test_previous_within_spans_a_hot_group(spark):
+    from lockstep.operators.sequence import previous_within
+
+    # One group holds most rows and spreads over many partitions; another group is tiny.
+    hot = spark.range(0, 3000).select(F.lit("hot").alias("g"), (F.col("id") * 7919 % 3000).alias("o"))
+    cold = spark.createDataFrame([("cold", 5), ("cold", 2), (None, 1), (None, 9)], "g string, o bigint")
+    df = hot.unionByName(cold).repartition(11)
+    out = previous_within(df, ["g"], [F.col("o")], ["o"]).collect()
+    got = {(r.g, r.o): r.prev_o for r in out}
+    assert len(got) == 3004
+    assert all(got[("hot", o)] == (o - 1 if o > 0 else None) for o in range(3000))
+    assert got[("cold", 2)] is None and got[("cold", 5)] == 2
+    assert got[(None, 1)] is None and got[(None, 9)] == 1
