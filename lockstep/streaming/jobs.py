@@ -172,13 +172,18 @@ def delivery_audit(sent: DataFrame, received: DataFrame, bound_seconds: int = DE
 
     A time-bounded stream-stream left outer join: watermarks on both sides let Spark emit an
     unmatched change once nothing can match it any more, and drop the state behind it.
+    Redelivered copies are dropped on the received side first, so one message delivered many
+    times is held and matched once.
     """
     s = sent.select(_message_key().alias("s_key"), "log_time", *CHANGE_FIELDS).withWatermark(
         "log_time", f"{bound_seconds} seconds"
     )
-    r = received.where(~F.col("corrupt")).select(
-        _message_key().alias("r_key"), F.col("timestamp").alias("arrival")
-    ).withWatermark("arrival", f"{bound_seconds} seconds")
+    r = (
+        received.where(~F.col("corrupt"))
+        .select(_message_key().alias("r_key"), F.col("timestamp").alias("arrival"))
+        .withWatermark("arrival", f"{bound_seconds} seconds")
+        .dropDuplicatesWithinWatermark(["r_key"])
+    )
     cond = (F.col("s_key") == F.col("r_key")) & F.col("arrival").between(
         F.col("log_time") - F.expr("INTERVAL 1 MINUTE"), F.col("log_time") + F.expr(f"INTERVAL {bound_seconds} SECONDS")
     )

@@ -113,3 +113,12 @@ def test_repaired_kv_replica_has_no_drift(spark):
     assert drift.count() == 0
     before = spark.read.parquet(f"{root}/kv_pairs.parquet").where(~F.col("key").startswith("user:"))
     assert pairs.where(~F.col("key").startswith("user:")).exceptAll(before).count() == 0
+
+
+def test_stream_audit_reports_only_real_losses(spark):
+    root = oracle.data_root(ROOT_SCALE)
+    fields = ["user_id", "login", "gravatar_id", "avatar_url", "url", "state", "log_timestamp"]
+    lost = Counter(tuple(r) for r in jobs.stream_delivery_audit(spark, root).select(*fields).collect())
+    batch = Counter(tuple(r) for r in messages.unsent_changes(spark, root).select(*fields).collect())
+    assert sum(lost.values()) > 0
+    assert not (lost - batch)
