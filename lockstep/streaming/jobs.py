@@ -206,12 +206,14 @@ def stream_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
 
 # --- keep replicas in step with the validated change stream ---------------------------------
 
-def _valid_changes(topic: DataFrame) -> DataFrame:
+def valid_changes(topic: DataFrame) -> DataFrame:
+    """The messages that pass validation, as changes with their topic position."""
     routed = routed_messages(topic).where(F.col("status") == "valid")
     return routed.select(*USER_FIELDS, "state", "log_timestamp", "offset", "partition")
 
 
-def _order():
+def replica_order():
+    """Order of changes from the topic: log time, then offset, then partition."""
     return [F.col("log_timestamp"), F.col("offset"), F.col("partition")]
 
 
@@ -233,7 +235,7 @@ def sync_winners(changes: DataFrame, folder: str, connect=None):
             kv.send_mutations(kv.mutations_from_winners(written), connect)
 
     return (
-        winners(changes, _order()).writeStream.outputMode("update").foreachBatch(save)
+        winners(changes, replica_order()).writeStream.outputMode("update").foreachBatch(save)
         .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
     )
 
@@ -248,18 +250,19 @@ def current_winners(spark: SparkSession, folder: str, schema) -> DataFrame:
     return combine_states(rows)
 
 
-def _empty_winners(spark: SparkSession, changes: DataFrame):
-    return winners(spark.createDataFrame([], changes.schema), _order()).schema
+def winners_schema(spark: SparkSession, changes: DataFrame):
+    """Schema of the per-user winners built from ``changes`` (for reading an empty sink)."""
+    return winners(spark.createDataFrame([], changes.schema), replica_order()).schema
 
 
 def sync_replicas_stream(spark: SparkSession, root: str) -> DataFrame:
     """The document replica after the validated change stream is applied to the base snapshot."""
     folder = run_folder(spark, "sync_replicas_stream")
     base = snapshot_at(Tables(spark, root).user_snapshots(), OLD_SNAPSHOT)
-    changes = _valid_changes(table_stream(spark, root, "change_topic"))
-    schema = _empty_winners(spark, changes)
+    changes = valid_changes(table_stream(spark, root, "change_topic"))
+    schema = winners_schema(spark, changes)
     run_to_end(sync_winners(changes, folder))
-    base_state = replica_state(base, spark.createDataFrame([], changes.schema), _order())
+    base_state = replica_state(base, spark.createDataFrame([], changes.schema), replica_order())
     return live_rows(combine_states(base_state, current_winners(spark, folder, schema)))
 
 
@@ -267,8 +270,8 @@ def stream_key_value_sync(spark: SparkSession, root: str) -> DataFrame:
     """The key-value replica after the validated change stream is applied to it."""
     folder = run_folder(spark, "stream_key_value_sync")
     t = Tables(spark, root)
-    changes = _valid_changes(table_stream(spark, root, "change_topic"))
-    schema = _empty_winners(spark, changes)
+    changes = valid_changes(table_stream(spark, root, "change_topic"))
+    schema = winners_schema(spark, changes)
     run_to_end(sync_winners(changes, folder))
     muts = kv.mutations_from_winners(current_winners(spark, folder, schema))
     pairs, members = kv.apply_mutations(t.kv_pairs(), t.kv_members(), muts)

@@ -59,11 +59,11 @@ def test_stream_sync_equals_batch_over_many_batches(spark, scratch):
     root = oracle.data_root("sf0.01")
     topic = spark.read.parquet(f"{root}/change_topic.parquet")
     topic.repartition(5, "offset").write.parquet(f"{scratch}/topic_files")
-    changes = jobs._valid_changes(jobs.file_stream(spark, f"{scratch}/topic_files", topic.schema, max_files=1))
-    schema = jobs._empty_winners(spark, changes)
+    changes = jobs.valid_changes(jobs.file_stream(spark, f"{scratch}/topic_files", topic.schema, max_files=1))
+    schema = jobs.winners_schema(spark, changes)
     jobs.run_to_end(jobs.sync_winners(changes, f"{scratch}/sync"))
     streamed = live_rows(jobs.current_winners(spark, f"{scratch}/sync", schema))
-    batch = live_rows(replica_state(None, jobs._valid_changes(topic), jobs._order()))
+    batch = live_rows(replica_state(None, jobs.valid_changes(topic), jobs.replica_order()))
     assert bag(streamed) == bag(batch.select(*USER_FIELDS))
     emitted = spark.read.parquet(f"{scratch}/sync/winners")
     assert emitted.select("batch").distinct().count() == 5
@@ -82,17 +82,17 @@ def test_streams_resume_without_skipping_or_repeating(spark, scratch):
         return jobs.file_stream(spark, src, topic.schema, max_files=1)
 
     jobs.run_to_end(jobs.append_to_documents(stream(), f"{scratch}/docs", f"{scratch}/docs_ck"))
-    jobs.run_to_end(jobs.sync_winners(jobs._valid_changes(stream()), f"{scratch}/sync"))
+    jobs.run_to_end(jobs.sync_winners(jobs.valid_changes(stream()), f"{scratch}/sync"))
     for p in parts[2:]:
         p.coalesce(1).write.mode("append").parquet(src)
     jobs.run_to_end(jobs.append_to_documents(stream(), f"{scratch}/docs", f"{scratch}/docs_ck"))
-    changes = jobs._valid_changes(stream())
+    changes = jobs.valid_changes(stream())
     jobs.run_to_end(jobs.sync_winners(changes, f"{scratch}/sync"))
     docs = spark.read.parquet(f"{scratch}/docs")
     assert docs.count() == topic.count()
     assert docs.select("partition", "offset").distinct().count() == topic.count()
-    streamed = live_rows(jobs.current_winners(spark, f"{scratch}/sync", jobs._empty_winners(spark, changes)))
-    batch = live_rows(replica_state(None, jobs._valid_changes(topic), jobs._order()))
+    streamed = live_rows(jobs.current_winners(spark, f"{scratch}/sync", jobs.winners_schema(spark, changes)))
+    batch = live_rows(replica_state(None, jobs.valid_changes(topic), jobs.replica_order()))
     assert bag(streamed) == bag(batch.select(*USER_FIELDS))
 
 
