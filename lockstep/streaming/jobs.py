@@ -290,7 +290,7 @@ def route_stream(topic: DataFrame, valid_path: str, rejected_path: str, checkpoi
 
     def route(batch: DataFrame, batch_id: int) -> None:
         routed = routed_messages(batch).persist()
-        routed.where(F.col("status") == "valid").select("key", "value", "partition", *CHANGE_FIELDS).write.mode(
+        routed.where(F.col("status") == "valid").select("key", "value", "partition", "offset", *CHANGE_FIELDS).write.mode(
             "overwrite").parquet(f"{valid_path}/batch={batch_id}")
         routed.where(F.col("status") == "rejected").select("partition", "offset", "value", "timestamp", "reasons").write.mode(
             "overwrite").parquet(f"{rejected_path}/batch={batch_id}")
@@ -300,3 +300,18 @@ def route_stream(topic: DataFrame, valid_path: str, rejected_path: str, checkpoi
         topic.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
         .trigger(availableNow=True).start()
     )
+
+
+def stream_validate_and_route(spark: SparkSession, root: str) -> DataFrame:
+    """Route the topic stream: every message once, with ``status`` and ``reasons``, read back
+    from the forwarded and quarantined outputs."""
+    folder = run_folder(spark, "stream_validate_and_route")
+    stream = table_stream(spark, root, "change_topic")
+    run_to_end(route_stream(stream, f"{folder}/valid", f"{folder}/rejected", f"{folder}/checkpoint"))
+    valid = spark.read.parquet(f"{folder}/valid").select(
+        "partition", "offset", F.lit("valid").alias("status"), F.array().cast("array<string>").alias("reasons")
+    )
+    rejected = spark.read.parquet(f"{folder}/rejected").select(
+        "partition", "offset", F.lit("rejected").alias("status"), "reasons"
+    )
+    return valid.unionByName(rejected)
