@@ -221,18 +221,22 @@ def sync_winners(changes: DataFrame, folder: str, connect=None):
     """Start the replica sync: a stateful aggregation keeps each user's winning change (order
     and tombstone) in the state store, and each micro-batch emits only the users it changed.
 
-    ``foreachBatch`` writes those winners to ``<folder>/winners/batch=<id>`` (a replayed batch
-    overwrites its own folder) and, when ``connect`` is given, sends their key-value writes to
-    the live store. Work per batch grows with the batch, not with the replica.
+    ``foreachBatch`` writes those winners (the document replica's upserts and tombstones) to
+    ``<folder>/winners/batch=<id>`` and their key-value writes to
+    ``<folder>/kv_mutations/batch=<id>``; a replayed batch overwrites its own folders. When
+    ``connect`` is given the key-value writes also go to the live store. Work per batch grows
+    with the batch, not with the replica.
     """
     target = f"{folder}/winners"
 
     def save(batch: DataFrame, batch_id: int) -> None:
         path = f"{target}/batch={batch_id}"
         batch.write.mode("overwrite").parquet(path)
+        written = batch.sparkSession.read.parquet(path)
+        mutations = kv.mutations_from_winners(written)
+        mutations.write.mode("overwrite").parquet(f"{folder}/kv_mutations/batch={batch_id}")
         if connect is not None:
-            written = batch.sparkSession.read.parquet(path)
-            kv.send_mutations(kv.mutations_from_winners(written), connect)
+            kv.send_mutations(mutations, connect)
 
     return (
         winners(changes, replica_order()).writeStream.outputMode("update").foreachBatch(save)

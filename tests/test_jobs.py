@@ -68,6 +68,8 @@ def test_stream_sync_equals_batch_over_many_batches(spark, scratch):
     emitted = spark.read.parquet(f"{scratch}/sync/winners")
     assert emitted.select("batch").distinct().count() == 5
     assert emitted.count() < 5 * batch.count()
+    muts = spark.read.parquet(f"{scratch}/sync/kv_mutations")
+    assert muts.count() == 5 * emitted.count()
 
 
 def test_streams_resume_without_skipping_or_repeating(spark, scratch):
