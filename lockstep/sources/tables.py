@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Tables read in at most this many splits count as small: spreading them costs little.
+SMALL_TABLE_SPLITS = 64
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Make sure per-row parsing can use every core.
+    """Make sure per-row parsing of a small table can use every core.
 
-    A small table stored in one or two row groups is read by that many tasks, so parsing its
-    JSON text would run on one core. Such a table is spread round-robin over the session's
-    default parallelism first. Large inputs arrive in many splits and are returned unchanged:
-    they are never shuffled for this.
+    A small table stored in one or a few row groups is read by that many tasks, so parsing its
+    JSON text would run on a few cores. Such a table (at most ``SMALL_TABLE_SPLITS`` splits,
+    fewer than half the cores) is spread round-robin over the session's default parallelism
+    first. Larger inputs arrive in many splits and are returned unchanged: they are never
+    shuffled for this.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
+    splits = df.rdd.getNumPartitions()
+    if splits <= SMALL_TABLE_SPLITS and splits * 2 <= cores:
         return df.repartition(cores)
     return df
 
