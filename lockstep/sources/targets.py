@@ -28,6 +28,9 @@ class Target:
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         reader = spark.read.format(self.format).options(**self.options)
+        if self.format == "parquet":
+            # Files written before a load added the tag column lack it; merge the file schemas.
+            reader = reader.option("mergeSchema", "true")
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(self.path) if self.path else reader.load()

@@ -39,6 +39,11 @@ def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return file_stream(spark, t.path(name)[:-1] + "[t]", t.read(name).schema)
 
 
+# Runs a stream until it has caught up with its input, then stops; pass e.g.
+# {"processingTime": "1 minute"} to keep a stream running on live input.
+CATCH_UP = {"availableNow": True}
+
+
 def run_to_end(query) -> None:
     """Wait for an ``availableNow`` query and surface its error, if any."""
     query.awaitTermination()
@@ -65,11 +70,11 @@ def stream_changes_to_documents(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents")
 
 
-def append_to_documents(topic: DataFrame, sink: str, checkpoint: str):
-    """Start the append of decoded messages to a document sink folder (until caught up)."""
+def append_to_documents(topic: DataFrame, sink: str, checkpoint: str, trigger: dict = CATCH_UP):
+    """Start the append of decoded messages to a document sink folder."""
     return (
         decoded_for_documents(topic).writeStream.format("parquet").option("path", sink)
-        .option("checkpointLocation", checkpoint).outputMode("append").trigger(availableNow=True).start()
+        .option("checkpointLocation", checkpoint).outputMode("append").trigger(**trigger).start()
     )
 
 
@@ -217,7 +222,7 @@ def replica_order():
     return [F.col("log_timestamp"), F.col("offset"), F.col("partition")]
 
 
-def sync_winners(changes: DataFrame, folder: str, connect=None):
+def sync_winners(changes: DataFrame, folder: str, connect=None, trigger: dict = CATCH_UP):
     """Start the replica sync: a stateful aggregation keeps each user's winning change (order
     and tombstone) in the state store, and each micro-batch emits only the users it changed.
 
@@ -240,7 +245,7 @@ def sync_winners(changes: DataFrame, folder: str, connect=None):
 
     return (
         winners(changes, replica_order()).writeStream.outputMode("update").foreachBatch(save)
-        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
+        .option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
     )
 
 
@@ -284,7 +289,8 @@ def stream_key_value_sync(spark: SparkSession, root: str) -> DataFrame:
 
 # --- validate and route a live topic --------------------------------------------------------
 
-def route_stream(topic: DataFrame, valid_path: str, rejected_path: str, checkpoint: str):
+def route_stream(topic: DataFrame, valid_path: str, rejected_path: str, checkpoint: str,
+                 trigger: dict = CATCH_UP):
     """Check every message of a topic stream; forward valid ones and quarantine the rest.
 
     Each micro-batch is routed once (its rows are checked in one pass and cached for the two
@@ -302,7 +308,7 @@ def route_stream(topic: DataFrame, valid_path: str, rejected_path: str, checkpoi
 
     return (
         topic.writeStream.foreachBatch(route).option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True).start()
+        .trigger(**trigger).start()
     )
 
 
