@@ -55,6 +55,8 @@ class Rule:
 
 @dataclass(frozen=True)
 class Contract:
+    """An entity's declared shape in one store: schema, key columns and rules."""
+
     name: str
     schema: StructType
     key: tuple[str, ...]

@@ -21,6 +21,7 @@ SET, DEL, SADD, SREM = "set", "del", "sadd", "srem"
 
 
 def member_of(key_col: str = "user_id", prefix: str = PREFIX):
+    """The index member of a user, ``<prefix>:<id>``; entry keys extend it with the field."""
     return F.concat_ws(":", F.lit(prefix), F.col(key_col).cast("string"))
 
 

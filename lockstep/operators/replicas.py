@@ -28,6 +28,7 @@ def latest_per_key(rows: DataFrame, key: str, order: Column, payload: Sequence[s
 
 
 def change_order(order: Sequence[Column]) -> Column:
+    """The order struct of a change: phase 1 (after every base row), then the order columns."""
     return F.struct(F.lit(1).alias("phase"), *[c.alias(f"k{i}") for i, c in enumerate(order)])
 
 

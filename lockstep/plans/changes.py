@@ -60,6 +60,7 @@ def verify_capture_replay(spark: SparkSession, root: str, old_at: datetime = OLD
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed of the tables under ``root``."""
     t = Tables(spark, root)
     return cl.change_feed(t.log_after(), t.log_before())
 

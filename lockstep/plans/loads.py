@@ -110,10 +110,12 @@ def missing_copies(diff: DataFrame) -> DataFrame:
 
 
 def append_relational(rows: DataFrame, target: Target, tag: str = DEFAULT_LOAD_TAG) -> None:
+    """Append user rows to a relational table, tagged with the load's batch id."""
     target.append(tag_batch(rows.select(*USER_FIELDS), tag))
 
 
 def append_documents(rows: DataFrame, target: Target, tag: str = DEFAULT_LOAD_TAG, batch: str = "") -> None:
+    """Append user rows to a document collection as tagged documents."""
     write_documents(tag_batch(rows.select(*USER_FIELDS), tag), target, batch or tag)
 
 

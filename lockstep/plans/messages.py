@@ -23,10 +23,12 @@ TEXT_FIELDS = CHANGE_FIELDS[1:]
 
 
 def session_tz(spark: SparkSession) -> str:
+    """The session time zone, which the UTC rendering of times converts from."""
     return spark.conf.get("spark.sql.session.timeZone")
 
 
 def wire_text(spark: SparkSession, ts: Column) -> Column:
+    """A log time as wire text, whatever the session time zone."""
     return format_wire_time(ts, session_tz(spark))
 
 

@@ -24,6 +24,7 @@ def with_document(docs: DataFrame, doc: str = "doc", keys: tuple[str, ...] = DOC
 
 
 def typed_user_fields(node: Column, with_tag: bool = True) -> list[Column]:
+    """The user columns (and the tag) cut out of a parsed document with strict typing."""
     cols = [as_long(node["user_id"]).alias("user_id")]
     cols += [as_text(node[f]).alias(f) for f in USER_FIELDS[1:]]
     if with_tag:

@@ -18,6 +18,8 @@ FILE_FORMATS = ("parquet", "json", "orc", "csv", "text")
 
 @dataclass(frozen=True)
 class Target:
+    """A store: Spark format, options and, for files, a path."""
+
     format: str
     path: str | None = None
     options: dict[str, str] = field(default_factory=dict)

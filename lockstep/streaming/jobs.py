@@ -54,6 +54,7 @@ def run_to_end(query) -> None:
 # --- append every decoded message to the document collection --------------------------------
 
 def decoded_for_documents(topic: DataFrame) -> DataFrame:
+    """Each message as a document row: position and the seven decoded fields, time as text."""
     rec = received_messages(topic)
     return rec.select("partition", "offset", *CHANGE_FIELDS)
 
@@ -119,6 +120,7 @@ def stream_change_counts_by_minute(spark: SparkSession, root: str) -> DataFrame:
 # --- relay a file change log to the topic ---------------------------------------------------
 
 def feed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed of ``root``'s two logs, read as streams."""
     after = table_stream(spark, root, "user_log_after")
     before = table_stream(spark, root, "user_log_before")
     return cl.change_feed(after, before)
