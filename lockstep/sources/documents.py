@@ -53,8 +53,9 @@ def read_user_documents(docs: DataFrame, tag: str | None, doc: str = "doc") -> D
 def to_documents(rows: DataFrame, batch: str) -> DataFrame:
     """Render rows as documents ``(oid, doc)``; nulls are written as JSON null.
 
-    ``oid`` is derived from the batch and the row's position in its Spark partition, so a
-    document written twice by a replayed batch gets the same id.
+    ``oid`` is a 24-hex id derived from the batch and the row's position in its Spark
+    partition, unique within the batch (identical rows of a bag get different ids). A document
+    database reached through its connector assigns its own ids instead.
     """
     fields = [c for c in rows.columns]
     ids = F.substring(
