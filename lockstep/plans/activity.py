@@ -11,6 +11,12 @@ from lockstep.functions.times import utc_hour
 from lockstep.operators.validate import check_contract, violations
 from lockstep.sources import activity as act
 from lockstep.sources.tables import Tables
+from lockstep.sources.targets import Target
+from lockstep.workspace import run_folder
+
+# Actor keys and the user columns they become.
+ACTOR_COLUMNS = (("id", "user_id"), ("login", "login"), ("gravatar_id", "gravatar_id"),
+                 ("avatar_url", "avatar_url"), ("url", "url"))
 
 # Distinct users are estimated with a theta sketch of 2^14 nominal entries: exact up to 16,384
 # distinct values, about 0.8% relative standard error beyond, merged map-side.
@@ -38,9 +44,10 @@ def activity_repos(lines: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reason(lines: DataFrame) -> DataFrame:
+def quarantine_reason(lines: DataFrame, with_actor: bool = False) -> DataFrame:
     """Each line with ``reason``: the first failed check among blank, not_json, no_actor,
-    bad_user_id and no_login, or null for a line that yields a user row."""
+    bad_user_id and no_login, or null for a line that yields a user row; with ``with_actor``
+    also the typed ``actor`` struct."""
     parsed = act.with_event(lines)
     event = F.col(act.EVENT)
     actor_node = event["actor"]
@@ -52,7 +59,25 @@ def quarantine_reason(lines: DataFrame) -> DataFrame:
         .when(actor["id"].isNull(), F.lit("bad_user_id"))
         .when(actor["login"].isNull(), F.lit("no_login"))
     )
-    return parsed.withColumn("reason", reason).drop(act.EVENT)
+    out = parsed.withColumn("reason", reason)
+    if with_actor:
+        out = out.withColumn("actor", actor)
+    return out.drop(act.EVENT)
+
+
+def split_event_lines(lines: DataFrame, target: Target) -> None:
+    """Write every line once: under ``outcome=loaded`` its user row, under
+    ``outcome=quarantined`` the raw line and its reason. One pass over the archives; loaded
+    and quarantined lines add up to all lines."""
+    checked = quarantine_reason(lines, with_actor=True)
+    loaded = F.col("reason").isNull()
+    rows = checked.select(
+        F.when(loaded, F.lit("loaded")).otherwise(F.lit("quarantined")).alias("outcome"),
+        "line_id", "archive", "line_no",
+        F.when(~loaded, F.col("body")).alias("body"), "reason",
+        *[F.when(loaded, F.col(f"actor.{src}")).alias(dst) for src, dst in ACTOR_COLUMNS],
+    )
+    target.append(rows, partition_by=["outcome"])
 
 
 def parse_event_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -71,11 +96,15 @@ def flatten_repos(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_event_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines that cannot yield a user row, with the raw line and the first reason."""
-    lines = Tables(spark, root).event_lines()
-    return quarantine_reason(lines).where(F.col("reason").isNotNull()).select(
-        "line_id", "archive", "line_no", "body", "reason"
-    )
+    """Lines that cannot yield a user row, with the raw line and the first reason.
+
+    The lines are split into the load and the quarantine in one written pass; the quarantine
+    is read back from beside the load.
+    """
+    folder = run_folder(spark, "quarantine_bad_event_lines")
+    split_event_lines(Tables(spark, root).event_lines(), Target("parquet", f"{folder}/lines"))
+    quarantined = spark.read.parquet(f"{folder}/lines").where(F.col("outcome") == "quarantined")
+    return quarantined.select("line_id", "archive", "line_no", "body", "reason")
 
 
 def repeated_events(spark: SparkSession, root: str) -> DataFrame:
@@ -151,8 +180,14 @@ def _checked_users(spark: SparkSession, root: str, contract) -> DataFrame:
 
 
 def check_user_contract(spark: SparkSession, root: str) -> DataFrame:
-    """Flattened user rows against the relational contract, with the rules each breaks."""
-    return _checked_users(spark, root, USERS_RELATIONAL)
+    """Flattened user rows against the relational contract, with the rules each breaks.
+
+    Accepted and rejected rows are written in one pass, partitioned by ``valid``, and read back.
+    """
+    folder = run_folder(spark, "check_user_contract")
+    Target("parquet", f"{folder}/rows").append(_checked_users(spark, root, USERS_RELATIONAL), partition_by=["valid"])
+    rows = spark.read.parquet(f"{folder}/rows")
+    return rows.select("line_id", *USER_FIELDS, "violations", F.col("valid").cast("boolean").alias("valid"))
 
 
 def check_user_contract_32bit(spark: SparkSession, root: str) -> DataFrame:

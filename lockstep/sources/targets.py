@@ -37,13 +37,15 @@ class Target:
             reader = reader.schema(schema)
         return reader.load(self.path) if self.path else reader.load()
 
-    def append(self, df: DataFrame) -> None:
+    def append(self, df: DataFrame, partition_by: list[str] | None = None) -> None:
         if self.format == "kafka":
             df = df.select("key", "value")
-        self._write(df, "append")
+        self._write(df, "append", partition_by)
 
-    def _write(self, df: DataFrame, mode: str) -> None:
+    def _write(self, df: DataFrame, mode: str, partition_by: list[str] | None = None) -> None:
         writer = df.write.format(self.format).mode(mode).options(**self.options)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
         if self.path:
             writer.save(self.path)
         else:

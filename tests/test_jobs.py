@@ -127,3 +127,17 @@ def test_stream_routing_matches_batch_and_adds_up(spark, scratch):
 
     assert keyed(rejected) == keyed(batch.where(F.col("status") == "rejected"))
     assert valid.select("batch").distinct().count() == 3
+
+
+def test_split_lines_add_up(spark, scratch):
+    from lockstep.plans.activity import activity_users, split_event_lines
+
+    root = oracle.data_root("sf0.01")
+    lines = spark.read.parquet(f"{root}/event_lines.parquet")
+    split_event_lines(lines, Target("parquet", f"{scratch}/lines"))
+    out = spark.read.parquet(f"{scratch}/lines")
+    assert out.count() == lines.count()
+    assert out.select("line_id").distinct().count() == lines.count()
+    loaded = out.where(F.col("outcome") == "loaded").select("line_id", *USER_FIELDS)
+    users = activity_users(lines).where(F.col("user_id").isNotNull() & F.col("login").isNotNull())
+    assert bag(loaded) == bag(users)
