@@ -119,3 +119,37 @@ def previous_within(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     helper = ["_seg", "_mid", "_g", "_pg", *[f"_p_{c}" for c in carry]]
     starts = starts.drop(*helper, "_s", "_before", *[f"_g{i}" for i in range(len(group))])
     return inner.drop(*helper).unionByName(starts)
+
+
+# Rows per block when numbering by an integer key such as a topic offset.
+NUMBER_BLOCK = 1 << 20
+
+
+def number_by_integer(df: DataFrame, group: Sequence[str], key: str, name: str = "position",
+                      block: int = NUMBER_BLOCK) -> DataFrame:
+    """``df`` plus ``name`` = 1 + the number of rows of the same group with a smaller ``key``,
+    for an integer key that is unique within its group (a topic partition's offsets).
+
+    Keys fall into fixed blocks of ``block`` values, so every block holds at most ``block`` rows
+    of a group however large the group is. Rows are numbered inside their block, and a small
+    table of per-block counts (one row per non-empty block) gives each block its start. Both the
+    numbering window and the join use the same ``(group, block)`` partitioning, so the rows are
+    shuffled once and nothing is written out.
+    """
+    blk = F.floor(F.col(key) / F.lit(block)).cast("bigint")
+    rows = df.withColumn("_b", blk)
+    local = rows.withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_b").orderBy(key)))
+    counts = rows.groupBy(*group, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    starts = counts.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], F.col("_b").alias("_bb"),
+        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
+    )
+    cond = reduce(
+        lambda a, b: a & b,
+        [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)] + [F.col("_b") == F.col("_bb")],
+    )
+    joined = local.join(starts, cond)
+    return joined.withColumn(name, F.col("_before") + F.col("_r")).drop(
+        "_b", "_r", "_bb", "_before", *[f"_g{i}" for i in range(len(group))]
+    )

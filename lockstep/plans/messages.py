@@ -10,7 +10,7 @@ from lockstep.functions import wire
 from lockstep.functions.json import parse_json_text, unwrap_json_string, with_parsed
 from lockstep.functions.times import format_wire_time
 from lockstep.operators import delivery
-from lockstep.operators.sequence import number_within
+from lockstep.operators.sequence import number_by_integer, number_within
 from lockstep.operators.validate import violations
 from lockstep.plans.defaults import REDELIVERY_SECONDS, TOPIC_PARTITIONS
 from lockstep.sources import changelog as cl
@@ -131,7 +131,7 @@ def read_topic_offsets(spark: SparkSession, root: str, start: dict[int, int] | N
 def number_messages(spark: SparkSession, root: str) -> DataFrame:
     """Each received message's running number within its partition, in offset order."""
     topic = Tables(spark, root).change_topic().select("partition", "offset")
-    return number_within(topic, ["partition"], [F.col("offset")], "position")
+    return number_by_integer(topic, ["partition"], "offset", "position")
 
 
 def compare_by_position(spark: SparkSession, root: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
@@ -142,7 +142,7 @@ def compare_by_position(spark: SparkSession, root: str, partitions: int = TOPIC_
         "partition", F.coalesce(F.pmod(F.col("user_id"), F.lit(partitions)), F.lit(0)).cast("int")
     ).withColumn("_rank", cl.feed_rank(F.col("source_log")))
     sent = number_within(sent, ["partition"], [F.col("log_time"), F.col("_rank"), F.col("log_id")], "position")
-    received = number_within(received_messages(t.change_topic()), ["partition"], [F.col("offset")], "position")
+    received = number_by_integer(received_messages(t.change_topic()), ["partition"], "offset", "position")
     return delivery.compare_positions(sent, received, CHANGE_FIELDS)
 
 

@@ -320,3 +320,17 @@ def test_previous_within_spans_a_hot_group(spark):
     assert all(got[("hot", o)] == (o - 1 if o > 0 else None) for o in range(3000))
     assert got[("cold", 2)] is None and got[("cold", 5)] == 2
     assert got[(None, 1)] is None and got[(None, 9)] == 1
+
+
+def test_number_by_integer_matches_ranks(spark):
+    from lockstep.operators.sequence import number_by_integer
+
+    # Offsets with gaps, several groups, one group far larger than a block.
+    df = spark.range(0, 4000).select((F.col("id") % 3).alias("g"), (F.col("id") * 5 + F.col("id") % 3).alias("o"))
+    out = number_by_integer(df.repartition(7), ["g"], "o", "pos", block=64).collect()
+    by_group = {}
+    for r in out:
+        by_group.setdefault(r.g, []).append((r.o, r.pos))
+    for items in by_group.values():
+        items.sort()
+        assert [p for _, p in items] == list(range(1, len(items) + 1))
