@@ -225,7 +225,8 @@ def sampled_reconcile_estimate(spark: SparkSession, root: str, fraction: float =
 
     Whole users are sampled, so every copy of a sampled row is on both sides. Returns the
     sampled counts, the estimated missing share and a 95% interval (normal approximation over
-    sampled rows), before paying for the full reconciliation.
+    sampled rows), before paying for the full reconciliation. An empty sample gives a null
+    share rather than an error.
     """
     t = Tables(spark, root)
     source = sample_users(relational_source(t.event_lines(), day), fraction)
@@ -237,8 +238,8 @@ def sampled_reconcile_estimate(spark: SparkSession, root: str, fraction: float =
         F.sum("right_copies").cast("bigint").alias("sampled_target_rows"),
         F.sum(F.when(d > 0, d).otherwise(0)).cast("bigint").alias("sampled_missing_rows"),
     )
-    share = F.col("sampled_missing_rows") / F.col("sampled_source_rows")
-    err = F.lit(1.96) * F.sqrt(share * (F.lit(1) - share) / F.col("sampled_source_rows"))
+    share = F.try_divide(F.col("sampled_missing_rows"), F.col("sampled_source_rows"))
+    err = F.lit(1.96) * F.sqrt(F.try_divide(share * (F.lit(1) - share), F.col("sampled_source_rows")))
     return agg.select(
         F.lit(fraction).alias("sample_fraction"), "sampled_source_rows", "sampled_target_rows",
         "sampled_missing_rows", share.alias("estimated_missing_share"),

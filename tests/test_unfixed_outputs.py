@@ -122,3 +122,9 @@ def test_stream_audit_reports_only_real_losses(spark):
     batch = Counter(tuple(r) for r in messages.unsent_changes(spark, root).select(*fields).collect())
     assert sum(lost.values()) > 0
     assert not (lost - batch)
+
+
+def test_empty_sample_gives_no_estimate(spark):
+    root = oracle.data_root(ROOT_SCALE)
+    est = loads.sampled_reconcile_estimate(spark, root, fraction=0.0).first()
+    assert est.sampled_source_rows in (0, None) and est.estimated_missing_share is None
