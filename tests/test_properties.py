@@ -89,3 +89,27 @@ def test_replica_state_ignores_batch_split(spark, changes, cut):
     assert bag(replicas.live_rows(split)) == bag(replicas.live_rows(whole))
     replay = replicas.merge_state(split, second, order)
     assert bag(replicas.live_rows(replay)) == bag(replicas.live_rows(whole))
+
+
+keyed_rows = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0, 10**6)), max_size=60,
+                      unique_by=lambda r: (r[0], r[1]))
+
+
+@SETTINGS
+@given(keyed_rows, st.integers(1, 9))
+def test_sequence_operators_match_brute_force(spark, rows, parts):
+    from lockstep.operators.sequence import number_by_integer, number_within, previous_within
+
+    df = spark.createDataFrame(rows, "g string, o bigint").repartition(parts)
+    expected_pos, expected_prev = {}, {}
+    for g in {r[0] for r in rows}:
+        ordered = sorted(o for gg, o in rows if gg == g)
+        for i, o in enumerate(ordered):
+            expected_pos[(g, o)] = i + 1
+            expected_prev[(g, o)] = ordered[i - 1] if i else None
+    got = {(r.g, r.o): r.p for r in number_within(df, ["g"], [F.col("o")], "p").collect()}
+    assert got == expected_pos
+    got = {(r.g, r.o): r.p for r in number_by_integer(df, ["g"], "o", "p", block=1000).collect()}
+    assert got == expected_pos
+    got = {(r.g, r.o): r.prev_o for r in previous_within(df, ["g"], [F.col("o")], ["o"]).collect()}
+    assert got == expected_prev
