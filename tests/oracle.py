@@ -56,6 +56,8 @@ def _norm(v):
         return round(float(v), 6)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
+    if hasattr(v, "asDict"):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
