@@ -68,17 +68,25 @@ def to_documents(rows: DataFrame, batch: str) -> DataFrame:
 
 
 def read_documents(spark, target, schema=None, match=None) -> DataFrame:
-    """Read a document collection: through its connector with a declared schema, or from an
-    exported ``(oid, doc)`` table as typed user columns; ``match`` filters the rows."""
-    raw = target.read(spark, schema if target.format not in ("parquet", "orc") else None)
+    """Read a document collection as typed user columns; ``match`` filters the rows.
+
+    A JSON-lines folder is read as text, one document per line, and typed strictly like an
+    exported ``(oid, doc)`` table; a connector format is read with the declared ``schema``.
+    """
+    if target.format == "json":
+        raw = spark.read.text(target.path).select(F.lit(None).cast("string").alias("oid"), F.col("value").alias("doc"))
+    else:
+        raw = target.read(spark, schema if target.format not in ("parquet", "orc") else None)
     rows = document_users(raw) if "doc" in raw.columns else raw
     return rows.where(match) if match is not None else rows
 
 
 def write_documents(df: DataFrame, target, batch: str) -> None:
-    """Write one document per row: through a connector as the row's fields, or as exported
-    ``(oid, doc)`` JSON text for file targets."""
-    if target.is_file:
+    """Write one document per row: as JSON lines or exported ``(oid, doc)`` rows for file
+    targets, or through a connector as the row's fields."""
+    if target.format == "json":
+        to_documents(df, batch).select("doc").write.mode("append").text(target.path)
+    elif target.is_file:
         target.append(to_documents(df, batch))
     else:
         target.append(df)

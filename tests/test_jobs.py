@@ -141,3 +141,18 @@ def test_split_lines_add_up(spark, scratch):
     loaded = out.where(F.col("outcome") == "loaded").select("line_id", *USER_FIELDS)
     users = activity_users(lines).where(F.col("user_id").isNotNull() & F.col("login").isNotNull())
     assert bag(loaded) == bag(users)
+
+
+def test_json_lines_document_store_round_trip(spark, scratch):
+    from lockstep.sources.documents import read_documents, write_documents
+
+    rows = spark.createDataFrame([(1, "a", None, "x", "u", "spark_write"), (2147483648, "é\"\\", "", None, "u", None)],
+                                 USER_DDL + ", spark_temp string")
+    store = Target("json", f"{scratch}/docs")
+    write_documents(rows, store, "b1")
+    write_documents(rows.limit(1), store, "b2")
+    back = read_documents(spark, store)
+    assert bag(back.drop("oid")) == Counter({(1, "a", None, "x", "u", "spark_write"): 2,
+                                             (2147483648, "é\"\\", "", None, "u", None): 1})
+    tagged = read_documents(spark, store, match=F.col("spark_temp") == "spark_write")
+    assert tagged.count() == 2
