@@ -156,3 +156,49 @@ def test_json_lines_document_store_round_trip(spark, scratch):
                                              (2147483648, "é\"\\", "", None, "u", None): 1})
     tagged = read_documents(spark, store, match=F.col("spark_temp") == "spark_write")
     assert tagged.count() == 2
+
+
+def test_minute_monitor_over_many_batches_equals_batch_counts(spark, scratch):
+    from lockstep.plans.messages import decode_changes
+
+    root = oracle.data_root("sf0.01")
+    topic = spark.read.parquet(f"{root}/change_topic.parquet")
+    topic.repartition(4).write.parquet(f"{scratch}/topic_files")
+    stream = jobs.file_stream(spark, f"{scratch}/topic_files", topic.schema, max_files=1)
+    updates = f"{scratch}/updates"
+
+    def write(batch, batch_id):
+        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
+
+    q = (jobs.minute_counts(stream).writeStream.outputMode("update").foreachBatch(write)
+         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
+    jobs.run_to_end(q)
+    got = spark.read.parquet(updates).groupBy("window_start", "state").agg(
+        F.max(F.struct("batch_id", "messages")).alias("w")).select("window_start", "state", "w.messages")
+    dec = decode_changes(spark, root).where(~F.col("corrupt") & F.col("log_timestamp").isNotNull())
+    expected = dec.groupBy(F.window("log_timestamp", "1 minute").start.alias("window_start"), "state").count()
+    assert bag(got) == bag(expected)
+    assert spark.read.parquet(updates).select("batch_id").distinct().count() == 4
+
+
+def test_file_log_relay_over_many_batches_equals_batch_relay(spark, scratch):
+    from lockstep.plans.messages import sent_messages
+
+    root = oracle.data_root("sf0.01")
+    after = spark.read.parquet(f"{root}/user_log_after.parquet")
+    before = spark.read.parquet(f"{root}/user_log_before.parquet")
+    after.repartition(3, "log_id").write.parquet(f"{scratch}/after")
+    before.repartition(2, "log_id").write.parquet(f"{scratch}/before")
+    feed = change_feed(jobs.file_stream(spark, f"{scratch}/after", after.schema, max_files=1),
+                       jobs.file_stream(spark, f"{scratch}/before", before.schema, max_files=1))
+    topic = f"{scratch}/topic"
+
+    def publish(batch, batch_id):
+        sent_messages(spark, batch).select("key", "value").write.mode("overwrite").parquet(f"{topic}/batch={batch_id}")
+
+    q = (feed.writeStream.foreachBatch(publish).option("checkpointLocation", f"{scratch}/ck")
+         .trigger(availableNow=True).start())
+    jobs.run_to_end(q)
+    streamed = spark.read.parquet(topic).select("key", "value")
+    expected = sent_messages(spark, change_feed(after, before)).select("key", "value")
+    assert bag(streamed) == bag(expected)
