@@ -19,8 +19,8 @@ from lockstep.sources.tables import Tables
 from lockstep.sources.topic import TOPIC_COLUMNS
 from lockstep.workspace import run_folder
 
-# Windows of log time stay open this long for messages that arrive out of order.
-MONITOR_LATENESS = "2 hours"
+# The monitor keeps every window by default, so no message is dropped as late.
+MONITOR_LATENESS = None
 # Sent changes are expected on the topic within this bound, or they are reported lost.
 DELIVERY_BOUND_SECONDS = 3600
 
@@ -81,15 +81,21 @@ def append_to_documents(topic: DataFrame, sink: str, checkpoint: str, trigger: d
 
 # --- running per-minute counts ----------------------------------------------------------------
 
-def minute_counts(topic: DataFrame, lateness: str = MONITOR_LATENESS) -> DataFrame:
-    """Windowed counts per minute of log time and state, with a watermark bounding the state."""
+def minute_counts(topic: DataFrame, lateness: str | None = MONITOR_LATENESS) -> DataFrame:
+    """Running counts per minute of log time and state.
+
+    Without ``lateness`` no message is ever dropped as late: the state is one row per minute
+    and state (about 7,200 rows a day), so keeping every window is cheap. With a lateness such
+    as ``"2 hours"`` a watermark evicts old windows and drops messages older than that.
+    """
     rec = received_messages(topic).where(~F.col("corrupt"))
     timed = rec.select(wire.parse_wire_time(F.col("log_timestamp")).alias("log_time"), "state").where(
         F.col("log_time").isNotNull()
     )
+    if lateness:
+        timed = timed.withWatermark("log_time", lateness)
     return (
-        timed.withWatermark("log_time", lateness)
-        .groupBy(F.window("log_time", "1 minute"), "state")
+        timed.groupBy(F.window("log_time", "1 minute"), "state")
         .agg(F.count(F.lit(1)).alias("messages"))
         .select(F.col("window.start").alias("window_start"), "state", "messages")
     )
