@@ -156,6 +156,9 @@ def dedup_stream(topic: DataFrame, delay_seconds: int = REDELIVERY_SECONDS) -> D
     """Drop copies (equal key and value bytes) arriving within the delay of the first copy.
 
     The state per message lives until the arrival watermark passes it, so it stays bounded.
+    The watermark also means a message arriving more than the delay behind the newest arrival
+    is treated as late and dropped; topic arrival times are close to increasing, so this only
+    touches a partition that falls that far behind.
     """
     return topic.withWatermark("timestamp", f"{delay_seconds} seconds").dropDuplicatesWithinWatermark(
         ["key", "value"]
