@@ -23,24 +23,23 @@ ACTOR_COLUMNS = (("id", "user_id"), ("login", "login"), ("gravatar_id", "gravata
 THETA_LG_ENTRIES = 14
 
 
+def _non_blank(lines: DataFrame, key: str) -> DataFrame:
+    return act.with_event(lines.where(~act.is_blank(F.col("body"))), "body", (key,))
+
+
 def activity_users(lines: DataFrame) -> DataFrame:
     """``line_id`` and the five user columns of every non-blank line (duplicates kept)."""
-    parsed = act.parse_event_lines(lines)
-    return parsed.select(
-        "line_id",
-        F.col("actor.id").alias("user_id"),
-        F.col("actor.login").alias("login"),
-        F.col("actor.gravatar_id").alias("gravatar_id"),
-        F.col("actor.avatar_url").alias("avatar_url"),
-        F.col("actor.url").alias("url"),
+    actor = act.actor_of(F.col(act.EVENT))
+    return _non_blank(lines, "actor").select(
+        "line_id", *[actor[src].alias(dst) for src, dst in ACTOR_COLUMNS]
     )
 
 
 def activity_repos(lines: DataFrame) -> DataFrame:
     """``line_id`` and ``repo_id, name, url`` of every non-blank line (duplicates kept)."""
-    parsed = act.parse_event_lines(lines)
-    return parsed.select(
-        "line_id", F.col("repo.id").alias("repo_id"), F.col("repo.name").alias("name"), F.col("repo.url").alias("url")
+    repo = act.repo_of(F.col(act.EVENT))
+    return _non_blank(lines, "repo").select(
+        "line_id", repo["id"].alias("repo_id"), repo["name"].alias("name"), repo["url"].alias("url")
     )
 
 
@@ -48,7 +47,7 @@ def quarantine_reason(lines: DataFrame, with_actor: bool = False) -> DataFrame:
     """Each line with ``reason``: the first failed check among blank, not_json, no_actor,
     bad_user_id and no_login, or null for a line that yields a user row; with ``with_actor``
     also the typed ``actor`` struct."""
-    parsed = act.with_event(lines)
+    parsed = act.with_event(lines, "body", ("actor",))
     event = F.col(act.EVENT)
     actor_node = event["actor"]
     actor = act.actor_of(event)
@@ -113,7 +112,7 @@ def repeated_events(spark: SparkSession, root: str) -> DataFrame:
     Aggregates per (event, archive) first, then per event, so the distinct archive count needs
     no separate distinct aggregation.
     """
-    lines = act.with_event(Tables(spark, root).event_lines())
+    lines = act.with_event(Tables(spark, root).event_lines(), "body", ("id",))
     ids = lines.select("line_id", "archive", as_text(F.col(act.EVENT)["id"]).alias("event_id")).where(
         F.col("event_id").isNotNull()
     )
@@ -151,7 +150,7 @@ def created_time(text):
 
 def late_archive_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines filed in an hourly archive later than the hour their event was created in."""
-    lines = act.with_event(Tables(spark, root).event_lines())
+    lines = act.with_event(Tables(spark, root).event_lines(), "body", ("created_at",))
     rows = lines.select(
         "line_id",
         "archive",
@@ -167,7 +166,9 @@ def late_archive_lines(spark: SparkSession, root: str) -> DataFrame:
 def approx_distinct_users_per_archive(spark: SparkSession, root: str) -> DataFrame:
     """Per archive: exact line count and a sketch estimate of distinct non-null user ids."""
     lines = Tables(spark, root).event_lines()
-    users = act.with_event(lines).select("archive", act.actor_of(F.col(act.EVENT))["id"].alias("user_id"))
+    users = act.with_event(lines, "body", ("actor",)).select(
+        "archive", act.actor_of(F.col(act.EVENT))["id"].alias("user_id")
+    )
     return users.groupBy("archive").agg(
         F.count(F.lit(1)).alias("lines"),
         F.theta_sketch_estimate(F.theta_sketch_agg("user_id", THETA_LG_ENTRIES)).cast("bigint").alias("users"),

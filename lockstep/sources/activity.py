@@ -42,9 +42,10 @@ def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"^\s*$")
 
 
-def with_event(lines: DataFrame, body: str = "body") -> DataFrame:
-    """Add the parsed event (``_event``) to each line; a line's body is parsed exactly once."""
-    return with_parsed(lines, EVENT, object_fields(parse_json_text(F.col(body)), EVENT_KEYS))
+def with_event(lines: DataFrame, body: str = "body", keys: tuple[str, ...] = EVENT_KEYS) -> DataFrame:
+    """Add the parsed event (``_event``, the top-level ``keys`` as VARIANTs) to each line; a
+    line's body is parsed exactly once and only the requested fields are copied out."""
+    return with_parsed(lines, EVENT, object_fields(parse_json_text(F.col(body)), keys))
 
 
 def _typed_struct(node: Column, keys: tuple[str, ...], long_keys: tuple[str, ...]) -> Column:
@@ -71,7 +72,7 @@ def parse_event_lines(lines: DataFrame, body: str = "body") -> DataFrame:
     ``corrupt`` is true when the body is not a JSON object (truncated, not JSON, or another
     JSON value); such lines keep their row with null structs, like Spark's permissive mode.
     """
-    parsed = with_event(lines.where(~is_blank(F.col(body))), body)
+    parsed = with_event(lines.where(~is_blank(F.col(body))), body, ("actor", "repo"))
     event = F.col(EVENT)
     return parsed.select(
         "line_id",
