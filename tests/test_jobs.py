@@ -22,6 +22,7 @@ def bag(df):
 
 
 def test_second_repair_appends_nothing(spark, scratch):
+    # Made-up load rows and a made-up damaged target.
     row, other = (1, "a", None, "u", "v"), (2, "b", "", "u", "v")
     source = spark.createDataFrame([row, row, row, other], USER_DDL)
     target = Target("parquet", f"{scratch}/users")
@@ -37,6 +38,7 @@ def test_second_repair_appends_nothing(spark, scratch):
 
 
 def test_relay_resume_publishes_late_commits_once(spark, scratch):
+    # Made-up change-log rows.
     t0 = datetime(2024, 3, 4, tzinfo=timezone.utc)
     after = spark.createDataFrame([
         (1, 10, "a", None, "u", "v", "INSERT", t0),
@@ -146,6 +148,7 @@ def test_split_lines_add_up(spark, scratch):
 def test_json_lines_document_store_round_trip(spark, scratch):
     from lockstep.sources.documents import read_documents, write_documents
 
+    # Made-up user rows with awkward text.
     rows = spark.createDataFrame([(1, "a", None, "x", "u", "spark_write"), (2147483648, "é\"\\", "", None, "u", None)],
                                  USER_DDL + ", spark_temp string")
     store = Target("json", f"{scratch}/docs")
