@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import datetime, timedelta, timezone
 
+import pytest
 from pyspark.sql import functions as F
 
 from lockstep.contracts import USER_FIELDS
@@ -205,3 +206,18 @@ def test_file_log_relay_over_many_batches_equals_batch_relay(spark, scratch):
     streamed = spark.read.parquet(topic).select("key", "value")
     expected = sent_messages(spark, change_feed(after, before)).select("key", "value")
     assert bag(streamed) == bag(expected)
+
+
+def test_seed_check_fails_without_the_seed(spark, scratch):
+    from lockstep.plans.stores import verify_seed_user
+
+    root = oracle.data_root("sf0.001")
+    assert {r.store: r.found for r in verify_seed_user(spark, root).collect()} == {
+        "relational": True, "document": True, "key_value": True}
+    # A copy of the stores with the seed user removed from the relational table.
+    for name in ("user_docs", "kv_pairs", "kv_members"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{scratch}/{name}.parquet")
+    rows = spark.read.parquet(f"{root}/user_rows.parquet")
+    rows.where(F.col("user_id").isNull() | (F.col("user_id") != 1)).write.parquet(f"{scratch}/user_rows.parquet")
+    with pytest.raises(Exception, match="seed user missing from relational"):
+        verify_seed_user(spark, scratch).collect()
