@@ -113,3 +113,23 @@ def test_sequence_operators_match_brute_force(spark, rows, parts):
     assert got == expected_pos
     got = {(r.g, r.o): r.prev_o for r in previous_within(df, ["g"], [F.col("o")], ["o"]).collect()}
     assert got == expected_prev
+
+
+@SETTINGS
+@given(st.lists(row, max_size=10), st.lists(row, max_size=10))
+def test_repair_converges_in_one_pass(spark, source_rows, target_rows):
+    import tempfile
+
+    from lockstep.plans import loads
+    from lockstep.sources.targets import Target
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    target = Target("parquet", f"{folder}/users")
+    target.append(spark.createDataFrame([r + ("spark_write",) for r in target_rows], USER_DDL + ", spark_temp string"))
+    source = spark.createDataFrame(source_rows, USER_DDL)
+    first = loads.repair_relational(spark, source, target)
+    second = loads.repair_relational(spark, source, target)
+    a, b = Counter(source_rows), Counter(target_rows)
+    assert first.missing_rows == sum((a - b).values()) and second.missing_rows == 0
+    final = bag(loads.tagged_rows(target.read(spark)))
+    assert final == Counter({r: max(a[r], b[r]) for r in set(a) | set(b)})
