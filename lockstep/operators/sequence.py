@@ -153,3 +153,38 @@ def number_by_integer(df: DataFrame, group: Sequence[str], key: str, name: str =
     return joined.withColumn(name, F.col("_before") + F.col("_r")).drop(
         "_b", "_r", "_bb", "_before", *[f"_g{i}" for i in range(len(group))]
     )
+
+
+def running_max_before(df: DataFrame, group: Sequence[str], order: Sequence[Column], value: str,
+                       name: str = "max_before") -> DataFrame:
+    """``df`` plus ``name`` = the greatest ``value`` among earlier rows of the same group in
+    ``order`` (null for the first row).
+
+    A running maximum over a whole group would be one window in one task; here rows are
+    range-partitioned on ``(group, order)`` and checkpointed, each segment takes its own running
+    maximum, and a table with one row per group and segment carries the maximum of all earlier
+    segments. Pass a unique ``order``.
+    """
+    keys = [F.col(g) for g in group] + list(order)
+    ranged = materialize(
+        df.repartitionByRange(*keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("_seg", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+    )
+    earlier = Window.partitionBy(*group, "_seg").orderBy("_mid").rowsBetween(Window.unboundedPreceding, -1)
+    local = ranged.withColumn("_local", F.max(value).over(earlier))
+    segs = ranged.groupBy(*group, "_seg").agg(F.max(value).alias("_segmax"))
+    prior = Window.partitionBy(*group).orderBy("_seg").rowsBetween(Window.unboundedPreceding, -1)
+    segs = segs.select(
+        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], F.col("_seg").alias("_s"),
+        F.max("_segmax").over(prior).alias("_prior"),
+    )
+    cond = reduce(
+        lambda a, b: a & b,
+        [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)] + [F.col("_seg") == F.col("_s")],
+    )
+    joined = local.join(segs, cond)
+    return joined.withColumn(name, F.greatest("_local", "_prior")).drop(
+        "_seg", "_mid", "_local", "_s", "_prior", *[f"_g{i}" for i in range(len(group))]
+    )

@@ -47,6 +47,7 @@ JOBS: dict[str, Job] = {
     "compact_change_feed": changes.compact_change_feed,
     "changes_since_cursor": changes.changes_since_cursor,
     "advance_cursor": changes.advance_cursor,
+    "late_commits": changes.late_commits,
     "format_log_times": messages.format_log_times,
     "encode_changes": messages.encode_changes,
     "unwrap_payloads": messages.unwrap_payloads,

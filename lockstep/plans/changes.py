@@ -13,7 +13,7 @@ from lockstep.operators import capture as cap
 from lockstep.operators.bags import bag_difference
 from lockstep.operators.cursor import advance_cursor as cursor_after
 from lockstep.operators.replicas import ORDER, live_rows, replica_state
-from lockstep.operators.sequence import number_within, next_within
+from lockstep.operators.sequence import next_within, number_within, running_max_before
 from lockstep.plans.defaults import NEW_SNAPSHOT, OLD_SNAPSHOT, RELAY_CURSOR
 from lockstep.sources import changelog as cl
 from lockstep.sources.tables import Tables
@@ -129,3 +129,18 @@ def advance_cursor(spark: SparkSession, root: str, previous=RELAY_CURSOR) -> Dat
     """The cursor after one poll from ``previous``."""
     poll = cl.changes_since(Tables(spark, root).log_after(), previous)
     return cursor_after(poll, previous)
+
+
+def late_commits(spark: SparkSession, root: str) -> DataFrame:
+    """Log rows committed after a row with a later timestamp (``log_id`` is commit order).
+
+    A relay cursor on the timestamp alone skips exactly these rows; ``seen_before`` is the
+    latest timestamp committed earlier in the same log and ``lag_ms`` how far behind it the row
+    is stamped.
+    """
+    f = feed(spark, root).select("source_log", "log_id", "user_id", "state", "log_timestamp")
+    with_max = running_max_before(f, ["source_log"], [F.col("log_id")], "log_timestamp", "seen_before")
+    lag = (F.unix_micros("seen_before") - F.unix_micros("log_timestamp")) / F.lit(1000)
+    return with_max.where(F.col("log_timestamp") < F.col("seen_before")).select(
+        "source_log", "log_id", "user_id", "state", "log_timestamp", "seen_before", lag.cast("bigint").alias("lag_ms")
+    )

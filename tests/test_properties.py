@@ -98,7 +98,7 @@ keyed_rows = st.lists(st.tuples(st.sampled_from(["a", "b", None]), st.integers(0
 @SETTINGS
 @given(keyed_rows, st.integers(1, 9))
 def test_sequence_operators_match_brute_force(spark, rows, parts):
-    from lockstep.operators.sequence import number_by_integer, number_within, previous_within
+    from lockstep.operators.sequence import number_by_integer, number_within, previous_within, running_max_before
 
     df = spark.createDataFrame(rows, "g string, o bigint").repartition(parts)
     expected_pos, expected_prev = {}, {}
@@ -113,6 +113,16 @@ def test_sequence_operators_match_brute_force(spark, rows, parts):
     assert got == expected_pos
     got = {(r.g, r.o): r.prev_o for r in previous_within(df, ["g"], [F.col("o")], ["o"]).collect()}
     assert got == expected_prev
+    valued = df.withColumn("v", (F.col("o") * 7919) % 101)
+    expected_max = {}
+    for g in {r[0] for r in rows}:
+        best = None
+        for o in sorted(o for gg, o in rows if gg == g):
+            expected_max[(g, o)] = best
+            v = (o * 7919) % 101
+            best = v if best is None else max(best, v)
+    got = {(r.g, r.o): r.m for r in running_max_before(valued, ["g"], [F.col("o")], "v", "m").collect()}
+    assert got == expected_max
 
 
 @SETTINGS
