@@ -3,8 +3,9 @@
 Each poll publishes the feed rows after the stored cursor and stores the new cursor only after
 the publish succeeded. The cursor is each log's greatest published ``log_id``: ids follow
 commit order, so a row that commits late with an older timestamp still lies after the cursor
-and is never skipped. A poll that fails before storing its cursor is published again by the
-next poll (at least once); readers drop such redeliveries.
+and is never skipped (``changes.late_commits`` lists the rows a timestamp cursor would miss).
+A poll that fails before storing its cursor is published again by the next poll (at least
+once); readers drop such redeliveries.
 """
 
 from __future__ import annotations
