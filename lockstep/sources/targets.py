@@ -78,17 +78,23 @@ def jdbc_target(url: str, table: str, user: str | None = None, password: str | N
     return Target("jdbc", None, opts)
 
 
-def read_jdbc(spark: SparkSession, target: Target, predicate=None,
-              partitioning: tuple[str, int, int, int] | None = None) -> DataFrame:
-    """Read a relational table, in parallel when ``partitioning`` is
-    ``(column, lower, upper, partitions)``; ``predicate`` is a plain ``where`` that Spark
-    pushes into the database's query."""
+def jdbc_read_options(target: Target, partitioning: tuple[str, int, int, int] | None = None) -> dict[str, str]:
+    """The JDBC source options for a read, split into ``partitions`` range queries on
+    ``column`` between ``lower`` and ``upper`` when ``partitioning`` is given."""
     opts = dict(target.options)
     if partitioning is not None:
         column, lower, upper, partitions = partitioning
         opts.update(partitionColumn=column, lowerBound=str(lower), upperBound=str(upper),
                     numPartitions=str(partitions))
-    df = Target(target.format, target.path, opts).read(spark)
+    return opts
+
+
+def read_jdbc(spark: SparkSession, target: Target, predicate=None,
+              partitioning: tuple[str, int, int, int] | None = None) -> DataFrame:
+    """Read a relational table, in parallel when ``partitioning`` is
+    ``(column, lower, upper, partitions)``; ``predicate`` is a plain ``where`` that Spark
+    pushes into the database's query."""
+    df = Target(target.format, target.path, jdbc_read_options(target, partitioning)).read(spark)
     return df.where(predicate) if predicate is not None else df
 
 

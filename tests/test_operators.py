@@ -334,3 +334,17 @@ def test_number_by_integer_matches_ranks(spark):
     for items in by_group.values():
         items.sort()
         assert [p for _, p in items] == list(range(1, len(items) + 1))
+
+
+def test_jdbc_targets_carry_partitioned_read_options():
+    from lockstep.sources.targets import jdbc_read_options, jdbc_target
+    from lockstep.sources.topic import kafka_target
+
+    # Made-up connection settings; nothing is contacted.
+    users = jdbc_target("jdbc:mysql://db:3306/sync", "Users", user="sync", password="secret")
+    opts = jdbc_read_options(users, ("user_id", 0, 40_000_000, 64))
+    assert opts["dbtable"] == "Users" and opts["partitionColumn"] == "user_id"
+    assert (opts["lowerBound"], opts["upperBound"], opts["numPartitions"]) == ("0", "40000000", "64")
+    assert "partitionColumn" not in jdbc_read_options(users)
+    topic = kafka_target("broker:9092", "user-changes")
+    assert topic.format == "kafka" and topic.options["topic"] == "user-changes" and not topic.is_file
