@@ -1,11 +1,17 @@
-"""Running numbers within a group, without putting a whole group in one task.
-
-``row_number() OVER (PARTITION BY g ORDER BY o)`` sends every row of a group to one task, and a
-topic has only a handful of partitions. Here the rows are range-partitioned on ``(g, o)`` so a
-large group spreads over many tasks, each task numbers its rows locally, and a small table of
-per-segment counts (at most groups + partitions rows) gives each segment its starting number.
-The ranged rows are checkpointed first, because the ranges come from sampling and must not
-change between the count and the numbering.
+"""Running numbers, previous rows and running maxima within a group, without putting a whole
+group in one task.
+
+``row_number() / lag() / max() OVER (PARTITION BY g ORDER BY o)`` sends every row of a group to
+one task, and a group here can be huge: a topic partition, a very active user, or all copies of
+one redelivered message. Two techniques replace that window:
+
+* ``number_by_integer``: for a unique integer order key (topic offsets), fixed key blocks bound
+  every block's size; rows are numbered per block and a small per-block count table gives each
+  block its start. One shuffle, nothing written out.
+* ``number_within``, ``previous_within``, ``running_max_before``: rows are range-partitioned on
+  ``(g, o)`` so a large group spreads over many tasks, each range segment is handled locally,
+  and a small table with one row per group and segment links the segments. The ranged rows are
+  checkpointed first, because the ranges come from sampling and must not change between uses.
 """
 
 from __future__ import annotations
