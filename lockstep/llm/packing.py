@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 
 SEQUENCE_LENGTH = 1024
 END_TOKEN = 2
-OPEN_SEQUENCES = 512
+OPEN_SEQUENCES = 1 << 15
 CACHED_CHUNKS = 1_000_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
