@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.llm import contamination, packing, pii, quality, simhash
+from lockstep.llm import contamination, licenses, packing, pii, quality, secrets, simhash, toxicity
 from lockstep.llm.spans import labelled, written
 
 
@@ -52,3 +52,44 @@ def pack_sequences(spark: SparkSession, root: str) -> DataFrame:
 def find_benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of a document and a benchmark item that it contains."""
     return contamination.contaminated(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score per document, learned from labels outside a held-out third."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    labels = _table(spark, root, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = toxicity.score(docs, toxicity.train(docs.join(labels, "doc_id").select("text", "label")))
+    return scored.select(
+        "doc_id",
+        F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.TOXIC_FROM).cast("int").alias("predicted"),
+    )
+
+
+def find_license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and labels per document."""
+    found = licenses.find_licenses(_table(spark, root, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("starts").cast("long").alias("n_base"),
+        F.array_min("starts").alias("first_word"),
+        F.array_max("starts").alias("last_word"),
+        F.array_join("base_labels", ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        "score",
+    )
+
+
+def find_secret_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets per document: counts and a digest of the strict matches, and all spans."""
+    found = secrets.find_secrets(_table(spark, root, "documents").select("doc_id", "text"))
+    base = {k: F.col(k) for k in secrets.KINDS}
+    return found.select(
+        "doc_id",
+        *[F.size(k).cast("long").alias(f"n_{k}") for k in secrets.KINDS],
+        F.sha2(written(labelled(base)), 256).alias("base_sha256"),
+        written(labelled(base | {"random": F.col("random")})).alias("spans"),
+    )
