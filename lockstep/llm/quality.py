@@ -142,5 +142,5 @@ def keep_good(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
     keyed = rows.select("row", _text_key().alias("text_key"))
     measured = measure(rows.select("text", _text_key().alias("text_key"))).drop("text")
-    rejected = assess(materialize(measured)).where(~F.col("kept")).select("text_key").distinct()
+    rejected = assess(materialize(measured)).where(~F.col("kept")).select("text_key")
     return keyed.join(rejected, "text_key", "left_anti").select("row.*")

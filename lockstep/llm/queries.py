@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.llm import contamination, licenses, packing, pii, quality, secrets, simhash, toxicity
+from lockstep.llm import contamination, licenses, packing, pii, quality, secrets, simhash, substrings, suffixes, toxicity
 from lockstep.llm.spans import labelled, written
 
 
@@ -93,3 +93,14 @@ def find_secret_strings(spark: SparkSession, root: str) -> DataFrame:
         F.sha2(written(labelled(base)), 256).alias("base_sha256"),
         written(labelled(base | {"random": F.col("random")})).alias("spans"),
     )
+
+
+def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: words, words removed as part of earlier passages, and a digest of the rest."""
+    cut = substrings.drop_repeated_passages(_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def drop_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: bytes, bytes removed as part of repeated strings, and a digest of the rest."""
+    return suffixes.drop_repeated_strings(_table(spark, root, "documents")).drop("kept")
