@@ -24,10 +24,11 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.llm.windows import RUNS, Sequence, covered, occurring_again, packed
+from lockstep.llm.windows import HASH_BYTES, RUNS, Sequence, copies, covered, mix, occurring_again, packed
 
 WINDOW_WORDS = 20
 NODE_WORDS = 6
+NAMES = ["anchor", "doc_id", "first", "last", "hashes"]
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -35,29 +36,37 @@ def split_words(text: str | None) -> list[bytes]:
 
 
 def paths(docs: DataFrame, window: int = WINDOW_WORDS, node: int = NODE_WORDS) -> DataFrame:
-    """``anchor, doc_id, first, hashes``: the edges through each node of each document, in order."""
+    """``anchor, doc_id, first, last, hashes``: the edges through each node of each document.
+
+    A path that repeats an earlier one of the same batch has no hashes and a spread-out anchor.
+    """
 
     def compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = [[np.zeros(0, np.int64)], [], [np.zeros(0, np.int64)], []]
+            batch = batch.sort_by("doc_id")
+            found: list[list[np.ndarray]] = []
+            blobs: list[bytes] = []
             for row, text in enumerate(batch.column(1)):
                 words = split_words(text.as_py())
                 if len(words) < window:
                     continue
                 sequence = Sequence(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
                 anchor, _, first, last = sequence.anchored(window, node)
+                path = mix(anchor ^ sequence.spans(first, last + window))
+                found.append([anchor, path, np.full(len(first), row), first, last])
                 data = packed(sequence.windows(window))
-                size = len(data) // (len(words) - window + 1)
-                out[0].append(anchor.view(np.int64))
-                out[1] += [row] * len(first)
-                out[2].append(first)
-                out[3] += [data[a * size : b * size] for a, b in zip(first.tolist(), (last + 1).tolist())]
-            columns = [pa.array(np.concatenate(out[0])), batch.column(0).take(pa.array(out[1], pa.int64()))]
-            columns += [pa.array(np.concatenate(out[2]), pa.int32()), pa.array(out[3], pa.binary())]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "first", "hashes"])
+                blobs += [data[a * HASH_BYTES : b * HASH_BYTES] for a, b in zip(first.tolist(), (last + 1).tolist())]
+            if not found:
+                continue
+            anchor, path, row, first, last = map(np.concatenate, zip(*found))
+            doc = batch.column(0).to_numpy()[row]
+            known = copies(path, doc, first)
+            anchor = np.where(known, mix(path + np.arange(len(path), dtype=np.uint64)), anchor)
+            columns = [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(first, pa.int32()), pa.array(last, pa.int32())]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(blobs, pa.binary(), mask=known)], NAMES)
 
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    return rows.mapInArrow(compact, "anchor bigint, doc_id bigint, first int, hashes binary")
+    return rows.mapInArrow(compact, "anchor bigint, doc_id bigint, first int, last int, hashes binary")
 
 
 def earlier_windows(docs: DataFrame) -> DataFrame:

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.llm.windows import RUNS, Sequence, covered, mix, occurring_again, packed
+from lockstep.llm.windows import RUNS, Sequence, copies, covered, mix, occurring_again, packed
 from lockstep.workspace import materialize
 
 LENGTH = 400
@@ -41,25 +41,34 @@ def _sequence(text: str | None) -> Sequence:
 
 
 def stretches(docs: DataFrame) -> DataFrame:
-    """``bucket, stretch, doc_id, first, last``: strings that share an anchor, as one row."""
+    """``bucket, stretch, doc_id, first, last, done``: strings that share an anchor, as one row.
+
+    Of equal stretches in one batch only the first and the last keep their bucket; those between
+    are done, since both occur elsewhere, and get a spread-out bucket of their own.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.zeros((0,), np.int64)], [np.zeros((0,), np.int64)], [], [np.zeros((0,), np.int64)], [np.zeros((0,), np.int64)]
+            batch = batch.sort_by("doc_id")
+            found: list[list[np.ndarray]] = []
             for row, text in enumerate(batch.column(1)):
                 sequence = _sequence(text.as_py())
                 if sequence.size < LENGTH:
                     continue
                 bucket, place, first, last = sequence.anchored(LENGTH, GRAM)
                 stretch = mix(sequence.spans(first, last + LENGTH) ^ (place - first).astype(np.uint64))
-                for column, values in zip(rows, (bucket.view(np.int64), stretch.view(np.int64), None, first, last)):
-                    column.append(np.full(len(first), row) if values is None else values)
-            bucket, stretch, at, first, last = (np.concatenate(c) if c else np.zeros(0, np.int64) for c in rows)
-            columns = [pa.array(bucket), pa.array(stretch), batch.column(0).take(pa.array(at, pa.int64()))]
-            columns += [pa.array(first, pa.int32()), pa.array(last, pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "stretch", "doc_id", "first", "last"])
+                found.append([bucket, stretch, np.full(len(first), row), first, last])
+            if not found:
+                continue
+            bucket, stretch, row, first, last = map(np.concatenate, zip(*found))
+            doc = batch.column(0).to_numpy()[row]
+            done = copies(mix(bucket ^ stretch), doc, first, keep_last=True)
+            bucket = np.where(done, mix(stretch + np.arange(len(stretch), dtype=np.uint64)), bucket)
+            columns = [pa.array(bucket.view(np.int64)), pa.array(stretch.view(np.int64)), pa.array(doc)]
+            columns += [pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(done)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "stretch", "doc_id", "first", "last", "done"])
 
-    return docs.mapInArrow(find, "bucket bigint, stretch bigint, doc_id bigint, first int, last int")
+    return docs.mapInArrow(find, "bucket bigint, stretch bigint, doc_id bigint, first int, last int, done boolean")
 
 
 def _spans(runs: DataFrame, *more: str) -> DataFrame:
@@ -69,15 +78,15 @@ def _spans(runs: DataFrame, *more: str) -> DataFrame:
 def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The single strings of the stretches to refine, as hashes in order."""
     for batch in batches:
-        out: tuple[list, ...] = ([], [], [], [])
+        out: tuple[list, ...] = ([], [], [], [], [])
         for doc, text, found in zip(*(batch.column(i).to_pylist() for i in range(3))):
             sequence = _sequence(text)
             for span in found:
-                values = span["bucket"], doc, span["first"], packed(sequence.windows(LENGTH, span["first"], span["last"]))
-                for column, value in zip(out, values):
+                hashes = packed(sequence.windows(LENGTH, span["first"], span["last"]))
+                for column, value in zip(out, (span["bucket"], doc, span["first"], span["last"], hashes)):
                     column.append(value)
-        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.binary())
-        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)], ["anchor", "doc_id", "first", "hashes"])
+        kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)], ["anchor", "doc_id", "first", "last", "hashes"])
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
@@ -91,13 +100,13 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
         F.min(place).over(same).alias("earliest"),
         F.max(place).over(same).alias("latest"),
     )
-    done = F.col("earliest") != F.col("latest")
-    refine = F.col("mixed") & (place == F.col("earliest"))
+    done = F.col("done") | (F.col("earliest") != F.col("latest"))
+    refine = ~F.col("done") & F.col("mixed") & (place == F.col("earliest"))
     marks = judged.select("bucket", "doc_id", "first", "last", done.alias("done"), refine.alias("refine")).where("done OR refine")
     marks = materialize(marks)
     open_spans = _spans(marks.where("refine"), "bucket")
     strings = texts.join(open_spans, texts["doc_id"] == open_spans["span_id"]).select("doc_id", "text", "spans")
-    hashed = strings.mapInArrow(_refine, "anchor bigint, doc_id bigint, first int, hashes binary")
+    hashed = strings.mapInArrow(_refine, "anchor bigint, doc_id bigint, first int, last int, hashes binary")
     met = hashed.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first")
     found = met.mapInArrow(lambda batches: occurring_again(batches, with_first=True), RUNS)
     return found.union(marks.where("done").select("doc_id", "first", "last"))

@@ -91,6 +91,21 @@ def runs(docs: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return docs[first], starts[first], starts[np.append(first[1:], len(docs)) - 1] if len(first) else starts[first]
 
 
+def copies(keys: np.ndarray, docs: np.ndarray, starts: np.ndarray, keep_last: bool = False) -> np.ndarray:
+    """Which rows repeat an earlier row of the same batch at another place.
+
+    They are settled before the shuffle, so that a very common passage sends a few rows per batch
+    and not one per occurrence. Rows must be in source order; ``keep_last`` spares the last copy.
+    """
+    _, earliest, group = np.unique(keys, return_index=True, return_inverse=True)
+    origin = earliest[group]
+    again = (docs != docs[origin]) | (starts != starts[origin])
+    if keep_last and len(keys):
+        _, latest = np.unique(keys[::-1], return_index=True)
+        again[len(keys) - 1 - latest] = False
+    return again
+
+
 RUNS = "doc_id bigint, first int, last int"
 
 
@@ -102,15 +117,19 @@ def as_batch(docs: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Record
 def occurring_again(batches: Iterator[pa.RecordBatch], with_first: bool) -> Iterator[pa.RecordBatch]:
     """Runs of windows that also occur earlier; ``with_first`` adds the earliest occurrence itself.
 
-    Takes rows ``anchor, doc_id, first, hashes`` sorted in this order. Only the distinct windows of
-    the anchor at the end of a batch are remembered for the next.
+    Takes rows ``anchor, doc_id, first, last, hashes`` sorted in this order. Rows without hashes
+    are runs already known to occur earlier. Only the distinct windows of the anchor at the end of a
+    batch are remembered for the next.
     """
     kept_anchor, kept = None, [np.zeros(0, t) for t in (np.uint64, np.int64, np.int64)]
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchors, docs, firsts = (batch.column(i).to_numpy() for i in range(3))
-        blobs = batch.column(3)
+        anchors, docs, firsts, lasts = (batch.column(i).to_numpy() for i in range(4))
+        blobs = batch.column(4)
+        if blobs.null_count:
+            known = blobs.is_null().to_numpy(zero_copy_only=False)
+            yield as_batch(docs[known], firsts[known], lasts[known])
         offsets = np.frombuffer(blobs.buffers()[1], np.int32)[blobs.offset : blobs.offset + len(blobs) + 1]
         flat = unpacked(np.frombuffer(blobs.buffers()[2], np.uint8)[offsets[0] : offsets[-1]])
         counts = np.diff(offsets) // HASH_BYTES
