@@ -59,7 +59,7 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     labels = _table(spark, root, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    scored = toxicity.score(docs, toxicity.train(docs.join(labels, "doc_id").select("text", "label")))
+    scored = toxicity.score(docs, toxicity.train(docs, labels))
     return scored.select(
         "doc_id",
         F.coalesce(held_out, F.lit(False)).alias("held_out"),

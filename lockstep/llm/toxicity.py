@@ -70,16 +70,20 @@ def fit(texts: list[str | None], labels: np.ndarray) -> tuple[np.ndarray, np.nda
     return hashes[kept], w[kept], float(w[-1])
 
 
-def train(labelled: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray, float]:
-    """Fit a model to at most ``rows`` rows of ``labelled(text, label)``."""
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> tuple[np.ndarray, np.ndarray, float]:
+    """Fit a model to the texts of at most ``rows`` rows of ``labels(doc_id, label)``.
+
+    The rows are chosen before their texts are read, so only the sample's texts are moved.
+    """
 
     def learn(part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["chosen", "label"])
+        part = part.sort_values(["chosen", "label"], kind="stable")
         hashes, weights, bias = fit(part["text"].tolist(), part["label"].to_numpy(float))
         return pd.DataFrame({"feature": [*hashes.astype("int64"), -1], "weight": [*weights, bias]})
 
-    sample = labelled.where(F.col("label").isNotNull()).withColumn("chosen", F.xxhash64("text")).orderBy("chosen").limit(rows)
-    model = sample.groupBy(F.lit(0).alias("all")).applyInPandas(learn, "feature bigint, weight double").toPandas()
+    known = labels.where(F.col("label").isNotNull()).select("doc_id", "label", F.xxhash64("doc_id").alias("chosen"))
+    sample = F.broadcast(known.orderBy("chosen", "label").limit(rows))
+    model = docs.select("doc_id", "text").join(sample, "doc_id").groupBy(F.lit(0).alias("all")).applyInPandas(learn, "feature bigint, weight double").toPandas()
     model = model.sort_values("feature")
     found = model[model["feature"] >= 0]
     return found["feature"].to_numpy("uint32"), found["weight"].to_numpy(float), float(model["weight"][model["feature"] < 0].sum())
