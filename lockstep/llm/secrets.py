@@ -45,9 +45,11 @@ def _pairs(strings: DataFrame, random: bool) -> DataFrame:
 def train(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> list[float]:
     """Log-likelihood ratios of all character pairs, row by row in the order of ``ALPHABET``.
 
-    The samples come from at most ``sample`` documents, those with the smallest text hashes.
+    The samples come from ``sample`` documents, those whose ids have the smallest hashes. They are
+    chosen before their texts are read.
     """
-    chosen = docs.select("text", F.xxhash64("text").alias("chosen")).orderBy("chosen").limit(sample)
+    ids = docs.select("doc_id").where(F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id")).limit(sample)
+    chosen = docs.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id")
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
     random = chosen.select(F.explode(F.array(digest, F.rtrim(F.base64(F.unhex(digest)), F.lit("=")))).alias("string"))
     words = chosen.select(F.explode(F.regexp_extract_all("text", F.lit("(?<![A-Za-z0-9_-])[A-Za-z_-]{3,}+[0-9]{0,3}(?![A-Za-z0-9])"), F.lit(0))).alias("string"))
