@@ -14,10 +14,20 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lockstep.functions.arrays import let
+
 
 def parse_json_text(text: Column) -> Column:
-    """VARIANT of a JSON text, or null when the text is null, empty or not valid JSON."""
-    return F.try_parse_json(text)
+    """VARIANT of a JSON text, or null when the text is null, empty or not exactly one JSON value.
+
+    Spark's parser stops after the first value and ignores what follows. Parsed as the only element
+    of an array, a text with anything after its value is invalid or gives a second element.
+    """
+
+    def only_element(parsed: Column) -> Column:
+        return F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.try_variant_get(parsed, "$[0]", "variant"))
+
+    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), only_element)
 
 
 def object_fields(value: Column, fields: Iterable[str], path: str = "$") -> Column:

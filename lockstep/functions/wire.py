@@ -103,4 +103,4 @@ def strip_payload(value: Column) -> Column:
     that must reproduce documents written by the old consumer.
     """
     text = F.regexp_replace(utf8_text(value), r"\\", "")
-    return F.regexp_replace(F.regexp_replace(text, r'^"', ""), r'"$', "")
+    return F.regexp_replace(F.regexp_replace(text, r'^"', ""), r'"\z', "")

@@ -43,10 +43,10 @@ def replica_state(
     fields and the winning ``state`` (``BASE`` for untouched base rows, tombstones included).
 
     ``changes`` carries the fields and ``state``; rows whose state is not exactly INSERT,
-    UPDATE or DELETE are ignored. ``order`` lists the columns that order the changes.
+    UPDATE or DELETE are ignored, and so are changes without a key. ``order`` lists the columns that order the changes.
     """
     values = [f for f in fields if f != key]
-    changes = changes.where(F.col("state").isin(*CHANGE_STATES)).select(
+    changes = changes.where(F.col("state").isin(*CHANGE_STATES) & F.col(key).isNotNull()).select(
         change_order(order).alias(ORDER), key, *values, "state"
     )
     rows = changes

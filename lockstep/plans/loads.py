@@ -9,6 +9,7 @@ only what is missing, so a second run appends nothing.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -133,17 +134,17 @@ def repair_documents(spark: SparkSession, source: DataFrame, target: Target,
     """Reconcile one load with a document collection and append its missing copies."""
     result = compare_load(source, read_user_documents(target.read(spark), tag))
     if result.missing_rows:
-        append_documents(missing_copies(result.diff), target, tag, batch=f"{tag}-repair-{result.missing_rows}")
+        append_documents(missing_copies(result.diff), target, tag, batch=f"{tag}-repair-{uuid.uuid4().hex}")
     return result
 
 
 def repair_until_converged(spark: SparkSession, source: DataFrame, target: Target,
-                           tag: str = DEFAULT_LOAD_TAG, max_passes: int = 5) -> DataFrame:
+                           tag: str = DEFAULT_LOAD_TAG) -> DataFrame:
     """Repeat reconcile-and-append until a pass finds nothing missing; the repaired load."""
-    for _ in range(max_passes):
-        if repair_relational(spark, source, target, tag).missing_rows == 0:
-            return tagged_rows(target.read(spark), tag)
-    raise RuntimeError(f"load {tag} still has missing rows after {max_passes} passes")
+    fixed = materialize(source)
+    while repair_relational(spark, fixed, target, tag).missing_rows:
+        pass
+    return tagged_rows(target.read(spark), tag)
 
 
 def report_rows(spark: SparkSession, results: dict[str, Reconciliation]) -> DataFrame:

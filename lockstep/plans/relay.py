@@ -30,7 +30,9 @@ def stored_cursor(spark: SparkSession, cursors: Target) -> dict[str, int]:
     """The greatest published log id per log (one value per log, so a handful of rows)."""
     try:
         rows = cursors.read(spark).groupBy("source_log").agg(F.max("log_id").alias("log_id")).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return {}
     return {r.source_log: r.log_id for r in rows}
 
@@ -58,9 +60,10 @@ def in_send_order(msgs: DataFrame) -> DataFrame:
 
     Hash partitioning on the key spreads users over all tasks (not just one per topic
     partition); only the changes of a single user are serialised, which per-key order needs.
+    Changes without a user have no order to keep and are spread by their log id.
     """
     rank = cl.feed_rank(F.col("source_log"))
-    return msgs.repartition(F.col("key")).sortWithinPartitions("key", "log_time", rank, "log_id")
+    return msgs.repartition(F.coalesce("key", F.encode(F.col("log_id").cast("string"), "UTF-8"))).sortWithinPartitions("key", "log_time", rank, "log_id")
 
 
 def publish_changes(spark: SparkSession, changes: DataFrame, topic: Target, poll: int | None = None) -> None:

@@ -39,7 +39,7 @@ EVENT = "_event"  # struct of VARIANT top-level fields; null when the line is no
 
 def is_blank(text: Column) -> Column:
     """True for a null line, an empty line or one of white space only."""
-    return text.isNull() | text.rlike(r"^\s*$")
+    return text.isNull() | text.rlike(r"(?U)^\s*$")
 
 
 def with_event(lines: DataFrame, body: str = "body", keys: tuple[str, ...] = EVENT_KEYS) -> DataFrame:

@@ -5,31 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-# Tables read in at most this many splits count as small: spreading them costs little.
-SMALL_TABLE_SPLITS = 64
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Make sure per-row parsing of a small table can use every core.
+class Tables:
+    """Reads ``<root>/<name>.parquet``; column pruning and filters reach the parquet scan.
 
-    A small table stored in one or a few row groups is read by that many tasks, so parsing its
-    JSON text would run on a few cores. Such a table (at most ``SMALL_TABLE_SPLITS`` splits,
-    fewer than half the cores) is spread round-robin over the session's default parallelism
-    first. Larger inputs arrive in many splits and are returned unchanged: they are never
-    shuffled for this.
+    ``parse_tasks`` deals the tables that hold JSON text over that many tasks before they are parsed.
+    It is worth its shuffle only for tables that are stored in a few row groups.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    splits = df.rdd.getNumPartitions()
-    if splits <= SMALL_TABLE_SPLITS and splits * 2 <= cores:
-        return df.repartition(cores)
-    return df
-
 
-class Tables:
-    """Reads ``<root>/<name>.parquet``; column pruning and filters reach the parquet scan."""
-
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, parse_tasks: int | None = None):
         self.spark = spark
+        self.parse_tasks = parse_tasks
         self.root = root.rstrip("/")
 
     def path(self, name: str) -> str:
@@ -38,14 +23,18 @@ class Tables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def _dealt(self, name: str) -> DataFrame:
+        rows = self.read(name)
+        return rows.repartition(self.parse_tasks) if self.parse_tasks else rows
+
     def event_lines(self) -> DataFrame:
-        return spread(self.read("event_lines"))
+        return self._dealt("event_lines")
 
     def user_rows(self) -> DataFrame:
         return self.read("user_rows")
 
     def user_docs(self) -> DataFrame:
-        return spread(self.read("user_docs"))
+        return self._dealt("user_docs")
 
     def user_snapshots(self) -> DataFrame:
         return self.read("user_snapshots")
@@ -57,7 +46,7 @@ class Tables:
         return self.read("user_log_before")
 
     def change_topic(self) -> DataFrame:
-        return spread(self.read("change_topic"))
+        return self._dealt("change_topic")
 
     def kv_pairs(self) -> DataFrame:
         return self.read("kv_pairs")

@@ -8,11 +8,16 @@ written as a new version folder, so no job removes a folder it did not create.
 
 from __future__ import annotations
 
+import time
 import uuid
 from dataclasses import dataclass, field, replace
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+# Folders of a refreshed file store, named in the order of the refreshes.
+GENERATION = "store_generation"
 FILE_FORMATS = ("parquet", "json", "orc", "csv", "text")
 
 
@@ -28,7 +33,26 @@ class Target:
     def is_file(self) -> bool:
         return self.format in FILE_FORMATS
 
+    def current(self, spark: SparkSession) -> "Target":
+        """The target itself, or its newest generation if it was ever refreshed."""
+        if not self.is_file:
+            return self
+        try:
+            rows = spark.read.format(self.format).options(**self.options).load(self.path)
+        except AnalysisException as error:
+            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                raise
+            return self
+        if GENERATION not in rows.columns:
+            return self
+        newest = rows.agg(F.max(GENERATION)).first()[0]
+        return replace(self, path=f"{self.path.rstrip('/')}/{GENERATION}={newest}") if newest else self
+
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
+        """The store's rows; of a refreshed file store, those since the last refresh."""
+        return self.current(spark)._read(spark, schema)
+
+    def _read(self, spark: SparkSession, schema=None) -> DataFrame:
         reader = spark.read.format(self.format).options(**self.options)
         if self.format == "parquet":
             # Files written before a load added the tag column lack it; merge the file schemas.
@@ -40,7 +64,7 @@ class Target:
     def append(self, df: DataFrame, partition_by: list[str] | None = None) -> None:
         if self.format == "kafka":
             df = df.select("key", "value")
-        self._write(df, "append", partition_by)
+        self.current(df.sparkSession)._write(df, "append", partition_by)
 
     def _write(self, df: DataFrame, mode: str, partition_by: list[str] | None = None) -> None:
         writer = df.write.format(self.format).mode(mode).options(**self.options)
@@ -51,16 +75,16 @@ class Target:
         else:
             writer.save()
 
-    def refreshed(self, df: DataFrame, version: str | None = None) -> "Target":
+    def refreshed(self, df: DataFrame) -> "Target":
         """Replace the store's contents with ``df`` and return the target to read from now on.
 
-        Files: the rows go to a new version folder under the path, which becomes the target;
-        older versions stay readable until their owner removes them. Databases: the named table
+        Files: the rows go to a new generation folder under the path. Reads and appends by the
+        store's name use the newest one; older ones stay until their owner removes them. Databases: the named table
         is dropped, recreated with the frame's schema and filled (``overwrite``).
         """
         if self.is_file:
-            version = version or uuid.uuid4().hex[:12]
-            new = replace(self, path=f"{self.path.rstrip('/')}/version={version}")
+            name = f"g{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+            new = replace(self, path=f"{self.path.rstrip('/')}/{GENERATION}={name}")
             new._write(df, "errorifexists")
             return new
         self._write(df, "overwrite")

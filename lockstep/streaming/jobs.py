@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,7 @@ from lockstep.functions import wire
 from lockstep.operators import keyvalue as kv
 from lockstep.operators.capture import snapshot_at
 from lockstep.operators.replicas import combine_states, live_rows, replica_state, winners
-from lockstep.plans.defaults import OLD_SNAPSHOT, REDELIVERY_SECONDS
+from lockstep.plans.defaults import OLD_SNAPSHOT, REDELIVERY_SECONDS, TOPIC_PARTITIONS
 from lockstep.plans.messages import received_messages, routed_messages, sent_messages
 from lockstep.plans.relay import in_send_order
 from lockstep.sources import changelog as cl
@@ -152,17 +154,25 @@ def stream_relay_file_log(spark: SparkSession, root: str) -> DataFrame:
 
 # --- drop redeliveries in the stream --------------------------------------------------------
 
+def partition_watermarks(topic: DataFrame, column: str, delay_seconds: int, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """The topic with a watermark per partition, so that the slowest one sets the common mark.
+
+    Batches may hold the partitions in any mixture. One watermark over all of them would follow the
+    newest arrival, and drop what a partition that is read later still has to deliver.
+    """
+    parts = [topic.where(F.col("partition") == p) for p in range(partitions - 1)]
+    parts.append(topic.where(F.coalesce(F.col("partition"), F.lit(partitions)) >= partitions - 1))
+    return reduce(DataFrame.union, [p.withWatermark(column, f"{delay_seconds} seconds") for p in parts])
+
+
 def dedup_stream(topic: DataFrame, delay_seconds: int = REDELIVERY_SECONDS) -> DataFrame:
     """Drop copies (equal key and value bytes) arriving within the delay of the first copy.
 
     The state per message lives until the arrival watermark passes it, so it stays bounded.
-    The watermark also means a message arriving more than the delay behind the newest arrival
-    is treated as late and dropped; topic arrival times are close to increasing, so this only
-    touches a partition that falls that far behind.
+    Every partition has its own watermark, and arrival times increase within a partition, so no
+    message is late however the batches mix the partitions.
     """
-    return topic.withWatermark("timestamp", f"{delay_seconds} seconds").dropDuplicatesWithinWatermark(
-        ["key", "value"]
-    )
+    return partition_watermarks(topic, "timestamp", delay_seconds).dropDuplicatesWithinWatermark(["key", "value"])
 
 
 def stream_drop_redeliveries(spark: SparkSession, root: str) -> DataFrame:
@@ -196,10 +206,9 @@ def delivery_audit(sent: DataFrame, received: DataFrame, bound_seconds: int = DE
     )
     r = (
         received.where(~F.col("corrupt"))
-        .select(_message_key().alias("r_key"), F.col("timestamp").alias("arrival"))
-        .withWatermark("arrival", f"{bound_seconds} seconds")
-        .dropDuplicatesWithinWatermark(["r_key"])
+        .select(_message_key().alias("r_key"), F.col("timestamp").alias("arrival"), "partition")
     )
+    r = partition_watermarks(r, "arrival", bound_seconds).dropDuplicatesWithinWatermark(["r_key"]).drop("partition")
     cond = (F.col("s_key") == F.col("r_key")) & F.col("arrival").between(
         F.col("log_time") - F.expr("INTERVAL 1 MINUTE"), F.col("log_time") + F.expr(f"INTERVAL {bound_seconds} SECONDS")
     )
@@ -265,7 +274,9 @@ def current_winners(spark: SparkSession, folder: str, schema) -> DataFrame:
     greatest order per user is the current one)."""
     try:
         rows = spark.read.parquet(f"{folder}/winners").drop("batch")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         rows = spark.createDataFrame([], schema)
     return combine_states(rows)
 

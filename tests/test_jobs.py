@@ -227,7 +227,7 @@ def test_refresh_replaces_contents(spark, scratch):
     # Made-up rows for two generations of a target.
     old = spark.createDataFrame([(1, "a", None, "u", "v")], USER_DDL)
     new = spark.createDataFrame([(2, "b", "", "u", "v"), (2, "b", "", "u", "v")], USER_DDL)
-    first = Target("parquet", f"{scratch}/users").refreshed(old, "1")
-    second = Target("parquet", f"{scratch}/users").refreshed(new, "2")
+    first = Target("parquet", f"{scratch}/users").refreshed(old)
+    second = Target("parquet", f"{scratch}/users").refreshed(new)
     assert bag(first.read(spark)) == Counter({(1, "a", None, "u", "v"): 1})
     assert bag(second.read(spark)) == Counter({(2, "b", "", "u", "v"): 2})
