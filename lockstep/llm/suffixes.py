@@ -82,6 +82,8 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for doc, text, found in zip(*(batch.column(i).to_pylist() for i in range(3))):
             sequence = _sequence(text)
             for span in found:
+                if span["last"] + LENGTH > sequence.size:
+                    continue  # The span belongs to another row with this id.
                 hashes = packed(sequence.windows(LENGTH, span["first"], span["last"]))
                 for column, value in zip(out, (span["bucket"], doc, span["first"], span["last"], hashes)):
                     column.append(value)

@@ -155,6 +155,6 @@ def covered(size: int, spans: list[dict] | None, length: int) -> np.ndarray:
     """Which of ``size`` tokens lie in windows of ``length`` tokens that start within the spans."""
     change = np.zeros(size + 1, np.int64)
     for span in spans or ():
-        change[span["first"]] += 1
+        change[min(size, span["first"])] += 1
         change[min(size, span["last"] + length)] -= 1
     return np.cumsum(change[:-1]) > 0
