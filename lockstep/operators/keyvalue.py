@@ -108,6 +108,24 @@ def replica_rows(pairs: DataFrame, members: DataFrame) -> DataFrame:
     )
 
 
+def replica_tables(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The inverse of ``replica_rows``: entries ``(key, value)`` and members ``(set_name, member)``."""
+    entries = rows.where(F.col("kind") == "entry").select(F.col("name").alias("key"), "value")
+    members = rows.where(F.col("kind") == "member").select(F.col("name").alias("set_name"), F.col("value").alias("member"))
+    return entries, members
+
+
+def unapplied(mutations: DataFrame, pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """The mutations whose effect a replica does not show."""
+    stored = pairs.select(F.col("key").alias("target"), F.col("value").alias("_stored"))
+    entries = mutations.where(F.col("action").isin(SET, DEL)).join(stored, "target", "left")
+    wrong = entries.where(~F.col("value").eqNullSafe(F.col("_stored"))).select(mutations.columns)
+    listed = members.select(F.col("set_name").alias("target"), "member", F.lit(True).alias("_listed")).distinct()
+    in_sets = mutations.where(F.col("action").isin(SADD, SREM)).join(listed, ["target", "member"], "left")
+    off = in_sets.where((F.col("action") == SADD) != F.coalesce("_listed", F.lit(False))).select(mutations.columns)
+    return wrong.unionByName(off)
+
+
 def replica_drift(expected_pairs: DataFrame, expected_members: DataFrame,
                   actual_pairs: DataFrame, actual_members: DataFrame) -> DataFrame:
     """Every difference between an expected and an actual replica.

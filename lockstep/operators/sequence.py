@@ -24,9 +24,6 @@ from pyspark.sql import functions as F
 
 from lockstep.workspace import materialize
 
-# Segment tables up to this many rows are broadcast to the numbering join; larger ones shuffle.
-BROADCAST_SEGMENTS = 1_000_000
-
 
 def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], name: str = "position") -> DataFrame:
     """``df`` plus ``name`` = 1 + the number of rows of the same group before it in ``order``.
@@ -47,8 +44,6 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
         *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], F.col("_seg").alias("_s"), "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"),
     )
-    if segs.count() <= BROADCAST_SEGMENTS:
-        segs = F.broadcast(segs)
     cond = reduce(
         lambda a, b: a & b,
         [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)] + [F.col("_seg") == F.col("_s")],
@@ -59,25 +54,6 @@ def number_within(df: DataFrame, group: Sequence[str], order: Sequence[Column],
                                                     *[f"_g{i}" for i in range(len(group))])
 
 
-def next_within(numbered: DataFrame, group: Sequence[str], position: str, carry: Sequence[str],
-                prefix: str = "next_") -> DataFrame:
-    """Attach to each numbered row the ``carry`` columns of the next row of its group.
-
-    A keyed self-join on ``(group, position + 1)``: positions are unique within a group, so the
-    join is balanced however large a group is.
-    """
-    nxt = numbered.select(
-        *[F.col(g).alias(f"_n{i}") for i, g in enumerate(group)],
-        (F.col(position) - F.lit(1)).alias("_np"),
-        *[F.col(c).alias(prefix + c) for c in carry],
-    )
-    cond = reduce(
-        lambda a, b: a & b,
-        [F.col(g).eqNullSafe(F.col(f"_n{i}")) for i, g in enumerate(group)] + [F.col(position) == F.col("_np")],
-    )
-    return numbered.join(nxt, cond, "left").drop("_np", *[f"_n{i}" for i in range(len(group))])
-
-
 def previous_within(df: DataFrame, group: Sequence[str], order: Sequence[Column], carry: Sequence[str],
                     prefix: str = "prev_") -> DataFrame:
     """Attach to each row the ``carry`` columns of the row just before it in its group.
@@ -85,9 +61,9 @@ def previous_within(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     ``lag() OVER (PARTITION BY group ...)`` needs a whole group in one task, and a single group
     (one message and all its redelivered copies, say) may hold a large share of all rows. Here
     rows are range-partitioned on ``(group, order)`` and checkpointed, and the lag is taken
-    inside each range segment. A row that starts its group within a segment takes the last row
-    of the group's previous segment, from a table with one row per group and segment (at most
-    groups + partitions rows), joined only to those starting rows. Pass a unique ``order``.
+    inside each range segment. Only the first row of a segment can continue a group from before,
+    and then from the last row of the segment where that group was last seen, so a table with one
+    row per segment links them. Pass a unique ``order``; a descending one gives the next row.
     """
     keys = [F.col(g) for g in group] + list(order)
     ranged = materialize(
@@ -96,35 +72,17 @@ def previous_within(df: DataFrame, group: Sequence[str], order: Sequence[Column]
         .withColumn("_seg", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    in_seg = Window.partitionBy("_seg").orderBy("_mid")
-    gkey = F.struct(*[F.col(g) for g in group])
-    local = ranged.withColumn("_g", gkey).withColumn("_pg", F.lag("_g").over(in_seg))
-    for c in carry:
-        local = local.withColumn(f"_p_{c}", F.lag(c).over(in_seg))
-    continues = F.coalesce(F.col("_pg").eqNullSafe(F.col("_g")) & F.col("_pg").isNotNull(), F.lit(False))
-    inner = local.where(continues)
-    for c in carry:
-        inner = inner.withColumn(prefix + c, F.col(f"_p_{c}"))
-
-    last = ranged.groupBy(*group, "_seg").agg(
-        F.max(F.struct("_mid", *[F.col(c) for c in carry])).alias("_last")
-    )
-    before = Window.partitionBy(*group).orderBy("_seg")
-    last = last.select(
-        *[F.col(g).alias(f"_g{i}") for i, g in enumerate(group)], F.col("_seg").alias("_s"),
-        F.lag("_last").over(before).alias("_before"),
-    )
-    starts = local.where(~continues)
-    cond = reduce(
-        lambda a, b: a & b,
-        [F.col(g).eqNullSafe(F.col(f"_g{i}")) for i, g in enumerate(group)] + [F.col("_seg") == F.col("_s")],
-    )
-    starts = starts.join(last, cond, "left")
-    for c in carry:
-        starts = starts.withColumn(prefix + c, F.col(f"_before.{c}"))
-    helper = ["_seg", "_mid", "_g", "_pg", *[f"_p_{c}" for c in carry]]
-    starts = starts.drop(*helper, "_s", "_before", *[f"_g{i}" for i in range(len(group))])
-    return inner.drop(*helper).unionByName(starts)
+    row = F.struct(F.struct(*group).alias("group"), F.struct(*carry).alias("carried"))
+    ends = ranged.groupBy("_seg").agg(F.min_by(row, "_mid").alias("first"), F.max_by(row, "_mid").alias("last"))
+    edges = ends.select("_seg", F.posexplode(F.array("first", "last")).alias("_end", "_row"))
+    earlier = F.lag("_row").over(Window.partitionBy("_row.group").orderBy("_seg", "_end"))
+    links = edges.withColumn("_edge", earlier).where(F.col("_end") == 0).select("_seg", "_edge")
+    # One row per partition of the shuffle above, whatever the data.
+    joined = ranged.join(F.broadcast(links), "_seg")
+    before = F.coalesce(F.lag(row).over(Window.partitionBy("_seg").orderBy("_mid")), F.col("_edge"))
+    linked = joined.withColumn("_before", before)
+    same = F.col("_before.group").eqNullSafe(F.struct(*group)) & F.col("_before").isNotNull()
+    return linked.select(*df.columns, *[F.when(same, F.col(f"_before.carried.{c}")).alias(prefix + c) for c in carry])
 
 
 # Rows per block when numbering by an integer key such as a topic offset.

@@ -6,8 +6,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lockstep.plans import activity, changes, keyvalue, loads, messages, relay, stores
+from lockstep.plans import activity, changes, drift, keyvalue, loads, messages, relay, stores
 from lockstep.streaming import jobs as streams
+from lockstep.streaming import relay as numbered
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -25,6 +26,7 @@ JOBS: dict[str, Job] = {
     "load_quality_by_day": activity.load_quality_by_day,
     "activity_load_users": loads.activity_load_users,
     "activity_load_repositories": loads.activity_load_repositories,
+    "load_users_to_three_stores": loads.load_users_to_three_stores,
     "relational_load_difference": loads.relational_load_difference,
     "sampled_reconcile_estimate": loads.sampled_reconcile_estimate,
     "select_load_batch": stores.select_load_batch,
@@ -37,6 +39,8 @@ JOBS: dict[str, Job] = {
     "verify_seed_user": stores.verify_seed_user,
     "check_user_documents": stores.check_user_documents,
     "refresh_user_target": stores.refresh_user_target,
+    "collapse_user_documents": stores.collapse_user_documents,
+    "audit_users_across_stores": drift.audit_users_across_stores,
     "capture_after_images": changes.capture_after_images,
     "capture_before_images": changes.capture_before_images,
     "verify_capture_replay": changes.verify_capture_replay,
@@ -79,4 +83,6 @@ JOBS: dict[str, Job] = {
     "stream_key_value_sync": streams.stream_key_value_sync,
     "sync_replicas_stream": streams.sync_replicas_stream,
     "stream_validate_and_route": streams.stream_validate_and_route,
+    "stream_audit_with_end_marker": numbered.stream_audit_with_end_marker,
+    "stream_document_sync": numbered.stream_document_sync,
 }

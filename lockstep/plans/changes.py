@@ -13,7 +13,7 @@ from lockstep.operators import capture as cap
 from lockstep.operators.bags import bag_difference
 from lockstep.operators.cursor import advance_cursor as cursor_after
 from lockstep.operators.replicas import ORDER, live_rows, replica_state
-from lockstep.operators.sequence import next_within, number_within, running_max_before
+from lockstep.operators.sequence import previous_within, running_max_before
 from lockstep.plans.defaults import NEW_SNAPSHOT, OLD_SNAPSHOT, RELAY_CURSOR
 from lockstep.sources import changelog as cl
 from lockstep.sources.tables import Tables
@@ -86,12 +86,12 @@ def apply_changes_to_snapshot(spark: SparkSession, root: str, base_at: datetime
 def user_change_history(spark: SparkSession, root: str) -> DataFrame:
     """Each inserted or updated image with the time it stayed valid and what ended it.
 
-    The next change of a user is found by numbering each user's changes in feed order and
-    joining position n to n + 1, which stays balanced however many changes one user has.
+    The next change of a user is the previous one in reverse feed order; no task holds all the
+    changes of one user.
     """
     f = cl.known_states(feed(spark, root))
-    numbered = number_within(f, ["user_id"], cl.feed_order(f), "_pos")
-    linked = next_within(numbered, ["user_id"], "_pos", ["log_timestamp", "state"])
+    newest_first = [c.desc() for c in cl.feed_order(f)]
+    linked = previous_within(f, ["user_id"], newest_first, ["log_timestamp", "state"], prefix="next_")
     versions = linked.where((F.col("source_log") == cl.AFTER) & F.col("state").isin(INSERT, UPDATE))
     return versions.select(
         "log_id", *USER_FIELDS,

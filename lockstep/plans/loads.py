@@ -10,23 +10,30 @@ only what is missing, so a second run appends nothing.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lockstep.contracts import (
     DEFAULT_LOAD_TAG,
     LOAD_TAG_COLUMN,
     MAX_TEXT,
     REPO_FIELDS,
+    REPO_SCHEMA,
+    UPDATE,
     USER_FIELDS,
     USER_SCHEMA,
+    USER_VALUE_FIELDS,
 )
+from lockstep.operators import keyvalue as kv
 from lockstep.operators.bags import MISSING, SURPLUS, copy_counts, expand_copies
-from lockstep.plans.activity import activity_repos, activity_users
 from lockstep.operators.batches import align_columns, select_batch, tag_batch, untag_batch
-from lockstep.sources.documents import read_user_documents, write_documents
+from lockstep.operators.replicas import latest_per_key
+from lockstep.plans.activity import activity_repos, activity_users
+from lockstep.sources.documents import read_repo_documents, read_user_documents, write_documents
 from lockstep.sources.tables import Tables
 from lockstep.sources.targets import Target
 from lockstep.workspace import materialize, run_folder
@@ -34,6 +41,8 @@ from lockstep.workspace import materialize, run_folder
 # The day whose archives the daily load covers, in the bundled deployment.
 DEFAULT_LOAD_DAY = "2024-03-04"
 
+DocumentReader = Callable[[DataFrame, str], DataFrame]
+
 
 def day_lines(lines: DataFrame, day: str) -> DataFrame:
     """Archive lines of one day; the prefix test reaches the parquet scan as a pushed filter."""
@@ -46,21 +55,29 @@ def load_rows(lines: DataFrame, day: str, tag: str = DEFAULT_LOAD_TAG) -> DataFr
     return tag_batch(users, tag)
 
 
+def relational_rows(users: DataFrame) -> DataFrame:
+    """User rows the relational table can hold: login present and within VARCHAR(255)."""
+    return users.select(*USER_FIELDS).where(F.col("login").isNotNull() & (F.length("login") <= MAX_TEXT))
+
+
+def document_rows(users: DataFrame) -> DataFrame:
+    """User rows the document validator accepts: user id and login present."""
+    return users.select(*USER_FIELDS).where(F.col("user_id").isNotNull() & F.col("login").isNotNull())
+
+
 def relational_source(lines: DataFrame, day: str) -> DataFrame:
-    """Load rows the relational table can hold: login present and within VARCHAR(255)."""
-    rows = activity_users(day_lines(lines, day)).select(*USER_FIELDS)
-    return rows.where(F.col("login").isNotNull() & (F.length("login") <= MAX_TEXT))
+    """One day's load as the relational table should hold it."""
+    return relational_rows(activity_users(day_lines(lines, day)))
 
 
 def document_source(lines: DataFrame, day: str) -> DataFrame:
-    """Load rows the document validator accepts: user id and login present."""
-    rows = activity_users(day_lines(lines, day)).select(*USER_FIELDS)
-    return rows.where(F.col("user_id").isNotNull() & F.col("login").isNotNull())
+    """One day's load as the document collection should hold it."""
+    return document_rows(activity_users(day_lines(lines, day)))
 
 
-def tagged_rows(table: DataFrame, tag: str = DEFAULT_LOAD_TAG) -> DataFrame:
+def tagged_rows(table: DataFrame, tag: str = DEFAULT_LOAD_TAG, schema: StructType = USER_SCHEMA) -> DataFrame:
     """The rows of one load in a relational table, matched by column name, without the tag."""
-    return align_columns(select_batch(table, tag), USER_SCHEMA)
+    return align_columns(select_batch(table, tag), schema)
 
 
 def untagged(table: DataFrame) -> DataFrame:
@@ -83,13 +100,13 @@ class Reconciliation:
         return self.source_rows == self.target_rows
 
 
-def compare_load(source: DataFrame, target: DataFrame) -> Reconciliation:
-    """Compare two bags of user rows in one aggregation and keep the result fixed.
+def compare_load(source: DataFrame, target: DataFrame, fields: Sequence[str] = USER_FIELDS) -> Reconciliation:
+    """Compare two bags of rows in one aggregation and keep the result fixed.
 
     The per-row counts are checkpointed: the repair appends to the very table the target rows
     were read from, and a recomputed difference would then be empty.
     """
-    counts = materialize(copy_counts(source, target, USER_FIELDS))
+    counts = materialize(copy_counts(source, target, fields))
     diff_n = F.col("left_copies") - F.col("right_copies")
     totals = counts.agg(
         F.sum("left_copies").alias("s"),
@@ -98,7 +115,7 @@ def compare_load(source: DataFrame, target: DataFrame) -> Reconciliation:
         F.sum(F.when(diff_n < 0, -diff_n).otherwise(0)).alias("x"),
     ).first()
     diff = counts.where(diff_n != 0).select(
-        *USER_FIELDS,
+        *fields,
         F.when(diff_n > 0, F.lit(MISSING)).otherwise(F.lit(SURPLUS)).alias("side"),
         F.abs(diff_n).alias("copies"),
     )
@@ -111,28 +128,32 @@ def missing_copies(diff: DataFrame) -> DataFrame:
 
 
 def append_relational(rows: DataFrame, target: Target, tag: str = DEFAULT_LOAD_TAG) -> None:
-    """Append user rows to a relational table, tagged with the load's batch id."""
-    target.append(tag_batch(rows.select(*USER_FIELDS), tag))
+    """Append rows to a relational table, tagged with the load's batch id."""
+    target.append(tag_batch(rows, tag))
 
 
 def append_documents(rows: DataFrame, target: Target, tag: str = DEFAULT_LOAD_TAG, batch: str = "") -> None:
-    """Append user rows to a document collection as tagged documents."""
-    write_documents(tag_batch(rows.select(*USER_FIELDS), tag), target, batch or tag)
+    """Append rows to a document collection as tagged documents."""
+    write_documents(tag_batch(rows, tag), target, batch or tag)
 
 
 def repair_relational(spark: SparkSession, source: DataFrame, target: Target,
-                      tag: str = DEFAULT_LOAD_TAG) -> Reconciliation:
+                      tag: str = DEFAULT_LOAD_TAG, schema: StructType = USER_SCHEMA) -> Reconciliation:
     """Reconcile one load with a relational table and append its missing copies."""
-    result = compare_load(source, tagged_rows(target.read(spark), tag))
+    result = compare_load(source, tagged_rows(target.read(spark), tag, schema), schema.names)
     if result.missing_rows:
         append_relational(missing_copies(result.diff), target, tag)
     return result
 
 
 def repair_documents(spark: SparkSession, source: DataFrame, target: Target,
-                     tag: str = DEFAULT_LOAD_TAG) -> Reconciliation:
-    """Reconcile one load with a document collection and append its missing copies."""
-    result = compare_load(source, read_user_documents(target.read(spark), tag))
+                     tag: str = DEFAULT_LOAD_TAG, read: DocumentReader = read_user_documents) -> Reconciliation:
+    """Reconcile one load with a document collection and append its missing copies.
+
+    ``read`` turns the collection into the load's typed rows.
+    """
+    stored = read(target.read(spark), tag)
+    result = compare_load(source, stored, stored.columns)
     if result.missing_rows:
         append_documents(missing_copies(result.diff), target, tag, batch=f"{tag}-repair-{uuid.uuid4().hex}")
     return result
@@ -201,14 +222,92 @@ def activity_load_repositories(spark: SparkSession, root: str, day: str = DEFAUL
 def repair_both_stores(spark: SparkSession, lines: DataFrame, relational: Target, documents: Target,
                        day: str = DEFAULT_LOAD_DAY, tag: str = DEFAULT_LOAD_TAG) -> DataFrame:
     """Reconcile one day's load with the relational table, then the document collection,
-    append the missing copies to each and report per store."""
+    append the missing copies to each and report per store. The archives are parsed once."""
+    users = materialize(activity_users(day_lines(lines, day)).select(*USER_FIELDS))
     results = {
-        "relational": repair_relational(spark, relational_source(lines, day), relational, tag),
-        "document": repair_documents(spark, document_source(lines, day), documents, tag),
+        "relational": repair_relational(spark, relational_rows(users), relational, tag),
+        "document": repair_documents(spark, document_rows(users), documents, tag),
     }
     return report_rows(spark, results)
 
 
+def repair_repositories(spark: SparkSession, lines: DataFrame, relational: Target, documents: Target, report: Target,
+                        day: str = DEFAULT_LOAD_DAY, tag: str = DEFAULT_LOAD_TAG) -> DataFrame:
+    """Reconcile one day's repository rows with both repository stores and append what is missing.
+
+    Returns the rows that differed, per store. Surplus rows are reported and stay. ``report`` gets
+    the row counts of both sides per store.
+    """
+    repos = materialize(activity_repos(day_lines(lines, day)).select(*REPO_FIELDS))
+    short = (F.length("name") <= MAX_TEXT) & (F.coalesce(F.length("url"), F.lit(0)) <= MAX_TEXT)
+    named = repos.where(F.col("name").isNotNull())
+    results = {
+        "relational": repair_relational(spark, named.where(short), relational, tag, REPO_SCHEMA),
+        "document": repair_documents(spark, named.where(F.col("repo_id").isNotNull()), documents, tag, read_repo_documents),
+    }
+    report.append(report_rows(spark, results))
+    diffs = [r.diff.select(F.lit(store).alias("store"), "*") for store, r in results.items()]
+    return diffs[0].unionByName(diffs[1])
+
+
+def load_key_values(spark: SparkSession, users: DataFrame, store: Target) -> Reconciliation:
+    """Write each user's newest row (by ``line_id``) to a key-value store and read it back.
+
+    The store is a refreshed table of ``kind, name, value``. Writes that the read-back does not
+    show are sent once more. The counts returned are key-value writes.
+    """
+    accepted = users.where(F.col("user_id").isNotNull() & F.col("login").isNotNull())
+    newest = latest_per_key(accepted, "user_id", F.struct("line_id"), USER_VALUE_FIELDS)
+    writes = materialize(kv.mutations_from_winners(newest.withColumn("state", F.lit(UPDATE))))
+
+    def send(pending: DataFrame) -> DataFrame:
+        pairs, members = kv.replica_tables(store.read(spark))
+        store.refreshed(kv.replica_rows(*kv.apply_mutations(pairs, members, pending)))
+        return materialize(kv.unapplied(writes, *kv.replica_tables(store.read(spark))))
+
+    lost = send(writes)
+    expected, missing = writes.count(), lost.count()
+    if missing:
+        send(lost)
+    return Reconciliation(lost, expected, expected - missing, missing, 0)
+
+
+def load_three_stores(spark: SparkSession, lines: DataFrame, relational: Target, documents: Target, key_values: Target,
+                      report: Target, day: str = DEFAULT_LOAD_DAY, tag: str = DEFAULT_LOAD_TAG) -> None:
+    """Load one day's users into all three stores and check that none lacks a row.
+
+    The archives are parsed once. The relational table and the document collection get the copies
+    they lack of every row that their contract accepts; a second pass reads them back and appends
+    what is still missing. So a load that stopped half-way can simply run again. ``report`` takes
+    the expected and found counts per store.
+    """
+    users = materialize(activity_users(day_lines(lines, day)))
+    results = {}
+    for name, target, rows, append, repair in (
+        ("relational", relational, relational_rows(users), append_relational, repair_relational),
+        ("document", documents, document_rows(users), append_documents, repair_documents),
+    ):
+        append(rows.limit(0), target, tag)  # A new store gets its columns before it is read.
+        repair(spark, rows, target, tag)
+        results[name] = repair(spark, rows, target, tag)
+    results["key_value"] = load_key_values(spark, users, key_values)
+    report.append(report_rows(spark, results))
+
+
+def load_users_to_three_stores(spark: SparkSession, root: str, day: str = DEFAULT_LOAD_DAY,
+                               tag: str = DEFAULT_LOAD_TAG) -> DataFrame:
+    """Load one day's users into fresh relational and document stores and a copy of the key-value
+    store; returns the key-value store's contents after the load."""
+    t = Tables(spark, root)
+    folder = run_folder(spark, "load_users_to_three_stores")
+    relational, documents, key_values, report = (
+        Target("parquet", f"{folder}/{name}") for name in ("relational", "documents", "key_values", "report")
+    )
+    key_values.refreshed(kv.replica_rows(t.kv_pairs(), t.kv_members()))
+    load_three_stores(spark, t.event_lines(), relational, documents, key_values, report, day, tag)
+    return key_values.read(spark).select("kind", "name", "value")
+
+
 # Share of user ids the reconciliation estimate samples.
 SAMPLE_FRACTION = 0.1
 

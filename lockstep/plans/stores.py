@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from lockstep.contracts import (
     DEFAULT_LOAD_TAG,
+    DELETE,
     LOAD_TAG_COLUMN,
     USERS_RELATIONAL,
     USER_FIELDS,
+    USER_VALUE_FIELDS,
 )
-from lockstep.functions.json import json_type
+from lockstep.functions.json import as_long, as_text, json_type
+from lockstep.functions.times import parse_wire_time
 from lockstep.operators.bags import copy_counts
 from lockstep.operators.batches import lookup
+from lockstep.operators.replicas import ORDER, latest_per_key
 from lockstep.operators.validate import check_contract, split_checked
 from lockstep.plans.defaults import NEW_SNAPSHOT
 from lockstep.plans.loads import tagged_rows, untagged
@@ -193,3 +197,35 @@ def refresh_user_target(spark: SparkSession, root: str) -> DataFrame:
     return target.read(spark).select(*USER_FIELDS)
 
 
+def current_documents(user_docs: DataFrame) -> DataFrame:
+    """Each user's latest document (by log time, then object id), as ``user_id, oid, doc, state``.
+
+    Documents without a valid log time come before all others. Documents without an integer
+    ``user_id`` or a text ``login`` belong to no user and are left out.
+    """
+    parsed = docs.with_document(user_docs, keys=("user_id", "login", "state", "log_timestamp"))
+    node = F.col(docs.DOC)
+    typed = parsed.select(
+        "oid", "doc", as_long(node["user_id"]).alias("user_id"), as_text(node["login"]).alias("login"),
+        as_text(node["state"]).alias("state"), parse_wire_time(as_text(node["log_timestamp"])).alias("log_time"),
+    )
+    usable = typed.where(F.col("user_id").isNotNull() & F.col("login").isNotNull())
+    latest = latest_per_key(usable, "user_id", F.struct("log_time", "oid"), ["doc", "state"])
+    return latest.select("user_id", F.col(f"{ORDER}.oid").alias("oid"), "doc", "state")
+
+
+def collapse_user_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One current document per user, so that ``user_id`` can become unique; deleted users go.
+
+    The reduced collection is written as a new complete version. Documents without a usable user id
+    or login are set aside beside it.
+    """
+    user_docs = Tables(spark, root).user_docs()
+    folder = run_folder(spark, "collapse_user_documents")
+    alive = current_documents(user_docs).where(~F.col("state").eqNullSafe(DELETE)).select("oid", "doc")
+    collection = Target("parquet", f"{folder}/users").refreshed(alive)
+    typed = docs.document_users(user_docs, keep=("oid", "doc"))
+    Target("parquet", f"{folder}/unusable").append(
+        typed.where(F.col("user_id").isNull() | F.col("login").isNull()).select("oid", "doc")
+    )
+    return docs.document_users(collection.read(spark)).select("user_id", "oid", *USER_VALUE_FIELDS)

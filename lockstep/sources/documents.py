@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.contracts import LOAD_TAG_COLUMN, USER_FIELDS
+from lockstep.contracts import LOAD_TAG_COLUMN, REPO_FIELDS, USER_FIELDS
 from lockstep.functions.json import as_long, as_text, object_fields, parse_json_text, with_parsed
 
 DOC = "_doc"
@@ -38,6 +38,14 @@ def document_users(docs: DataFrame, doc: str = "doc", keep: tuple[str, ...] = ("
     return parsed.select(*keep, *typed_user_fields(F.col(DOC)))
 
 
+def read_repo_documents(docs: DataFrame, tag: str) -> DataFrame:
+    """The repository documents of one load as typed columns, repeats kept."""
+    parsed = with_document(docs, keys=REPO_FIELDS + (LOAD_TAG_COLUMN,))
+    node = F.col(DOC)
+    typed = [as_long(node["repo_id"]).alias("repo_id"), *[as_text(node[f]).alias(f) for f in REPO_FIELDS[1:]]]
+    return parsed.where(as_text(node[LOAD_TAG_COLUMN]) == F.lit(tag)).select(*typed)
+
+
 def read_user_documents(docs: DataFrame, tag: str | None, doc: str = "doc") -> DataFrame:
     """The five user columns of the documents whose top-level tag is exactly the string ``tag``.
 

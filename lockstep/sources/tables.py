@@ -53,3 +53,15 @@ class Tables:
 
     def kv_members(self) -> DataFrame:
         return self.read("kv_members")
+
+    def repo_rows(self) -> DataFrame:
+        return self.read("repo_rows")
+
+    def repo_docs(self) -> DataFrame:
+        return self._dealt("repo_docs")
+
+    def relay_sent(self) -> DataFrame:
+        return self.read("relay_sent")
+
+    def relay_topic(self) -> DataFrame:
+        return self._dealt("relay_topic")

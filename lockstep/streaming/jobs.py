@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from lockstep.plans.relay import in_send_order
 from lockstep.sources import changelog as cl
 from lockstep.sources.tables import Tables
 from lockstep.sources.topic import TOPIC_COLUMNS
+from lockstep.streaming.sinks import CATCH_UP, append_rows, current_winners, run_to_end, save_winners
 from lockstep.workspace import run_folder
 
 # The monitor keeps every window by default, so no message is dropped as late.
@@ -41,18 +41,6 @@ def table_stream(spark: SparkSession, root: str, name: str) -> DataFrame:
     return file_stream(spark, t.path(name)[:-1] + "[t]", t.read(name).schema)
 
 
-# Runs a stream until it has caught up with its input, then stops; pass e.g.
-# {"processingTime": "1 minute"} to keep a stream running on live input.
-CATCH_UP = {"availableNow": True}
-
-
-def run_to_end(query) -> None:
-    """Wait for an ``availableNow`` query and surface its error, if any."""
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-
-
 # --- append every decoded message to the document collection --------------------------------
 
 def decoded_for_documents(topic: DataFrame) -> DataFrame:
@@ -75,10 +63,7 @@ def stream_changes_to_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def append_to_documents(topic: DataFrame, sink: str, checkpoint: str, trigger: dict = CATCH_UP):
     """Start the append of decoded messages to a document sink folder."""
-    return (
-        decoded_for_documents(topic).writeStream.format("parquet").option("path", sink)
-        .option("checkpointLocation", checkpoint).outputMode("append").trigger(**trigger).start()
-    )
+    return append_rows(decoded_for_documents(topic), sink, checkpoint, trigger)
 
 
 # --- running per-minute counts ----------------------------------------------------------------
@@ -107,20 +92,27 @@ def stream_change_counts_by_minute(spark: SparkSession, root: str) -> DataFrame:
     """The monitor's final counts: every update is appended with its batch id and the latest
     count per window and state is the result."""
     folder = run_folder(spark, "stream_change_counts_by_minute")
-    sink = f"{folder}/updates"
+    counts = minute_counts(table_stream(spark, root, "change_topic"))
+    run_to_end(write_counts(counts, f"{folder}/updates", f"{folder}/checkpoint"))
+    return latest_counts(spark, f"{folder}/updates")
+
+
+def write_counts(counts: DataFrame, sink: str, checkpoint: str, trigger: dict = CATCH_UP):
+    """Start writing every batch's changed counts to a folder. A replayed batch adds equal rows."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{sink}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{sink}/batch={batch_id}")
 
-    q = (
-        minute_counts(table_stream(spark, root, "change_topic")).writeStream.outputMode("update")
-        .foreachBatch(write).option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True).start()
+    return (
+        counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+        .trigger(**trigger).start()
     )
-    run_to_end(q)
-    updates = spark.read.parquet(sink)
-    latest = F.max(F.struct("batch_id", "messages")).alias("_w")
-    return updates.groupBy("window_start", "state").agg(latest).select(
+
+
+def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest count per window and state."""
+    latest = F.max(F.struct("batch", "messages")).alias("_w")
+    return spark.read.parquet(sink).groupBy("window_start", "state").agg(latest).select(
         "window_start", "state", F.col("_w.messages").alias("messages")
     )
 
@@ -135,21 +127,23 @@ def feed_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_relay_file_log(spark: SparkSession, root: str) -> DataFrame:
-    """Publish every feed row arriving as files; each micro-batch is written once per batch id
-    (a replayed batch overwrites its own output), keyed by user."""
+    """Publish every feed row arriving as files, keyed by user; the published messages."""
     folder = run_folder(spark, "stream_relay_file_log")
-    topic = f"{folder}/topic"
+    run_to_end(publish_feed(feed_stream(spark, root), f"{folder}/topic", f"{folder}/checkpoint"))
+    return spark.read.parquet(f"{folder}/topic").select(*CHANGE_FIELDS, "key", "value")
+
+
+def publish_feed(feed: DataFrame, topic: str, checkpoint: str, trigger: dict = CATCH_UP):
+    """Start publishing a streamed change feed to a topic folder.
+
+    Each micro-batch is written once per batch id: a replayed batch overwrites its own output.
+    """
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        msgs = in_send_order(sent_messages(spark, batch)).select(*CHANGE_FIELDS, "key", "value")
+        msgs = in_send_order(sent_messages(batch.sparkSession, batch)).select(*CHANGE_FIELDS, "key", "value")
         msgs.write.mode("overwrite").parquet(f"{topic}/batch={batch_id}")
 
-    q = (
-        feed_stream(spark, root).writeStream.foreachBatch(publish)
-        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    )
-    run_to_end(q)
-    return spark.read.parquet(topic).select(*CHANGE_FIELDS, "key", "value")
+    return feed.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 # --- drop redeliveries in the stream --------------------------------------------------------
@@ -178,12 +172,8 @@ def dedup_stream(topic: DataFrame, delay_seconds: int = REDELIVERY_SECONDS) -> D
 def stream_drop_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     """The topic stream without redelivered copies, as written by an exactly-once file sink."""
     folder = run_folder(spark, "stream_drop_redeliveries")
-    q = (
-        dedup_stream(table_stream(spark, root, "change_topic")).writeStream.format("parquet")
-        .option("path", f"{folder}/deduplicated").option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(availableNow=True).start()
-    )
-    run_to_end(q)
+    unique = dedup_stream(table_stream(spark, root, "change_topic"))
+    run_to_end(append_rows(unique, f"{folder}/deduplicated", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/deduplicated").select(*TOPIC_COLUMNS)
 
 
@@ -221,11 +211,7 @@ def stream_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "stream_delivery_audit")
     sent = sent_messages(spark, feed_stream(spark, root))
     received = received_messages(table_stream(spark, root, "change_topic"))
-    q = (
-        delivery_audit(sent, received).writeStream.format("parquet").option("path", f"{folder}/lost")
-        .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start()
-    )
-    run_to_end(q)
+    run_to_end(append_rows(delivery_audit(sent, received), f"{folder}/lost", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/lost")
 
 
@@ -246,22 +232,16 @@ def sync_winners(changes: DataFrame, folder: str, connect=None, trigger: dict =
     """Start the replica sync: a stateful aggregation keeps each user's winning change (order
     and tombstone) in the state store, and each micro-batch emits only the users it changed.
 
-    ``foreachBatch`` writes those winners (the document replica's upserts and tombstones) to
-    ``<folder>/winners/batch=<id>`` and their key-value writes to
-    ``<folder>/kv_mutations/batch=<id>``; a replayed batch overwrites its own folders. When
-    ``connect`` is given the key-value writes also go to the live store. Work per batch grows
-    with the batch, not with the replica.
+    The winners are kept under ``folder``; with ``connect`` their key-value writes also go to the live
+    store. Work per batch grows with the batch, not with the replica.
     """
-    target = f"{folder}/winners"
 
     def save(batch: DataFrame, batch_id: int) -> None:
-        path = f"{target}/batch={batch_id}"
-        batch.write.mode("overwrite").parquet(path)
-        written = batch.sparkSession.read.parquet(path)
-        mutations = kv.mutations_from_winners(written)
-        mutations.write.mode("overwrite").parquet(f"{folder}/kv_mutations/batch={batch_id}")
+        batch.persist()
+        save_winners(batch, batch_id, folder)
         if connect is not None:
-            kv.send_mutations(mutations, connect)
+            kv.send_mutations(kv.mutations_from_winners(batch), connect)
+        batch.unpersist()
 
     return (
         winners(changes, replica_order()).writeStream.outputMode("update").foreachBatch(save)
@@ -269,18 +249,6 @@ def sync_winners(changes: DataFrame, folder: str, connect=None, trigger: dict =
     )
 
 
-def current_winners(spark: SparkSession, folder: str, schema) -> DataFrame:
-    """Each user's winning change across every batch written so far (orders only grow, so the
-    greatest order per user is the current one)."""
-    try:
-        rows = spark.read.parquet(f"{folder}/winners").drop("batch")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        rows = spark.createDataFrame([], schema)
-    return combine_states(rows)
-
-
 def winners_schema(spark: SparkSession, changes: DataFrame):
     """Schema of the per-user winners built from ``changes`` (for reading an empty sink)."""
     return winners(spark.createDataFrame([], changes.schema), replica_order()).schema

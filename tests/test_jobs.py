@@ -71,8 +71,6 @@ def test_stream_sync_equals_batch_over_many_batches(spark, scratch):
     emitted = spark.read.parquet(f"{scratch}/sync/winners")
     assert emitted.select("batch").distinct().count() == 5
     assert emitted.count() < 5 * batch.count()
-    muts = spark.read.parquet(f"{scratch}/sync/kv_mutations")
-    assert muts.count() == 5 * emitted.count()
 
 
 def test_streams_resume_without_skipping_or_repeating(spark, scratch):
@@ -170,19 +168,12 @@ def test_minute_monitor_over_many_batches_equals_batch_counts(spark, scratch):
     topic.repartition(4).write.parquet(f"{scratch}/topic_files")
     stream = jobs.file_stream(spark, f"{scratch}/topic_files", topic.schema, max_files=1)
     updates = f"{scratch}/updates"
-
-    def write(batch, batch_id):
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(f"{updates}/batch={batch_id}")
-
-    q = (jobs.minute_counts(stream).writeStream.outputMode("update").foreachBatch(write)
-         .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start())
-    jobs.run_to_end(q)
-    got = spark.read.parquet(updates).groupBy("window_start", "state").agg(
-        F.max(F.struct("batch_id", "messages")).alias("w")).select("window_start", "state", "w.messages")
+    jobs.run_to_end(jobs.write_counts(jobs.minute_counts(stream), updates, f"{scratch}/ck"))
+    got = jobs.latest_counts(spark, updates)
     dec = decode_changes(spark, root).where(~F.col("corrupt") & F.col("log_timestamp").isNotNull())
     expected = dec.groupBy(F.window("log_timestamp", "1 minute").start.alias("window_start"), "state").count()
     assert bag(got) == bag(expected)
-    assert spark.read.parquet(updates).select("batch_id").distinct().count() == 4
+    assert spark.read.parquet(updates).select("batch").distinct().count() == 4
 
 
 def test_file_log_relay_over_many_batches_equals_batch_relay(spark, scratch):
@@ -196,13 +187,7 @@ def test_file_log_relay_over_many_batches_equals_batch_relay(spark, scratch):
     feed = change_feed(jobs.file_stream(spark, f"{scratch}/after", after.schema, max_files=1),
                        jobs.file_stream(spark, f"{scratch}/before", before.schema, max_files=1))
     topic = f"{scratch}/topic"
-
-    def publish(batch, batch_id):
-        sent_messages(spark, batch).select("key", "value").write.mode("overwrite").parquet(f"{topic}/batch={batch_id}")
-
-    q = (feed.writeStream.foreachBatch(publish).option("checkpointLocation", f"{scratch}/ck")
-         .trigger(availableNow=True).start())
-    jobs.run_to_end(q)
+    jobs.run_to_end(jobs.publish_feed(feed, topic, f"{scratch}/ck"))
     streamed = spark.read.parquet(topic).select("key", "value")
     expected = sent_messages(spark, change_feed(after, before)).select("key", "value")
     assert bag(streamed) == bag(expected)

@@ -10,7 +10,7 @@ from lockstep.sources.tables import Tables
 from tests import oracle
 from tests.test_reference_sql import CASES
 
-BATCH_CASES = [c for c in CASES if c[0] != "lockstep.streaming.jobs"]
+BATCH_CASES = [c for c in CASES if not c[0].startswith("lockstep.streaming")]
 
 
 def plan_of(df) -> str:
