@@ -12,6 +12,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from lockstep.functions.json import REPEATED_KEYS
 from lockstep.plans.catalog import JOBS
 
 
@@ -21,7 +22,7 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> in
     parser.add_argument("root", help="folder holding one parquet dataset per table")
     parser.add_argument("output", help="where to write the result (parquet); must not exist")
     args = parser.parse_args(argv)
-    spark = spark or SparkSession.builder.appName(f"lockstep-{args.job}").getOrCreate()
+    spark = spark or SparkSession.builder.appName(f"lockstep-{args.job}").config(REPEATED_KEYS, "true").getOrCreate()
     JOBS[args.job](spark, args.root).write.mode("errorifexists").parquet(args.output)
     return 0
 

@@ -17,9 +17,15 @@ from pyspark.sql import functions as F
 from lockstep.functions.arrays import let
 
 
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
 def parse_json_text(text: Column) -> Column:
     """VARIANT of a JSON text, or null when the text is null, empty or not exactly one JSON value.
 
+    Objects with a repeated key are readable (the last value counts) only in sessions that set
+    ``REPEATED_KEYS`` to true; Spark fixes this when a query is analysed.
+
     Spark's parser stops after the first value and ignores what follows. Parsed as the only element
     of an array, a text with anything after its value is invalid or gives a second element.
     """

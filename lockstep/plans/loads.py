@@ -259,6 +259,8 @@ def load_key_values(spark: SparkSession, users: DataFrame, store: Target) -> Rec
     accepted = users.where(F.col("user_id").isNotNull() & F.col("login").isNotNull())
     newest = latest_per_key(accepted, "user_id", F.struct("line_id"), USER_VALUE_FIELDS)
     writes = materialize(kv.mutations_from_winners(newest.withColumn("state", F.lit(UPDATE))))
+    if not store.exists(spark):
+        store.refreshed(spark.createDataFrame([], "kind string, name string, value string"))
 
     def send(pending: DataFrame) -> DataFrame:
         pairs, members = kv.replica_tables(store.read(spark))

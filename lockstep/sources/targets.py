@@ -35,18 +35,24 @@ class Target:
 
     def current(self, spark: SparkSession) -> "Target":
         """The target itself, or its newest generation if it was ever refreshed."""
-        if not self.is_file:
+        rows = self._files(spark) if self.is_file else None
+        if rows is None or GENERATION not in rows.columns:
             return self
+        newest = rows.agg(F.max(GENERATION)).first()[0]
+        return replace(self, path=f"{self.path.rstrip('/')}/{GENERATION}={newest}") if newest else self
+
+    def _files(self, spark: SparkSession) -> DataFrame | None:
+        """Everything under a file store's path, or nothing if it was never written."""
         try:
-            rows = spark.read.format(self.format).options(**self.options).load(self.path)
+            return spark.read.format(self.format).options(**self.options).load(self.path)
         except AnalysisException as error:
             if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
                 raise
-            return self
-        if GENERATION not in rows.columns:
-            return self
-        newest = rows.agg(F.max(GENERATION)).first()[0]
-        return replace(self, path=f"{self.path.rstrip('/')}/{GENERATION}={newest}") if newest else self
+            return None
+
+    def exists(self, spark: SparkSession) -> bool:
+        """False for a file store that was never written; tables of a database must exist."""
+        return not self.is_file or self._files(spark) is not None
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         """The store's rows; of a refreshed file store, those since the last refresh."""

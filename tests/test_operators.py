@@ -346,3 +346,17 @@ def test_jdbc_targets_carry_partitioned_read_options():
     assert "partitionColumn" not in jdbc_read_options(users)
     topic = kafka_target("broker:9092", "user-changes")
     assert topic.format == "kafka" and topic.options["topic"] == "user-changes" and not topic.is_file
+
+
+def test_objects_with_repeated_keys_are_readable_where_allowed(spark):
+    from lockstep.functions.json import REPEATED_KEYS, as_long, object_fields, parse_json_text
+
+    # Made-up text with a repeated key in a part that is not read.
+    rows = spark.createDataFrame([('{"id": 7, "payload": {"a": 1, "a": 2}}',)], "body string")
+    got = {}
+    before = spark.conf.get(REPEATED_KEYS)
+    for allowed in ("false", "true"):
+        spark.conf.set(REPEATED_KEYS, allowed)
+        got[allowed] = rows.select(as_long(object_fields(parse_json_text(F.col("body")), ["id"])["id"])).first()[0]
+    spark.conf.set(REPEATED_KEYS, before)
+    assert got == {"false": None, "true": 7}

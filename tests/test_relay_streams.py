@@ -90,9 +90,11 @@ def test_three_store_load_restores_lost_rows(spark, scratch, kept):
     lines = spark.createDataFrame([(i, "2024-03-04-1.json", i, b) for i, b in enumerate(bodies)],
                                   "line_id bigint, archive string, line_no int, body string")
     relational, documents, pairs, report = (Target("parquet", f"{scratch}/{n}") for n in ("r", "d", "k", "report"))
-    pairs.refreshed(spark.createDataFrame([("entry", "user:7:avatar_url", "old"), ("member", "online", "x")],
-                                          "kind string, name string, value string"))
+    others = set()
     if kept:
+        others = {("member", "online", "x")}
+        pairs.refreshed(spark.createDataFrame([("entry", "user:7:avatar_url", "old"), *others],
+                                              "kind string, name string, value string"))
         loads.append_relational(loads.relational_source(lines, "2024-03-04").limit(kept), relational)
     for _ in range(2):
         loads.load_three_stores(spark, lines, relational, documents, pairs, report)
@@ -100,5 +102,5 @@ def test_three_store_load_restores_lost_rows(spark, scratch, kept):
         assert documents.read(spark).select("oid").distinct().count() == 5
         assert {tuple(r) for r in pairs.read(spark).select("kind", "name", "value").collect()} == {
             ("entry", "user:7:login", "c"), ("entry", "user:7:gravatar_id", ""), ("entry", "user:7:url", "u"),
-            ("member", "user_id", "user:7"), ("member", "online", "x")}
+            ("member", "user_id", "user:7")} | others
     assert {(r.source_rows, r.target_rows) for r in report.read(spark).collect()} == {(5, 5)}
