@@ -111,7 +111,7 @@ def scan(text: str | None, machine: ahocorasick.Automaton) -> dict:
     raw = (text or "").encode("utf-8", "surrogatepass").translate(WORD_BYTES)
     words = raw.split()
     plain = f" {b' '.join(words).decode('latin-1')} "
-    starts, base, labels, terms = [], set(), set(), []
+    starts, base, labels, terms, tagged = [], set(), set(), [], False
     word = at = 0
     for start, phrase in sorted((end + 1 - len(phrase) - 2, phrase) for end, phrase in machine.iter(plain)):
         word, at = word + plain.count(" ", at, start), start
@@ -119,12 +119,13 @@ def scan(text: str | None, machine: ahocorasick.Automaton) -> dict:
             starts.append(word)
             base.add(BASE[phrase])
         elif phrase == TAG:
-            for expression in EXPRESSION.findall(text or ""):
-                freedom, named = evaluate(expression)
-                terms.append(freedom)
-                labels |= named
+            tagged = True
         else:
             labels.add({**NOTICES, **NONCOMMERCIAL}[phrase])
+    for expression in EXPRESSION.findall(text) if tagged else ():
+        freedom, named = evaluate(expression)
+        terms.append(freedom)
+        labels |= named
     labels |= base
     terms += [FREEDOM.get(label, UNKNOWN) for label in labels] if not terms else []
     return {
