@@ -2,7 +2,7 @@
 
 The corpus is a de Bruijn graph in which every window of words is an edge and the grams inside it
 are nodes. Edges that follow each other without a branch are compacted into one row per node that
-they share: the anchor, the gram with the smallest hash. A shuffle brings all paths through a node
+they share: the anchor, the gram with the smallest hash among those that are not common. A shuffle brings all paths through a node
 together. There, edges with equal hashes are ordered by their source coordinates (document, then
 start), and all but the earliest are marked. The marks are joined with the documents, and every
 word under a marked window goes.
@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.llm.windows import HASH_BYTES, RUNS, Sequence, copies, covered, mix, occurring_again, packed
+from lockstep.llm.windows import HASH_BYTES, RUNS, Common, Sequence, common_grams, copies, covered, mix, occurring_again, packed
 
 WINDOW_WORDS = 20
 NODE_WORDS = 6
@@ -35,23 +35,30 @@ def split_words(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
+def _sequence(text: str | None) -> Sequence:
+    words = split_words(text)
+    return Sequence(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
+
+
 def paths(docs: DataFrame, window: int = WINDOW_WORDS, node: int = NODE_WORDS) -> DataFrame:
     """``anchor, doc_id, first, last, hashes``: the edges through each node of each document.
 
     A path that repeats an earlier one of the same batch has no hashes and a spread-out anchor.
     """
+    rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
+    shared = docs.sparkSession.sparkContext.broadcast(common_grams(rows, _sequence, node))
 
     def compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = Common(shared.value)
         for batch in batches:
             batch = batch.sort_by("doc_id")
             found: list[list[np.ndarray]] = []
             blobs: list[bytes] = []
             for row, text in enumerate(batch.column(1)):
-                words = split_words(text.as_py())
-                if len(words) < window:
+                sequence = _sequence(text.as_py())
+                if sequence.size < window:
                     continue
-                sequence = Sequence(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
-                anchor, _, first, last = sequence.anchored(window, node)
+                anchor, _, first, last = sequence.anchored(window, node, common)
                 path = mix(anchor ^ sequence.spans(first, last + window))
                 found.append([anchor, path, np.full(len(first), row), first, last])
                 data = packed(sequence.windows(window))
@@ -65,7 +72,6 @@ def paths(docs: DataFrame, window: int = WINDOW_WORDS, node: int = NODE_WORDS) -
             columns = [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(first, pa.int32()), pa.array(last, pa.int32())]
             yield pa.RecordBatch.from_arrays([*columns, pa.array(blobs, pa.binary(), mask=known)], NAMES)
 
-    rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     return rows.mapInArrow(compact, "anchor bigint, doc_id bigint, first int, last int, hashes binary")
 
 

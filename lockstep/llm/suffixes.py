@@ -4,9 +4,10 @@ Suffixes are grouped like in a suffix array that is built by bucket-pointer refi
 buckets are those of a short gram. They are refined by the identifiers of what follows and
 precedes at fixed offsets, and a result found for one bucket serves all positions it covers:
 
-1. Every 400-byte string falls in the bucket of its anchor, the gram in it with the smallest hash.
-   All neighbouring strings with the same anchor are one stretch, with one identifier. Stretches
-   that occur again are done as a whole, and buckets with a single stretch are unique.
+1. Every 400-byte string falls in the bucket of its anchor, the gram in it with the smallest hash
+   among those that are not common. All neighbouring strings with the same anchor are one stretch,
+   with one identifier. Stretches that occur again are done as a whole, and buckets with a single
+   stretch are unique.
 2. Only buckets that hold different stretches are refined, down to single strings, with one copy
    of each stretch.
 
@@ -28,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.llm.windows import RUNS, Sequence, copies, covered, mix, occurring_again, packed
+from lockstep.llm.windows import RUNS, Common, Sequence, common_grams, copies, covered, mix, occurring_again, packed
 from lockstep.workspace import materialize
 
 LENGTH = 400
@@ -46,8 +47,10 @@ def stretches(docs: DataFrame) -> DataFrame:
     Of equal stretches in one batch only the first and the last keep their bucket; those between
     are done, since both occur elsewhere, and get a spread-out bucket of their own.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(common_grams(docs, _sequence, GRAM))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        common = Common(shared.value)
         for batch in batches:
             batch = batch.sort_by("doc_id")
             found: list[list[np.ndarray]] = []
@@ -55,7 +58,7 @@ def stretches(docs: DataFrame) -> DataFrame:
                 sequence = _sequence(text.as_py())
                 if sequence.size < LENGTH:
                     continue
-                bucket, place, first, last = sequence.anchored(LENGTH, GRAM)
+                bucket, place, first, last = sequence.anchored(LENGTH, GRAM, common)
                 stretch = mix(sequence.spans(first, last + LENGTH) ^ (place - first).astype(np.uint64))
                 found.append([bucket, stretch, np.full(len(first), row), first, last])
             if not found:

@@ -4,16 +4,24 @@ Hashes of all windows of a sequence come from one running sum, so they cost the
 window length. Every window has an anchor, the short gram with the smallest hash inside it. Equal
 windows have equal anchors, so windows need only be compared with those that share their anchor,
 and neighbouring windows mostly share one, so they travel together as one row.
+
+A line that many documents hold would be the anchor of many different windows, which would then all
+meet in one task. So grams that are common in a sample of the corpus are anchors only of windows
+that have no other gram. The sample decides how rows are spread, never which windows are equal.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 HASH_BYTES = 6
+SAMPLE_DOCUMENTS = 3000
+COMMON_FROM = 10
 BASE = 0x9E3779B97F4A7C15
 _up, _down = np.ones(1, np.uint64), np.ones(1, np.uint64)
 
@@ -36,6 +44,24 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+class Common:
+    """Fast membership in a sorted array of gram hashes: a table of leading bits, then a search."""
+
+    BITS = np.uint64(64 - 22)
+
+    def __init__(self, grams: np.ndarray) -> None:
+        self.grams = grams
+        self.leading = np.zeros(1 << 22, bool)
+        self.leading[grams >> self.BITS] = True
+
+    def holds(self, grams: np.ndarray) -> np.ndarray:
+        found = self.leading[grams >> self.BITS]
+        maybe = np.flatnonzero(found)
+        at = np.searchsorted(self.grams, grams[maybe])
+        found[maybe] = self.grams[np.minimum(at, len(self.grams) - 1)] == grams[maybe] if len(maybe) else False
+        return found
+
+
 class Sequence:
     """Running sums over the token values of one document."""
 
@@ -54,11 +80,13 @@ class Sequence:
         """Hashes of the stretches from ``starts`` up to ``ends``."""
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
 
-    def anchored(self, length: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def anchored(self, length: int, gram: int, common: Common) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """``anchor hash, anchor place, first window, last window`` of each run of windows of
-        ``length`` tokens that share an anchor of ``gram`` tokens. Ties go to the leftmost gram."""
+        ``length`` tokens that share an anchor of ``gram`` tokens. Common grams come last, and ties
+        go to the leftmost gram."""
         grams = self.windows(gram)
-        least = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
+        order = (grams >> np.uint64(1)) | (common.holds(grams).astype(np.uint64) << np.uint64(63))
+        least = (order & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
         width, covered = length - gram + 1, 1
         while covered < width:
             step = min(covered, width - covered)
@@ -70,6 +98,22 @@ class Sequence:
         return grams[places[first]], places[first], first, last
 
 
+def common_grams(docs: DataFrame, read: Callable[[str | None], Sequence], gram: int) -> np.ndarray:
+    """Sorted hashes of the grams that occur in ``COMMON_FROM`` or more of at most
+    ``SAMPLE_DOCUMENTS`` documents, those whose ids have the smallest hashes."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sequences = (read(text.as_py()) for batch in batches for text in batch.column(0))
+        grams = [np.unique(s.windows(gram)) for s in sequences if s.size >= gram]
+        hashes, documents = np.unique(np.concatenate([*grams, np.zeros(0, np.uint64)]), return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(hashes[documents >= COMMON_FROM].view(np.int64))], ["gram"])
+
+    ids = docs.select("doc_id").where(F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id")).limit(SAMPLE_DOCUMENTS)
+    texts = docs.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id").select("text")
+    found = texts.limit(SAMPLE_DOCUMENTS).mapInArrow(count, "gram bigint").toPandas()["gram"]
+    return np.sort(found.to_numpy(np.int64).view(np.uint64))
+
+
 def packed(hashes: np.ndarray) -> bytes:
     """Hashes cut to ``HASH_BYTES`` bytes; they only have to differ among windows with one anchor."""
     return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
