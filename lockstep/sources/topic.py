@@ -36,6 +36,11 @@ def offset_range(
     return messages.where(cond).select(*TOPIC_COLUMNS)
 
 
+def partition_numbers(messages: DataFrame) -> list[int]:
+    """The numbers of the partitions that hold messages, in order; an empty topic has partition 0."""
+    return sorted(r["partition"] for r in messages.select("partition").distinct().collect()) or [0]
+
+
 def read_kafka_range(
     spark: SparkSession,
     servers: str,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ from lockstep.plans.messages import received_messages, routed_messages, sent_mes
 from lockstep.plans.relay import in_send_order
 from lockstep.sources import changelog as cl
 from lockstep.sources.tables import Tables
-from lockstep.sources.topic import TOPIC_COLUMNS
+from lockstep.sources.topic import TOPIC_COLUMNS, partition_numbers
 from lockstep.streaming.sinks import CATCH_UP, append_rows, current_winners, run_to_end, save_winners
 from lockstep.workspace import run_folder
 
@@ -148,31 +149,39 @@ def publish_feed(feed: DataFrame, topic: str, checkpoint: str, trigger: dict = C
 
 # --- drop redeliveries in the stream --------------------------------------------------------
 
-def partition_watermarks(topic: DataFrame, column: str, delay_seconds: int, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+def partition_watermarks(topic: DataFrame, column: str, delay_seconds: int,
+                         partitions: Sequence[int] = range(TOPIC_PARTITIONS)) -> DataFrame:
     """The topic with a watermark per partition, so that the slowest one sets the common mark.
 
     Batches may hold the partitions in any mixture. One watermark over all of them would follow the
-    newest arrival, and drop what a partition that is read later still has to deliver.
+    newest arrival, and drop what a partition that is read later still has to deliver. ``partitions``
+    are the numbers of all partitions; a message of any other one stops the stream.
     """
-    parts = [topic.where(F.col("partition") == p) for p in range(partitions - 1)]
-    parts.append(topic.where(F.coalesce(F.col("partition"), F.lit(partitions)) >= partitions - 1))
+    number = F.col("partition")
+    unlisted = F.raise_error(F.concat(F.lit("message of unlisted topic partition "), F.coalesce(number.cast("string"), F.lit("null"))))
+    first, *others = partitions
+    parts = [topic.where(F.when(number.isin(*partitions), number == first).otherwise(unlisted))]
+    parts += [topic.where(number == p) for p in others]
     return reduce(DataFrame.union, [p.withWatermark(column, f"{delay_seconds} seconds") for p in parts])
 
 
-def dedup_stream(topic: DataFrame, delay_seconds: int = REDELIVERY_SECONDS) -> DataFrame:
+def dedup_stream(topic: DataFrame, delay_seconds: int = REDELIVERY_SECONDS,
+                 partitions: Sequence[int] = range(TOPIC_PARTITIONS)) -> DataFrame:
     """Drop copies (equal key and value bytes) arriving within the delay of the first copy.
 
     The state per message lives until the arrival watermark passes it, so it stays bounded.
-    Every partition has its own watermark, and arrival times increase within a partition, so no
-    message is late however the batches mix the partitions.
+    Every one of the topic's ``partitions`` has its own watermark, and arrival times increase within
+    a partition, so no message is late however the batches mix the partitions.
     """
-    return partition_watermarks(topic, "timestamp", delay_seconds).dropDuplicatesWithinWatermark(["key", "value"])
+    marked = partition_watermarks(topic, "timestamp", delay_seconds, partitions)
+    return marked.dropDuplicatesWithinWatermark(["key", "value"])
 
 
 def stream_drop_redeliveries(spark: SparkSession, root: str) -> DataFrame:
     """The topic stream without redelivered copies, as written by an exactly-once file sink."""
     folder = run_folder(spark, "stream_drop_redeliveries")
-    unique = dedup_stream(table_stream(spark, root, "change_topic"))
+    partitions = partition_numbers(Tables(spark, root).read("change_topic"))
+    unique = dedup_stream(table_stream(spark, root, "change_topic"), partitions=partitions)
     run_to_end(append_rows(unique, f"{folder}/deduplicated", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/deduplicated").select(*TOPIC_COLUMNS)
 
@@ -183,13 +192,14 @@ def _message_key() -> F.Column:
     return F.to_json(F.struct(*[F.col(c) for c in CHANGE_FIELDS]), {"ignoreNullFields": "false"})
 
 
-def delivery_audit(sent: DataFrame, received: DataFrame, bound_seconds: int = DELIVERY_BOUND_SECONDS) -> DataFrame:
+def delivery_audit(sent: DataFrame, received: DataFrame, bound_seconds: int = DELIVERY_BOUND_SECONDS,
+                   partitions: Sequence[int] = range(TOPIC_PARTITIONS)) -> DataFrame:
     """Sent changes with no equal received message within ``bound_seconds`` after their log time.
 
     A time-bounded stream-stream left outer join: watermarks on both sides let Spark emit an
     unmatched change once nothing can match it any more, and drop the state behind it.
     Redelivered copies are dropped on the received side first, so one message delivered many
-    times is held and matched once.
+    times is held and matched once. ``partitions`` are the numbers of the topic's partitions.
     """
     s = sent.select(_message_key().alias("s_key"), "log_time", *CHANGE_FIELDS).withWatermark(
         "log_time", f"{bound_seconds} seconds"
@@ -198,7 +208,8 @@ def delivery_audit(sent: DataFrame, received: DataFrame, bound_seconds: int = DE
         received.where(~F.col("corrupt"))
         .select(_message_key().alias("r_key"), F.col("timestamp").alias("arrival"), "partition")
     )
-    r = partition_watermarks(r, "arrival", bound_seconds).dropDuplicatesWithinWatermark(["r_key"]).drop("partition")
+    r = partition_watermarks(r, "arrival", bound_seconds, partitions)
+    r = r.dropDuplicatesWithinWatermark(["r_key"]).drop("partition")
     cond = (F.col("s_key") == F.col("r_key")) & F.col("arrival").between(
         F.col("log_time") - F.expr("INTERVAL 1 MINUTE"), F.col("log_time") + F.expr(f"INTERVAL {bound_seconds} SECONDS")
     )
@@ -211,7 +222,9 @@ def stream_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
     folder = run_folder(spark, "stream_delivery_audit")
     sent = sent_messages(spark, feed_stream(spark, root))
     received = received_messages(table_stream(spark, root, "change_topic"))
-    run_to_end(append_rows(delivery_audit(sent, received), f"{folder}/lost", f"{folder}/checkpoint"))
+    partitions = partition_numbers(Tables(spark, root).read("change_topic"))
+    lost = delivery_audit(sent, received, partitions=partitions)
+    run_to_end(append_rows(lost, f"{folder}/lost", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/lost")
 
 

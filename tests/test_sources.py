@@ -13,7 +13,9 @@ from lockstep.functions.wire import strip_payload, unwrap_payload
 from lockstep.plans import relay
 from lockstep.sources.activity import is_blank
 from lockstep.sources.targets import Target
+from lockstep.sources.topic import partition_numbers
 from lockstep.streaming import jobs as streams
+from lockstep.streaming.sinks import append_rows
 
 
 @pytest.mark.parametrize(
@@ -70,3 +72,23 @@ def test_stream_keeps_messages_of_lagging_partitions(spark, scratch):
     streams.run_to_end(query)
     kept = spark.read.parquet(f"{scratch}/out")
     assert kept.count() == kept.select("value").distinct().count() == 40
+
+
+def test_every_partition_of_a_wide_topic_has_its_own_watermark(spark, scratch):
+    start = dt.datetime(2024, 3, 1)
+    columns = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp, timestampType int"
+    for p in range(8):  # Made-up messages: a partition's turn comes after the others are ten hours ahead.
+        rows = [(b"k", f"{p}-{n // 2}".encode(), "t", p, n, start + dt.timedelta(minutes=30 * n), 0) for n in range(20)]
+        spark.createDataFrame(rows, columns).coalesce(1).write.mode("append").parquet(f"{scratch}/topic")
+    written = spark.read.parquet(f"{scratch}/topic")
+    topic = streams.file_stream(spark, f"{scratch}/topic", written.schema, max_files=1)
+
+    def unique(partitions, name):
+        query = append_rows(streams.dedup_stream(topic, 3600, partitions), f"{scratch}/{name}", f"{scratch}/{name}-state")
+        streams.run_to_end(query)
+        return spark.read.parquet(f"{scratch}/{name}")
+
+    kept = unique(partition_numbers(written), "all")
+    assert kept.count() == kept.select("value").distinct().count() == 80
+    with pytest.raises(Exception, match="unlisted topic partition"):
+        unique(range(4), "some")
