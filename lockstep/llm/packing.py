@@ -11,7 +11,8 @@ the open sequences; each task leaves at most a few sequences part empty. Within
 pieces go first, which lets short ones fill the gaps. Sequence numbers hold the number of the
 task, so a task that runs again after a lost executor gives the same ones.
 
-Defined cases: a null or empty text is one piece that holds the end mark; repeated rows are packed
+Defined cases: the end-of-text mark of the vocabulary, where a text holds it, is one token and parts
+the text around it; a null or empty text is one piece that holds the end mark; repeated rows are packed
 like any others; an empty table gives an empty result.
 """
 
@@ -34,6 +35,8 @@ END_TOKEN = 2
 OPEN_SEQUENCES = 1 << 15
 CACHED_CHUNKS = 1_000_000
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+# The one token that is not built from byte pairs; its id follows the last rank.
+ADDED_TOKEN = "<|endoftext|>"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Python counts four control characters as white space that the split pattern does not.
 SOLID, SPACE = r"[\S\x1c-\x1f]", r"[^\S\x1c-\x1f]"
@@ -50,9 +53,9 @@ class Encoder(dict):
 
     def __init__(self, ranks: str) -> None:
         pairs = (line.split() for line in ranks.splitlines() if line)
-        self.bpe = tiktoken.Encoding(
-            "ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(t): int(r) for t, r in pairs}, special_tokens={}
-        )
+        merges = {base64.b64decode(t): int(r) for t, r in pairs}
+        self.bpe = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=merges, special_tokens={})
+        self.added = np.array([max(merges.values()) + 1], "<u4").tobytes()
 
     def __missing__(self, chunk: str) -> bytes:
         if len(self) >= CACHED_CHUNKS:
@@ -61,7 +64,8 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, CHUNKS.findall(text)))
+        parts = text.split(ADDED_TOKEN)
+        return self.added.join(b"".join(map(self.__getitem__, CHUNKS.findall(part))) for part in parts)
 
 
 class OpenSequences:

@@ -163,6 +163,17 @@ def test_packing_is_a_round_trip(docs):
         assert ends[-1] <= packing.SEQUENCE_LENGTH
 
 
+def test_end_of_text_marks_are_one_token(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    mark = "<|endoftext|>"  # Made-up texts that hold the mark itself.
+    marked = [f"one {mark} two", f"x  {mark}{mark}\n\n y", f"{mark}'s end", "<|endoftext|", mark]
+    packed = packing.pack(spark.createDataFrame(list(enumerate(marked)), "doc_id int, text string")).collect()
+    got = {r["doc_id"]: list(struct.unpack(f"<{r['length']}I", r["tokens"])) for r in packed}
+    assert got == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, packing.END_TOKEN] for i, t in enumerate(marked)}
+
+
 def test_full_open_sequences_close_the_fullest():
     sequences = packing.OpenSequences(length=10, places=2, first=0)
     assert [sequences.place(n) for n in (6, 7, 8, 4, 3)] == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
