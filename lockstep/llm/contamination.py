@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.functions.arrays import let
+from lockstep.llm.quality import text_key
 from lockstep.workspace import materialize, run_folder
 
 SHINGLE_WORDS = 5
@@ -91,7 +92,10 @@ def contaminated(docs: DataFrame, items: DataFrame, min_containment: float = MIN
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item, with their own columns.
 
-    Rows that share a ``doc_id`` go together; rows without one are never matched and stay.
+    The verdict depends on the text alone, so leaking texts are recognised by their hashes: rows
+    without an id or with a repeated id each get the verdict of their own text.
     """
-    found = contaminated(docs, items).select(F.col("doc_id").alias("leaking_id")).distinct()
-    return docs.join(found, docs["doc_id"] == found["leaking_id"], "left_anti")
+    keyed = docs.select(F.struct("*").alias("row"), text_key().alias("text_key"))
+    found = contaminated(docs.select(text_key().alias("doc_id"), "text"), items)
+    leaking = found.select(F.col("doc_id").alias("text_key")).distinct()
+    return keyed.join(leaking, "text_key", "left_anti").select("row.*")

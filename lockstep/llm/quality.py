@@ -128,7 +128,8 @@ def document_quality(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     return assess(materialize(measured))
 
 
-def _text_key() -> Column:
+def text_key() -> Column:
+    """A 128-bit hash of ``text``; a null text counts as empty."""
     text = F.coalesce(F.col("text"), F.lit(""))
     return F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b"))
 
@@ -140,7 +141,7 @@ def keep_good(docs: DataFrame) -> DataFrame:
     rows without an id or with a repeated id each get the verdict of their own text.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
-    keyed = rows.select("row", _text_key().alias("text_key"))
-    measured = measure(rows.select("text", _text_key().alias("text_key"))).drop("text")
+    keyed = rows.select("row", text_key().alias("text_key"))
+    measured = measure(rows.select("text", text_key().alias("text_key"))).drop("text")
     rejected = assess(materialize(measured)).where(~F.col("kept")).select("text_key")
     return keyed.join(rejected, "text_key", "left_anti").select("row.*")

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.llm.graph import components
+from lockstep.llm.quality import text_key
 from lockstep.workspace import materialize
 
 SHINGLE_WORDS = 3
@@ -90,11 +91,17 @@ def near_duplicates(
 
 
 def keep_one(docs: DataFrame) -> DataFrame:
-    """One document of each near-duplicate group, with its own columns.
+    """One row of each near-duplicate group, with its own columns.
 
-    Rows that share a ``doc_id`` are the same document and stay or go together; rows without one
-    always stay.
+    The row with the smallest ``doc_id`` stays, and one without an id only if no row of its group
+    has one. Rows are told apart by id and text; of those equal in both, one stays.
     """
-    found = near_duplicates(docs)
-    others = found.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("other_id")).distinct()
-    return docs.join(others, docs["doc_id"] == others["other_id"], "left_anti")
+    no_id = F.col("doc_id").isNull().alias("no_id")
+    row_key = F.struct(no_id, F.col("doc_id").alias("id"), text_key().alias("text"))
+    keyed = docs.select(F.struct("*").alias("row"), row_key.alias("row_key"))
+    found = near_duplicates(docs.select(row_key.alias("row_key"), "text"), key="row_key")
+    rows = found.groupBy(F.col("doc_id").alias("row_key"), "component_id").agg(F.count(F.lit(1)).alias("n"))
+    first = F.col("row_key") == F.col("component_id")
+    dropped = materialize(rows.where(~first | (F.col("n") > 1)).select("row_key", first.alias("repeated")))
+    repeated = keyed.join(dropped.where("repeated"), "row_key", "left_semi").dropDuplicates(["row_key"])
+    return keyed.join(dropped, "row_key", "left_anti").union(repeated).select("row.*")

@@ -276,3 +276,14 @@ def test_pipeline_keeps_clean_documents(spark, docs, scratch):
     packed = corpus_pipeline.run(spark, scratch)
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == {c[0] for c in clean}
     assert queries.find_benchmark_leaks(spark, scratch).select("doc_id", "item_id").collect() == [(2001, 1)]
+
+
+def test_rows_without_an_own_id_are_removed_too(spark):
+    one, two, three, leak = prose(80), prose(80), prose(80), prose(30)
+    rows = [(None, one), (None, one), (5, one), (7, two), (7, two), (7, three), (None, leak), (None, leak), (7, f"{three} {leak}")]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = Counter(map(tuple, simhash.keep_one(table).collect()))
+    assert kept == Counter([(5, one), (7, two), (7, three), (None, leak), (7, f"{three} {leak}")])
+    items = spark.createDataFrame([(1, leak)], "item_id int, text string")
+    clean = Counter(map(tuple, contamination.drop_contaminated(table, items).collect()))
+    assert clean == Counter(rows[:6])
