@@ -30,30 +30,29 @@ PATTERNS = {
 MIN_VALUE, MIN_ACCESS = 8, 16
 TOKEN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 ALPHABET = "0123456789abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ+/_-"
-SAMPLE_DOCUMENTS = 2000
+WORD = "(?<![A-Za-z0-9_-])[A-Za-z_-]{3,}+[0-9]{0,3}(?![A-Za-z0-9])"
 # A string counts as random if it is this much likelier under that model: odds of one in 10,000
 # that a long string is a secret, to be outweighed.
 MIN_LOG_RATIO = math.log(10_000)
 
 
 def _pairs(strings: DataFrame, random: bool) -> DataFrame:
+    """``pair, random, n`` for each pair of neighbouring characters in strings that occur ``n`` times."""
     at = F.explode(F.sequence(F.lit(1), F.length("string") - 1)).alias("at")
     pair = F.substring(F.col("string"), F.col("at"), F.lit(2))
-    return strings.where(F.length("string") > 1).select("string", at).select(pair.alias("pair"), F.lit(random).alias("random"))
+    return strings.where(F.length("string") > 1).select("string", "n", at).select(pair.alias("pair"), F.lit(random).alias("random"), "n")
 
 
-def train(docs: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> list[float]:
+def train(docs: DataFrame) -> list[float]:
     """Log-likelihood ratios of all character pairs, row by row in the order of ``ALPHABET``.
 
-    The samples come from ``sample`` documents, those whose ids have the smallest hashes. They are
-    chosen before their texts are read.
+    All documents count. Equal words are added up first, so that each is taken apart only once.
     """
-    ids = docs.select("doc_id").where(F.col("doc_id").isNotNull()).orderBy(F.xxhash64("doc_id")).limit(sample)
-    chosen = docs.select("doc_id", "text").join(F.broadcast(ids.distinct()), "doc_id")
     digest = F.sha2(F.coalesce("text", F.lit("")), 256)
-    random = chosen.select(F.explode(F.array(digest, F.rtrim(F.base64(F.unhex(digest)), F.lit("=")))).alias("string"))
-    words = chosen.select(F.explode(F.regexp_extract_all("text", F.lit("(?<![A-Za-z0-9_-])[A-Za-z_-]{3,}+[0-9]{0,3}(?![A-Za-z0-9])"), F.lit(0))).alias("string"))
-    counted = _pairs(random, True).union(_pairs(words, False)).groupBy("pair", "random").agg(F.count(F.lit(1)).alias("n"))
+    random = docs.select(F.explode(F.array(digest, F.rtrim(F.base64(F.unhex(digest)), F.lit("=")))).alias("string"), F.lit(1).cast("long").alias("n"))
+    words = docs.select(F.explode(F.regexp_extract_all("text", F.lit(WORD), F.lit(0))).alias("string"))
+    words = words.groupBy("string").agg(F.count(F.lit(1)).alias("n"))
+    counted = _pairs(random, True).union(_pairs(words, False)).groupBy("pair", "random").agg(F.sum("n").alias("n"))
     counts = {(r["pair"], r["random"]): r["n"] for r in counted.collect()}
     ratios = []
     for first in ALPHABET:

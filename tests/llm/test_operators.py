@@ -210,6 +210,15 @@ def test_secret_spans(spark, docs):
     assert not any(got[r][k] for r in range(7, 13) for k in (*secrets.KINDS, "random"))
 
 
+def test_identifiers_of_a_rare_source_are_counted(spark):
+    # Made-up identifiers: one document in 3,000, the last by the hash of its id, has pairs of letters that no other has.
+    rare = spark.range(3000).orderBy(F.xxhash64("id").desc()).first()["id"]
+    ordinary = "xqzj" * 6
+    text = F.when(F.col("id") == rare, F.lit(f"{ordinary} " * 2000)).otherwise(F.lit("xaxaxa qaqaqa zazaza jajaja"))
+    ratios = secrets.train(spark.range(3000).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert spark.range(1).select(secrets.log_ratio(F.lit(ordinary), ratios)).first()[0] < 0
+
+
 def test_license_notices():
     machine = licenses.automaton()
     found = licenses.scan("The MIT License. See the Apache\nLicense; SPDX-License-Identifier: (GPL-2.0-only OR MIT) AND BSD-3-Clause", machine)
