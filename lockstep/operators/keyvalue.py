@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.contracts import DELETE, USER_VALUE_FIELDS
+from lockstep.workspace import materialize
 
 PREFIX = "user"
 INDEX_SET = "user_id"
@@ -190,8 +191,41 @@ def send_mutations(mutations: DataFrame, connect, batch_size: int = 1000) -> Non
     mutations.select("action", "target", "member", "value").foreachPartition(run)
 
 
+def clear_key_values(spark: SparkSession, connect, fields: Sequence[str] = USER_VALUE_FIELDS, prefix: str = PREFIX,
+                     set_name: str = INDEX_SET, batch_size: int = 1000) -> None:
+    """Delete the replica's own entries (``<prefix>:<id>:<field>``) and its index set from a server.
+
+    Other keys stay. The client also needs ``scan_iter(match=...)``. Each field is one task, which
+    holds one batch of keys at a time.
+    """
+
+    def run(names) -> None:
+        for name in names:
+            client = connect()
+            pipe = client.pipeline()
+            for n, key in enumerate(client.scan_iter(match=f"{prefix}:*:{name}"), 1):
+                pipe.delete(key)
+                if n % batch_size == 0:
+                    pipe.execute()
+            pipe.delete(set_name)
+            pipe.execute()
+
+    spark.sparkContext.parallelize(list(fields), len(fields)).foreachPartition(run)
+
+
+def rebuild_key_values(pairs: DataFrame, members: DataFrame, connect, batch_size: int = 1000) -> None:
+    """Replace the replica on a live key-value server, so that nothing of deleted users remains.
+
+    The new content is computed before the old is cleared, as it may come from the same server.
+    """
+    pairs, members = materialize(pairs), materialize(members)
+    clear_key_values(pairs.sparkSession, connect, batch_size=batch_size)
+    write_key_values(pairs, members, connect, batch_size)
+
+
 def write_key_values(pairs: DataFrame, members: DataFrame, connect, batch_size: int = 1000) -> None:
-    """Send entries and set members to a key-value server (see ``send_mutations``)."""
+    """Send entries and set members to a key-value server (see ``send_mutations``); what it already
+    holds stays (``rebuild_key_values`` replaces it)."""
     sets = pairs.select(F.lit(SET).alias("action"), F.col("key").alias("target"),
                         F.lit(None).cast("string").alias("member"), "value")
     adds = members.select(F.lit(SADD).alias("action"), F.col("set_name").alias("target"), "member",

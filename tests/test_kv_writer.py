@@ -1,10 +1,11 @@
 """The key-value writer sends every entry and member through per-partition pipelines."""
 
+import fnmatch
 import glob
 import os
 import uuid
 
-from lockstep.operators.keyvalue import mutations_from_winners, send_mutations, write_key_values
+from lockstep.operators.keyvalue import mutations_from_winners, rebuild_key_values, send_mutations, write_key_values
 
 
 class FileClient:
@@ -59,3 +60,47 @@ def test_mutations_reach_the_store(spark, scratch):
         ("del", "user:2:login", ""), ("del", "user:2:gravatar_id", ""), ("del", "user:2:avatar_url", ""),
         ("del", "user:2:url", ""), ("srem", "user_id", "user:2"),
     ])
+
+
+class StoreClient:
+    """A made-up stand-in for a live key-value server: a folder with a file per entry or set member."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def pipeline(self):
+        return self
+
+    def scan_iter(self, match):
+        return iter(fnmatch.filter({name.split("=")[0] for name in os.listdir(self.folder)}, match))
+
+    def set(self, key, value):
+        with open(os.path.join(self.folder, key), "w") as f:
+            f.write(value)
+
+    def sadd(self, name, member):
+        self.set(f"{name}={member}", "")
+
+    def delete(self, key):
+        for path in [os.path.join(self.folder, key), *glob.glob(f"{self.folder}/{key}=*")]:
+            try:
+                os.remove(path)
+            except FileNotFoundError:
+                pass  # Another task was faster.
+
+    def execute(self):
+        return None
+
+
+def test_rebuild_leaves_nothing_of_deleted_users(spark, scratch):
+    old = StoreClient(scratch)
+    for key in ("user:1:login", "user:2:login", "user:2:url", "user:2:session", "other:2:login"):
+        old.set(key, "old")
+    for member in ("user:1", "user:2"):
+        old.sadd("user_id", member)
+    pairs = spark.createDataFrame([("user:1:login", "new")], "key string, value string")
+    members = spark.createDataFrame([("user_id", "user:1")], "set_name string, member string")
+    rebuild_key_values(pairs, members, lambda: StoreClient(scratch), batch_size=1)
+    assert sorted(os.listdir(scratch)) == ["other:2:login", "user:1:login", "user:2:session", "user_id=user:1"]
+    with open(f"{scratch}/user:1:login") as f:
+        assert f.read() == "new"
