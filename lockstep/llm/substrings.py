@@ -1,13 +1,13 @@
 """Remove passages of 20 words and more that also occur earlier in the corpus.
 
-The corpus is a de Bruijn graph in which every window of words is an edge and the grams inside it
-are nodes. Edges that follow each other without a branch are compacted into one row per node that
-they share: the anchor, the gram with the smallest hash among those that are not common. A shuffle brings all paths through a node
-together. There, edges with equal hashes are ordered by their source coordinates (document, then
-start), and all but the earliest are marked. The marks are joined with the documents, and every
-word under a marked window goes.
-
-Only whole windows are compared, so a branch (a word that differs) ends a passage exactly there.
+Every window of words is grouped by its anchor, the gram in it with the smallest hash among those
+that are not common. Neighbouring windows with the same anchor travel as one row. A shuffle brings
+all windows with one anchor together. There, windows with equal hashes are ordered by their source
+coordinates (document, then start), and all but the earliest are marked. The marks are joined with
+the documents, and every word under a marked window goes.
+
+Windows count as equal if their hashes are (64 bits of the anchor and 48 of the window); their words
+are not compared. Only whole windows are, so a word that differs ends a passage exactly there.
 Defined cases: a null text has no words; texts shorter than a window stay whole; rows that share a
 ``doc_id`` are the same document, and an equal window at the same place in it is no repetition;
 documents without an id are returned as they are; an empty table gives an empty result.

@@ -1,8 +1,6 @@
 """Remove every byte that lies in a string of 400 bytes that occurs more than once.
 
-Suffixes are grouped like in a suffix array that is built by bucket-pointer refinement. The first
-buckets are those of a short gram. They are refined by the identifiers of what follows and
-precedes at fixed offsets, and a result found for one bucket serves all positions it covers:
+Strings are grouped by hashes in two steps; no suffix array is built and nothing is sorted by text:
 
 1. Every 400-byte string falls in the bucket of its anchor, the gram in it with the smallest hash
    among those that are not common. All neighbouring strings with the same anchor are one stretch,
