@@ -1,7 +1,7 @@
 """The operators of this package applied to the corpus tables of a folder.
 
-Each function takes a session and the folder of tables (``documents``, ``labels``, ``benchmark``)
-and returns one compact row per document, piece or pair: counts, digests and verdicts. The
+Each function takes a session and the folder of tables (``documents``, ``labels``, ``benchmark``,
+``pages``) and returns one compact row per document, piece, pair or page: counts, digests and verdicts. The
 operators' modules return the texts, spans and files themselves.
 """
 
@@ -10,7 +10,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lockstep.llm import contamination, licenses, packing, pii, quality, secrets, simhash, substrings, suffixes, toxicity
+from lockstep.llm import (
+    contamination,
+    interactions,
+    licenses,
+    merkle,
+    packing,
+    pages,
+    pii,
+    quality,
+    secrets,
+    simhash,
+    substrings,
+    suffixes,
+    toxicity,
+)
 from lockstep.llm.spans import labelled, written
 
 
@@ -104,3 +118,40 @@ def drop_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def drop_repeated_strings(spark: SparkSession, root: str) -> DataFrame:
     """Per document: bytes, bytes removed as part of repeated strings, and a digest of the rest."""
     return suffixes.drop_repeated_strings(_table(spark, root, "documents")).drop("kept")
+
+
+def prove_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The Merkle manifest of all documents, checked against copies of which every seventh is forged.
+
+    A forged document claims one character more than it has; its proof then leads to another root.
+    """
+    docs = _table(spark, root, "documents")
+    forged = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, F.lit(False))
+    before, claimed = ("doc_id", "source", "lang"), F.col("n_chars") + forged.cast("long")
+    leaves = docs.select(
+        "doc_id",
+        "lang",
+        merkle.leaf_digest(*map(F.col, before), F.col("n_chars"), F.col("text")).alias("leaf"),
+        merkle.leaf_digest(*map(F.col, before), claimed, F.col("text")).alias("presented"),
+    )
+    proved = merkle.manifest(leaves).withColumn("folded_root", merkle.folded_root(F.col("presented"), F.col("proof")))
+    return proved.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(merkle.siblings(F.col("proof")), 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def audit_filter_orders(spark: SparkSession, root: str) -> DataFrame:
+    """What each step removes in all 120 orders of five text filters, per language."""
+    masks = interactions.mask_counts(_table(spark, root, "documents"), _table(spark, root, "labels"))
+    return interactions.order_effects(masks)
+
+
+def extract_main_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return pages.extract(_table(spark, root, "pages")).withColumn("n_chars", F.length("text").cast("long"))
