@@ -26,14 +26,19 @@ def parse_json_text(text: Column) -> Column:
     Objects with a repeated key are readable (the last value counts) only in sessions that set
     ``REPEATED_KEYS`` to true; Spark fixes this when a query is analysed.
 
-    Spark's parser stops after the first value and ignores what follows. Parsed as the only element
-    of an array, a text with anything after its value is invalid or gives a second element.
+    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the
+    first element of an array, with its own hash as the second. Only if the text is one whole value
+    does the parser find the hash there: a bracket in the text would end the array before it, and
+    a comma would put another element in its place.
     """
+    mark = F.hex(F.xxhash64(text))
+    array = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), mark, F.lit('"]')))
 
-    def only_element(parsed: Column) -> Column:
-        return F.when(F.try_variant_get(parsed, "$[1]", "variant").isNull(), F.try_variant_get(parsed, "$[0]", "variant"))
+    def first_element(row: Column) -> Column:
+        whole = F.try_variant_get(row["array"], "$[1]", "string") == row["mark"]
+        return F.when(whole, F.try_variant_get(row["array"], "$[0]", "variant"))
 
-    return let(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), only_element)
+    return let(F.struct(array.alias("array"), mark.alias("mark")), first_element)
 
 
 def object_fields(value: Column, fields: Iterable[str], path: str = "$") -> Column:

@@ -20,7 +20,6 @@ from lockstep.functions.json import (
     parse_json_text,
     unwrap_json_string,
 )
-from lockstep.functions.times import parse_wire_time
 
 MESSAGE_TEXT_FIELDS = CHANGE_FIELDS[1:]
 
@@ -79,11 +78,6 @@ def decode_variant(v: Column) -> Column:
     )
 
 
-def with_parsed_time(decoded: Column) -> Column:
-    """``log_timestamp`` of a decoded message parsed as a UTC time, null when malformed."""
-    return parse_wire_time(decoded["log_timestamp"])
-
-
 def unwrap_payload(value: Column) -> Column:
     """The message's JSON text with one layer of string encoding undone, escapes intact.
 

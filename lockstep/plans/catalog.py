@@ -62,7 +62,7 @@ JOBS: dict[str, Job] = {
     "read_topic_offsets": messages.read_topic_offsets,
     "number_messages": messages.number_messages,
     "compare_by_position": messages.compare_by_position,
-    "audit_and_resend": messages.audit_and_resend,
+    "unsent_changes": messages.unsent_changes,
     "message_counts": messages.message_counts,
     "drop_redeliveries": messages.drop_redeliveries,
     "delivery_latency_quantiles": messages.delivery_latency_quantiles,
@@ -79,7 +79,7 @@ JOBS: dict[str, Job] = {
     "stream_changes_to_documents": streams.stream_changes_to_documents,
     "stream_change_counts_by_minute": streams.stream_change_counts_by_minute,
     "stream_drop_redeliveries": streams.stream_drop_redeliveries,
-    "stream_delivery_audit": streams.stream_delivery_audit,
+    "stream_delivery_audit": numbered.stream_delivery_audit,
     "stream_key_value_sync": streams.stream_key_value_sync,
     "sync_replicas_stream": streams.sync_replicas_stream,
     "stream_validate_and_route": streams.stream_validate_and_route,

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.contracts import CHANGE_FIELDS, CHANGE_MESSAGE
 from lockstep.functions import wire
 from lockstep.functions.json import parse_json_text, unwrap_json_string, with_parsed
-from lockstep.functions.times import format_wire_time
+from lockstep.functions.times import format_wire_time, parse_wire_time
 from lockstep.operators import delivery
 from lockstep.operators.sequence import number_by_integer, number_within
 from lockstep.operators.validate import violations
@@ -16,7 +18,7 @@ from lockstep.plans.defaults import REDELIVERY_SECONDS, TOPIC_PARTITIONS
 from lockstep.sources import changelog as cl
 from lockstep.sources.tables import Tables
 from lockstep.sources.targets import Target
-from lockstep.sources.topic import TOPIC_COLUMNS, offset_range
+from lockstep.sources.topic import TOPIC_COLUMNS, append_messages, offset_range
 from lockstep.workspace import materialize, run_folder
 
 TEXT_FIELDS = CHANGE_FIELDS[1:]
@@ -44,18 +46,18 @@ def sent_messages(spark: SparkSession, feed: DataFrame) -> DataFrame:
     )
 
 
-def received_messages(topic: DataFrame) -> DataFrame:
-    """Topic rows with their decoded seven fields (time as text) and ``corrupt``."""
-    parsed = with_parsed(topic.select(*TOPIC_COLUMNS), "_v1", parse_json_text(wire.utf8_text(F.col("value"))))
+def received_messages(topic: DataFrame, keep: Sequence[str] = TOPIC_COLUMNS) -> DataFrame:
+    """Topic rows (the columns ``keep``) with their decoded seven fields (time as text) and ``corrupt``."""
+    parsed = with_parsed(topic, "_v1", parse_json_text(wire.utf8_text(F.col("value"))))
     parsed = with_parsed(parsed, "_v", unwrap_json_string(F.col("_v1")))
-    return parsed.select(*TOPIC_COLUMNS, wire.decode_variant(F.col("_v")).alias("m")).select(
-        *TOPIC_COLUMNS, *[F.col(f"m.{f}").alias(f) for f in CHANGE_FIELDS], F.col("m.corrupt").alias("corrupt")
+    return parsed.select(*keep, wire.decode_variant(F.col("_v")).alias("m")).select(
+        *keep, *[F.col(f"m.{f}").alias(f) for f in CHANGE_FIELDS], F.col("m.corrupt").alias("corrupt")
     )
 
 
 def routed_messages(topic: DataFrame) -> DataFrame:
     """Each message with typed fields, parsed time, ``status`` and ordered ``reasons``."""
-    rec = received_messages(topic).withColumn("log_timestamp", wire.parse_wire_time(F.col("log_timestamp")))
+    rec = received_messages(topic).withColumn("log_timestamp", parse_wire_time(F.col("log_timestamp")))
     reasons = F.when(F.col("corrupt"), F.array(F.lit("unreadable"))).otherwise(violations(CHANGE_MESSAGE))
     return rec.withColumn("reasons", reasons).withColumn(
         "status", F.when(F.size("reasons") == 0, F.lit("valid")).otherwise(F.lit("rejected"))
@@ -92,7 +94,7 @@ def decode_changes(spark: SparkSession, root: str) -> DataFrame:
     rec = received_messages(Tables(spark, root).change_topic())
     return rec.select(
         "partition", "offset", *CHANGE_FIELDS[:6],
-        wire.parse_wire_time(F.col("log_timestamp")).alias("log_timestamp"), "corrupt",
+        parse_wire_time(F.col("log_timestamp")).alias("log_timestamp"), "corrupt",
     )
 
 
@@ -142,39 +144,33 @@ def compare_by_position(spark: SparkSession, root: str, partitions: int = TOPIC_
         "partition", F.coalesce(F.pmod(F.col("user_id"), F.lit(partitions)), F.lit(0)).cast("int")
     ).withColumn("_rank", cl.feed_rank(F.col("source_log")))
     sent = number_within(sent, ["partition"], [F.col("log_time"), F.col("_rank"), F.col("log_id")], "position")
-    received = number_by_integer(received_messages(t.change_topic()), ["partition"], "offset", "position")
+    # Numbered before they are parsed: the numbering looks at the rows twice.
+    numbered = number_by_integer(t.change_topic().select("partition", "offset", "value"), ["partition"], "offset", "position")
+    received = received_messages(numbered, keep=("partition", "position"))
     return delivery.compare_positions(sent, received, CHANGE_FIELDS)
 
 
-def unsent_changes(spark: SparkSession, root: str, extra_received: DataFrame | None = None) -> DataFrame:
-    """Sent messages that match no readable received message on all seven fields."""
+def undelivered(spark: SparkSession, feed: DataFrame, topic: DataFrame) -> DataFrame:
+    """The messages of the feed rows that equal no readable message of the topic on all seven fields."""
+    received = received_messages(topic, keep=()).where(~F.col("corrupt"))
+    return delivery.missing_messages(sent_messages(spark, feed), received, CHANGE_FIELDS)
+
+
+def unsent_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Sent changes that never arrived on the change topic."""
     t = Tables(spark, root)
-    sent = sent_messages(spark, cl.change_feed(t.log_after(), t.log_before()))
-    received = received_messages(t.change_topic())
-    if extra_received is not None:
-        received = received.unionByName(received_messages(extra_received))
-    received = received.where(~F.col("corrupt"))
-    return delivery.missing_messages(sent, received, CHANGE_FIELDS)
+    return undelivered(spark, cl.change_feed(t.log_after(), t.log_before()), t.change_topic())
 
 
-def resend(missing: DataFrame, topic: Target, partitions: int = TOPIC_PARTITIONS) -> None:
-    """Publish missing messages again, keyed by user like the original sends.
+def audit_and_resend(spark: SparkSession, feed: DataFrame, topic: Target, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Find the changes of ``feed`` that never arrived on ``topic`` and publish them there again.
 
-    File topics get the Kafka source's columns; the offset is left to the broker (null here).
+    Returns what was missing. They go to the topic that was audited, so the next audit finds them.
     """
+    missing = materialize(undelivered(spark, feed, topic.read(spark)))
     part = F.coalesce(F.pmod(F.col("user_id"), F.lit(partitions)), F.lit(0)).cast("int")
-    topic.append(missing.select(
-        "key", "value", F.lit("user-changes").alias("topic"), part.alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"), F.current_timestamp().alias("timestamp"),
-        F.lit(0).alias("timestampType"),
-    ))
-
-
-def audit_and_resend(spark: SparkSession, root: str) -> DataFrame:
-    """Sent changes that never arrived; they are published again to the topic folder of
-    this run, and an audit that also reads that folder reports nothing."""
-    missing = materialize(unsent_changes(spark, root))
-    resend(missing, Target("parquet", f"{run_folder(spark, 'audit_and_resend')}/topic"))
+    order = [F.col("log_time"), cl.feed_rank(F.col("source_log")), F.col("log_id")]
+    append_messages(missing.withColumn("partition", part), topic, order)
     return missing.select(*CHANGE_FIELDS)
 
 
@@ -205,7 +201,7 @@ def drop_redeliveries(spark: SparkSession, root: str, within_seconds: int = REDE
 def delivery_latency_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Per hour of log time: approximate median, 95th and 99th percentile delivery delay."""
     rec = received_messages(Tables(spark, root).change_topic())
-    timed = rec.select(F.col("timestamp"), wire.parse_wire_time(F.col("log_timestamp")).alias("log_time")).where(
+    timed = rec.select(F.col("timestamp"), parse_wire_time(F.col("log_timestamp")).alias("log_time")).where(
         F.col("log_time").isNotNull()
     )
     lat = (F.unix_micros("timestamp") - F.unix_micros("log_time")).cast("double") / F.lit(1000.0)

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lockstep.contracts import CHANGE_FIELDS
-from lockstep.functions import wire
 from lockstep.plans.defaults import RELAY_CURSOR, TOPIC_PARTITIONS
-from lockstep.plans.messages import sent_messages
+from lockstep.plans.messages import received_messages, sent_messages
 from lockstep.sources import changelog as cl
 from lockstep.sources.tables import Tables
 from lockstep.sources.targets import Target
@@ -89,9 +88,7 @@ def relay_poll(spark: SparkSession, feed: DataFrame, topic: Target, cursors: Tar
 
 def published(spark: SparkSession, topic: Target) -> DataFrame:
     """The relayed messages read back: decoded seven fields (time as text), key and value."""
-    rows = topic.read(spark)
-    m = wire.decode_message(F.col("value"))
-    return rows.select(*[m[f].alias(f) for f in CHANGE_FIELDS], "key", "value", "poll")
+    return received_messages(topic.read(spark), keep=("key", "value", "poll")).select(*CHANGE_FIELDS, "key", "value", "poll")
 
 
 def relay_change_log(spark: SparkSession, root: str) -> DataFrame:

@@ -12,12 +12,12 @@ import time
 import uuid
 from dataclasses import dataclass, field, replace
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-# Folders of a refreshed file store, named in the order of the refreshes.
-GENERATION = "store_generation"
+from lockstep.workspace import listed
+
+# Folders of a refreshed file store, named in the order of the refreshes, and the folder of their marks.
+GENERATION, GENERATIONS = "store_generation", "_generations"
 FILE_FORMATS = ("parquet", "json", "orc", "csv", "text")
 
 
@@ -35,24 +35,15 @@ class Target:
 
     def current(self, spark: SparkSession) -> "Target":
         """The target itself, or its newest generation if it was ever refreshed."""
-        rows = self._files(spark) if self.is_file else None
-        if rows is None or GENERATION not in rows.columns:
-            return self
-        newest = rows.agg(F.max(GENERATION)).first()[0]
-        return replace(self, path=f"{self.path.rstrip('/')}/{GENERATION}={newest}") if newest else self
-
-    def _files(self, spark: SparkSession) -> DataFrame | None:
-        """Everything under a file store's path, or nothing if it was never written."""
-        try:
-            return spark.read.format(self.format).options(**self.options).load(self.path)
-        except AnalysisException as error:
-            if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-                raise
-            return None
+        names = listed(spark, f"{self.path}/{GENERATIONS}") if self.is_file else []
+        return replace(self, path=self._generation(max(names))) if names else self
+
+    def _generation(self, name: str) -> str:
+        return f"{self.path.rstrip('/')}/{GENERATION}={name}"
 
     def exists(self, spark: SparkSession) -> bool:
         """False for a file store that was never written; tables of a database must exist."""
-        return not self.is_file or self._files(spark) is not None
+        return not self.is_file or bool(listed(spark, self.path))
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         """The store's rows; of a refreshed file store, those since the last refresh."""
@@ -84,14 +75,17 @@ class Target:
     def refreshed(self, df: DataFrame) -> "Target":
         """Replace the store's contents with ``df`` and return the target to read from now on.
 
-        Files: the rows go to a new generation folder under the path. Reads and appends by the
-        store's name use the newest one; older ones stay until their owner removes them. Databases: the named table
-        is dropped, recreated with the frame's schema and filled (``overwrite``).
+        Files: the rows go to a new generation folder under the path. Once it is complete, an empty
+        file with its name marks it as current. So readers never see a half-written store, and reading
+        opens no older generation; those stay until their owner removes them. Databases: the named
+        table is dropped, recreated with the frame's schema and filled (``overwrite``).
         """
         if self.is_file:
-            name = f"g{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
-            new = replace(self, path=f"{self.path.rstrip('/')}/{GENERATION}={name}")
+            spark, name = df.sparkSession, f"g{time.time_ns():020d}{uuid.uuid4().hex[:8]}"
+            new = replace(self, path=self._generation(name))
             new._write(df, "errorifexists")
+            mark = spark._jvm.org.apache.hadoop.fs.Path(f"{self.path.rstrip('/')}/{GENERATIONS}/{name}")
+            mark.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).create(mark).close()
             return new
         self._write(df, "overwrite")
         return self
@@ -126,8 +120,3 @@ def read_jdbc(spark: SparkSession, target: Target, predicate=None,
     pushes into the database's query."""
     df = Target(target.format, target.path, jdbc_read_options(target, partitioning)).read(spark)
     return df.where(predicate) if predicate is not None else df
-
-
-def write_jdbc(df: DataFrame, target: Target, mode: str = "append") -> None:
-    """Write rows to a relational table (append by default)."""
-    df.write.format(target.format).mode(mode).options(**target.options).save()

@@ -8,10 +8,12 @@ take per-partition offset ranges, as Kafka's batch source does with ``startingOf
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lockstep.operators.sequence import number_within
 from lockstep.sources.targets import Target
 
 TOPIC_COLUMNS = ("key", "value", "topic", "partition", "offset", "timestamp", "timestampType")
@@ -36,9 +38,29 @@ def offset_range(
     return messages.where(cond).select(*TOPIC_COLUMNS)
 
 
-def partition_numbers(messages: DataFrame) -> list[int]:
-    """The numbers of the partitions that hold messages, in order; an empty topic has partition 0."""
-    return sorted(r["partition"] for r in messages.select("partition").distinct().collect()) or [0]
+def append_messages(messages: DataFrame, topic: Target, order: Sequence[Column]) -> None:
+    """Publish ``messages(key, value, partition, ...)`` to a topic, each partition in ``order``.
+
+    A broker numbers them itself. In a file topic they get the offsets after the last one of their
+    partition, so that reading by offset and numbering by position go on working.
+    """
+    if not topic.is_file:
+        topic.append(messages.repartition("key").sortWithinPartitions("key", *order))
+        return
+    stored = topic.read(messages.sparkSession)
+    ends = stored.groupBy("partition").agg((F.max("offset") + 1).alias("_next"), F.max("topic").alias("topic"))
+    numbered = number_within(messages, ["partition"], order, "_position").join(ends, "partition", "left")
+    topic.append(
+        numbered.select(
+            "key",
+            "value",
+            "topic",
+            "partition",
+            (F.coalesce("_next", F.lit(0)) + F.col("_position") - 1).alias("offset"),
+            F.current_timestamp().cast(stored.schema["timestamp"].dataType).alias("timestamp"),
+            F.lit(0).alias("timestampType"),
+        )
+    )
 
 
 def read_kafka_range(
@@ -59,13 +81,19 @@ def read_kafka_range(
     return reader.load().select(*TOPIC_COLUMNS)
 
 
-def read_kafka_stream(spark: SparkSession, servers: str, topic: str, start: str = "earliest") -> DataFrame:
+def kafka_stream_options(servers: str, topic: str, start: str = "earliest", partitions: Sequence[int] | None = None) -> dict[str, str]:
+    """Options of Spark's Kafka stream source: the whole topic, or only the given partitions of it."""
+    chosen = {"subscribe": topic} if partitions is None else {"assign": json.dumps({topic: list(partitions)})}
+    return {"kafka.bootstrap.servers": servers, "startingOffsets": start, **chosen}
+
+
+def read_kafka_stream(spark: SparkSession, servers: str, topic: str, start: str = "earliest",
+                      partitions: Sequence[int] | None = None) -> DataFrame:
     """The change topic as a stream from Kafka, from its earliest offset by default; the columns
-    are the same as the file stand-in's, so every stream job runs on either."""
-    return (
-        spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic).option("startingOffsets", start).load().select(*TOPIC_COLUMNS)
-    )
+    are the same as the file stand-in's, so every stream job runs on either. With ``partitions``, the
+    stream reads only those, so that several streams can share a large topic."""
+    options = kafka_stream_options(servers, topic, start, partitions)
+    return spark.readStream.format("kafka").options(**options).load().select(*TOPIC_COLUMNS)
 
 
 def kafka_target(servers: str, topic: str):

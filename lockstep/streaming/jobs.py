@@ -2,30 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from lockstep.contracts import CHANGE_FIELDS, USER_FIELDS
-from lockstep.functions import wire
+from lockstep.functions.times import parse_wire_time
 from lockstep.operators import keyvalue as kv
 from lockstep.operators.capture import snapshot_at
+from lockstep.operators.delivery import drop_redeliveries
 from lockstep.operators.replicas import combine_states, live_rows, replica_state, winners
-from lockstep.plans.defaults import OLD_SNAPSHOT, REDELIVERY_SECONDS, TOPIC_PARTITIONS
+from lockstep.plans.defaults import OLD_SNAPSHOT, REDELIVERY_SECONDS
 from lockstep.plans.messages import received_messages, routed_messages, sent_messages
 from lockstep.plans.relay import in_send_order
 from lockstep.sources import changelog as cl
 from lockstep.sources.tables import Tables
-from lockstep.sources.topic import TOPIC_COLUMNS, partition_numbers
-from lockstep.streaming.sinks import CATCH_UP, append_rows, current_winners, run_to_end, save_winners
+from lockstep.sources.topic import TOPIC_COLUMNS
+from lockstep.streaming.sinks import CATCH_UP, append_rows, carry_over, current_winners, run_to_end, save_winners
 from lockstep.workspace import run_folder
 
 # The monitor keeps every window by default, so no message is dropped as late.
 MONITOR_LATENESS = None
-# Sent changes are expected on the topic within this bound, or they are reported lost.
-DELIVERY_BOUND_SECONDS = 3600
 
 
 def file_stream(spark: SparkSession, pattern: str, schema, max_files: int | None = None) -> DataFrame:
@@ -77,7 +74,7 @@ def minute_counts(topic: DataFrame, lateness: str | None = MONITOR_LATENESS) ->
     as ``"2 hours"`` a watermark evicts old windows and drops messages older than that.
     """
     rec = received_messages(topic).where(~F.col("corrupt"))
-    timed = rec.select(wire.parse_wire_time(F.col("log_timestamp")).alias("log_time"), "state").where(
+    timed = rec.select(parse_wire_time(F.col("log_timestamp")).alias("log_time"), "state").where(
         F.col("log_time").isNotNull()
     )
     if lateness:
@@ -149,83 +146,38 @@ def publish_feed(feed: DataFrame, topic: str, checkpoint: str, trigger: dict = C
 
 # --- drop redeliveries in the stream --------------------------------------------------------
 
-def partition_watermarks(topic: DataFrame, column: str, delay_seconds: int,
-                         partitions: Sequence[int] = range(TOPIC_PARTITIONS)) -> DataFrame:
-    """The topic with a watermark per partition, so that the slowest one sets the common mark.
-
-    Batches may hold the partitions in any mixture. One watermark over all of them would follow the
-    newest arrival, and drop what a partition that is read later still has to deliver. ``partitions``
-    are the numbers of all partitions; a message of any other one stops the stream.
-    """
-    number = F.col("partition")
-    unlisted = F.raise_error(F.concat(F.lit("message of unlisted topic partition "), F.coalesce(number.cast("string"), F.lit("null"))))
-    first, *others = partitions
-    parts = [topic.where(F.when(number.isin(*partitions), number == first).otherwise(unlisted))]
-    parts += [topic.where(number == p) for p in others]
-    return reduce(DataFrame.union, [p.withWatermark(column, f"{delay_seconds} seconds") for p in parts])
-
-
-def dedup_stream(topic: DataFrame, delay_seconds: int = REDELIVERY_SECONDS,
-                 partitions: Sequence[int] = range(TOPIC_PARTITIONS)) -> DataFrame:
-    """Drop copies (equal key and value bytes) arriving within the delay of the first copy.
-
-    The state per message lives until the arrival watermark passes it, so it stays bounded.
-    Every one of the topic's ``partitions`` has its own watermark, and arrival times increase within
-    a partition, so no message is late however the batches mix the partitions.
+def unique_messages(messages: DataFrame, within_seconds: int) -> dict[str, DataFrame]:
+    """Split a batch, earlier arrivals included, into new messages that are no copies and the arrivals
+    that a later message may still repeat: the last one of each message, while it is recent."""
+    new = drop_redeliveries(messages, within_seconds).where(~F.col("known"))
+    newest = messages.groupBy("partition").agg(F.max("timestamp").alias("newest"))
+    others = [c for c in messages.columns if c not in ("key", "value", "timestamp", "partition", "offset", "known")]
+    last = F.max(F.struct("timestamp", "partition", "offset", *others)).alias("last")
+    arrivals = messages.groupBy("key", "value").agg(last).select("key", "value", "last.*", F.lit(True).alias("known"))
+    recent = F.unix_micros(F.col("timestamp")) + within_seconds * 1_000_000 >= F.unix_micros(F.col("newest"))
+    # One row per partition of the topic.
+    return {
+        "unique": new.drop("known"),
+        "open": arrivals.join(F.broadcast(newest), "partition").where(recent).select(messages.columns),
+    }
+
+
+def dedup_stream(topic: DataFrame, folder: str, within_seconds: int = REDELIVERY_SECONDS, trigger: dict = CATCH_UP) -> StreamingQuery:
+    """Start writing a topic without redelivered copies to ``<folder>/unique``.
+
+    The result equals that of ``operators.delivery.drop_redeliveries``, wherever the batches begin
+    and however far one partition lags behind another. It needs what a broker promises: messages of
+    a partition come in the order of their offsets, and equal keys go to the same partition.
     """
-    marked = partition_watermarks(topic, "timestamp", delay_seconds, partitions)
-    return marked.dropDuplicatesWithinWatermark(["key", "value"])
+    messages = topic.select(*TOPIC_COLUMNS, F.lit(False).alias("known"))
+    return carry_over(messages, folder, lambda batch: unique_messages(batch, within_seconds), trigger)
 
 
 def stream_drop_redeliveries(spark: SparkSession, root: str) -> DataFrame:
-    """The topic stream without redelivered copies, as written by an exactly-once file sink."""
+    """The topic without redelivered copies, read as a stream."""
     folder = run_folder(spark, "stream_drop_redeliveries")
-    partitions = partition_numbers(Tables(spark, root).read("change_topic"))
-    unique = dedup_stream(table_stream(spark, root, "change_topic"), partitions=partitions)
-    run_to_end(append_rows(unique, f"{folder}/deduplicated", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/deduplicated").select(*TOPIC_COLUMNS)
-
-
-# --- audit delivery while both sides flow ---------------------------------------------------
-
-def _message_key() -> F.Column:
-    return F.to_json(F.struct(*[F.col(c) for c in CHANGE_FIELDS]), {"ignoreNullFields": "false"})
-
-
-def delivery_audit(sent: DataFrame, received: DataFrame, bound_seconds: int = DELIVERY_BOUND_SECONDS,
-                   partitions: Sequence[int] = range(TOPIC_PARTITIONS)) -> DataFrame:
-    """Sent changes with no equal received message within ``bound_seconds`` after their log time.
-
-    A time-bounded stream-stream left outer join: watermarks on both sides let Spark emit an
-    unmatched change once nothing can match it any more, and drop the state behind it.
-    Redelivered copies are dropped on the received side first, so one message delivered many
-    times is held and matched once. ``partitions`` are the numbers of the topic's partitions.
-    """
-    s = sent.select(_message_key().alias("s_key"), "log_time", *CHANGE_FIELDS).withWatermark(
-        "log_time", f"{bound_seconds} seconds"
-    )
-    r = (
-        received.where(~F.col("corrupt"))
-        .select(_message_key().alias("r_key"), F.col("timestamp").alias("arrival"), "partition")
-    )
-    r = partition_watermarks(r, "arrival", bound_seconds, partitions)
-    r = r.dropDuplicatesWithinWatermark(["r_key"]).drop("partition")
-    cond = (F.col("s_key") == F.col("r_key")) & F.col("arrival").between(
-        F.col("log_time") - F.expr("INTERVAL 1 MINUTE"), F.col("log_time") + F.expr(f"INTERVAL {bound_seconds} SECONDS")
-    )
-    joined = s.join(r, cond, "leftOuter")
-    return joined.where(F.col("r_key").isNull()).select("log_time", *CHANGE_FIELDS)
-
-
-def stream_delivery_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Changes reported lost by the streaming audit (those whose bound the watermark passed)."""
-    folder = run_folder(spark, "stream_delivery_audit")
-    sent = sent_messages(spark, feed_stream(spark, root))
-    received = received_messages(table_stream(spark, root, "change_topic"))
-    partitions = partition_numbers(Tables(spark, root).read("change_topic"))
-    lost = delivery_audit(sent, received, partitions=partitions)
-    run_to_end(append_rows(lost, f"{folder}/lost", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/lost")
+    run_to_end(dedup_stream(table_stream(spark, root, "change_topic"), folder))
+    return spark.read.parquet(f"{folder}/unique").select(*TOPIC_COLUMNS)
 
 
 # --- keep replicas in step with the validated change stream ---------------------------------

@@ -6,6 +6,7 @@ a closing event, which moves the partition's time past the last change.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,10 +17,12 @@ from lockstep.contracts import CHANGE_FIELDS, CHANGE_STATES, DELETE, USER_FIELDS
 from lockstep.functions import wire
 from lockstep.functions.json import as_long, as_text, is_object, object_fields, parse_json_text, unwrap_json_string, with_parsed
 from lockstep.operators.replicas import winners
+from lockstep.plans.defaults import TOPIC_PARTITIONS
+from lockstep.plans.messages import received_messages, sent_messages
 from lockstep.sources.documents import document_users
 from lockstep.sources.tables import Tables
-from lockstep.streaming.jobs import table_stream
-from lockstep.streaming.sinks import CATCH_UP, append_rows, current_winners, run_to_end, save_winners
+from lockstep.streaming.jobs import feed_stream, table_stream
+from lockstep.streaming.sinks import CATCH_UP, append_rows, carry_over, current_winners, open_rows, run_to_end, save_winners
 from lockstep.workspace import run_folder
 
 NUMBERED_FIELDS = ("seq", *CHANGE_FIELDS)
@@ -37,61 +40,83 @@ def numbered_changes(topic: DataFrame) -> DataFrame:
     return parsed.select(*kept, *typed, F.coalesce(is_object(F.col("_inner")), F.lit(False)).alias("readable"))
 
 
-def delivery_events(sent: DataFrame, topic: DataFrame) -> DataFrame:
-    """Both sides as ``partition, at, is_sent, change``; closing events and unreadable values have no change."""
-    change = F.struct(*NUMBERED_FIELDS)
-    out = sent.select("partition", F.col("sent_at").alias("at"), F.lit(True).alias("is_sent"), F.when(F.col("kind") == "change", change).alias("change"))
-    back = numbered_changes(topic).select(
-        "partition", F.col("timestamp").alias("at"), F.lit(False).alias("is_sent"), F.when(F.col("readable"), change).alias("change")
-    )
-    return out.unionByName(back)
+def delivery_events(sent: DataFrame, received: DataFrame, fields: Sequence[str]) -> DataFrame:
+    """Both sides as ``partition, at, is_sent, change``, from rows with a ``partition``, a time ``at``
+    and the ``fields`` of a change. Rows whose ``counts`` is false move the time on, but are no changes."""
+
+    def side(rows: DataFrame, is_sent: bool) -> DataFrame:
+        return rows.select("partition", "at", F.lit(is_sent).alias("is_sent"), F.when(F.col("counts"), F.struct(*fields)).alias("change"))
+
+    return side(sent, True).unionByName(side(received, False))
 
 
-def settle(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split events into changes now known to be lost, and events that later ones may still match.
+def numbered_events(sent: DataFrame, topic: DataFrame) -> DataFrame:
+    """The relay's own record and its topic as delivery events; closing events are no changes."""
+    out = sent.withColumns({"at": F.col("sent_at"), "counts": F.col("kind") == "change"})
+    back = numbered_changes(topic).withColumnsRenamed({"timestamp": "at", "readable": "counts"})
+    return delivery_events(out, back, NUMBERED_FIELDS)
+
+
+def settle(events: DataFrame, clock: str | None = "partition") -> dict[str, DataFrame]:
+    """Split events into changes that are ``lost`` and events that later ones may still match (``open``).
 
     Times never decrease within a partition of either side. So once both sides of a partition are more
     than ``DELIVERY_BOUND`` past a change, no message can match it any more. A partition that lags
-    behind only delays its own reports.
+    behind only delays its own reports. Without a ``clock`` column all partitions share one time, as
+    they do when there is nothing more to come.
     """
     newest = [F.max(F.when(side, F.col("at"))) for side in (F.col("is_sent"), ~F.col("is_sent"))]
     both = newest[0].isNotNull() & newest[1].isNotNull()
-    reached = events.groupBy("partition").agg(F.when(both, F.least(*newest)).alias("reached"))
+    events = events.withColumn("clock", F.col(clock) if clock else F.lit(0))
+    reached = events.groupBy("clock").agg(F.when(both, F.least(*newest)).alias("reached"))
     end = F.col("at") + F.expr(f"INTERVAL {DELIVERY_BOUND}")
-    timed = events.join(reached, "partition").withColumn("over", F.coalesce(end < F.col("reached"), F.lit(False)))
+    # One row per partition of the topic.
+    timed = events.join(F.broadcast(reached), "clock").withColumn("over", F.coalesce(end < F.col("reached"), F.lit(False)))
     due = timed.where(F.col("over") & F.col("is_sent") & F.col("change").isNotNull()).select(
         "partition", F.col("at").alias("sent_at"), F.col("change").alias("sent"), end.alias("until")
     )
     received = events.where(~F.col("is_sent") & F.col("change").isNotNull()).select("at", "change")
     in_time = F.col("at").between(F.col("sent_at"), F.col("until"))
     lost = due.join(received, F.col("sent").eqNullSafe(F.col("change")) & in_time, "left_anti")
-    return lost.select("sent.seq", "partition", "sent_at", *[f"sent.{f}" for f in CHANGE_FIELDS]), timed.where(~F.col("over")).select(events.columns)
+    return {"lost": lost.select("partition", "sent_at", "sent.*"), "open": timed.where(~F.col("over")).drop("clock", "reached", "over")}
 
 
 def audit_delivery(events: DataFrame, folder: str, trigger: dict = CATCH_UP) -> StreamingQuery:
     """Start the audit of streamed ``delivery_events``; each loss is written once, to ``<folder>/lost``.
 
-    Every batch takes over the open events of the one before it, so its work does not grow with the
-    length of the stream. A replayed batch overwrites its own output.
+    A partition from which nothing comes keeps its changes open; ``lost_changes`` reports those too.
     """
+    return carry_over(events, folder, settle, trigger)
 
-    def check(batch: DataFrame, batch_id: int) -> None:
-        if batch_id:
-            batch = batch.unionByName(batch.sparkSession.read.schema(batch.schema).parquet(f"{folder}/open/batch={batch_id - 1}"))
-        batch.persist()
-        for name, rows in zip(("lost", "open"), settle(batch)):
-            rows.write.mode("overwrite").parquet(f"{folder}/{name}/batch={batch_id}")
-        batch.unpersist()
 
-    return events.writeStream.foreachBatch(check).option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+def lost_changes(spark: SparkSession, folder: str, events: DataFrame) -> DataFrame:
+    """Every change that an audit of ``events`` found to be lost, if nothing more is to come.
+
+    These are the losses written so far, and those among the open changes. A partition that has
+    delivered nothing has no time of its own, so the other partitions' times count for it. If the
+    audit goes on later, it settles these changes itself, and each is still reported once.
+    """
+    last = settle(open_rows(spark, folder, events.schema), clock=None)["lost"]
+    return spark.read.schema(last.schema).parquet(f"{folder}/lost/batch=*").unionByName(last)
 
 
 def stream_audit_with_end_marker(spark: SparkSession, root: str) -> DataFrame:
     """Every change that was lost on its way, reported while both sides flow."""
     folder = run_folder(spark, "stream_audit_with_end_marker")
-    events = delivery_events(table_stream(spark, root, "relay_sent"), table_stream(spark, root, "relay_topic"))
+    events = numbered_events(table_stream(spark, root, "relay_sent"), table_stream(spark, root, "relay_topic"))
+    run_to_end(audit_delivery(events, folder))
+    return lost_changes(spark, folder, events).select("seq", "partition", "sent_at", *CHANGE_FIELDS)
+
+
+def stream_delivery_audit(spark: SparkSession, root: str, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
+    """Changes of the trigger logs that didn't reach the change topic within the bound."""
+    folder = run_folder(spark, "stream_delivery_audit")
+    number = F.coalesce(F.pmod(F.col("user_id"), F.lit(partitions)), F.lit(0)).cast("int")
+    sent = sent_messages(spark, feed_stream(spark, root)).withColumns({"partition": number, "at": F.col("log_time"), "counts": F.lit(True)})
+    back = received_messages(table_stream(spark, root, "change_topic"), keep=("partition", "timestamp"))
+    events = delivery_events(sent, back.withColumns({"at": F.col("timestamp"), "counts": ~F.col("corrupt")}), CHANGE_FIELDS)
     run_to_end(audit_delivery(events, folder))
-    return spark.read.parquet(f"{folder}/lost").drop("batch")
+    return lost_changes(spark, folder, events).select(F.col("sent_at").alias("log_time"), *CHANGE_FIELDS)
 
 
 def send_documents(changes: DataFrame, connect, batch_size: int = 1000) -> None:

@@ -6,12 +6,16 @@ again with the same two goes on where it stopped.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from lockstep.operators.replicas import combine_states
+from lockstep.workspace import listed
 
 # Runs a stream until it has caught up with its input, then stops; pass e.g.
 # {"processingTime": "1 minute"} to keep a stream running on live input.
@@ -29,6 +33,35 @@ def append_rows(rows: DataFrame, sink: str, checkpoint: str, trigger: dict = CAT
     )
 
 
+def carry_over(events: DataFrame, folder: str, work: Callable[[DataFrame], dict[str, DataFrame]], trigger: dict = CATCH_UP) -> StreamingQuery:
+    """Start a stream whose batches hand rows on to the next one.
+
+    ``work`` gets a batch with the ``open`` rows of the batch before it, and returns the rows to write
+    by the name of their folder, ``open`` among them. So the work per batch does not grow with the
+    length of the stream. A replayed batch reads the same rows again and overwrites its own output.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        if batch_id:
+            batch = batch.unionByName(open_rows(batch.sparkSession, folder, batch.schema, batch_id - 1))
+        batch.persist()
+        for name, rows in work(batch).items():
+            rows.write.mode("overwrite").parquet(f"{folder}/{name}/batch={batch_id}")
+        batch.unpersist()
+
+    return events.writeStream.foreachBatch(run).option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+
+
+def open_rows(spark: SparkSession, folder: str, schema: StructType, batch_id: int | None = None) -> DataFrame:
+    """The rows that a batch of ``carry_over`` handed on, by default the last batch."""
+    if batch_id is None:
+        batches = [int(name.partition("=")[2]) for name in listed(spark, f"{folder}/open") if name.startswith("batch=")]
+        if not batches:
+            return spark.createDataFrame([], schema)
+        batch_id = max(batches)
+    return spark.read.schema(schema).parquet(f"{folder}/open/batch={batch_id}")
+
+
 def run_to_end(*queries: StreamingQuery) -> None:
     """Wait for ``availableNow`` queries and surface their errors, if any."""
     for query in queries:

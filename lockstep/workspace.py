@@ -40,6 +40,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/lockstep/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def listed(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files and folders in a folder, none if it doesn't exist. No file is opened."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and cut its lineage.
 

@@ -103,12 +103,22 @@ def test_audit_after_resend_reports_nothing(spark, scratch):
     from lockstep.plans import messages
 
     root = oracle.data_root("sf0.01")
-    missing = messages.unsent_changes(spark, root)
-    n = missing.count()
-    assert n > 0
-    topic = Target("parquet", f"{scratch}/resent")
-    messages.resend(missing, topic)
-    assert messages.unsent_changes(spark, root, extra_received=topic.read(spark)).count() == 0
+    logs = [spark.read.parquet(f"{root}/user_log_{side}.parquet") for side in ("after", "before")]
+    given = spark.read.parquet(f"{root}/change_topic.parquet")
+    topic = Target("parquet", f"{scratch}/topic")
+    topic.append(given)
+    missing = messages.audit_and_resend(spark, change_feed(*logs), topic)
+    assert bag(missing) == bag(messages.unsent_changes(spark, root).select(missing.columns)) and not missing.isEmpty()
+    assert messages.audit_and_resend(spark, change_feed(*logs), topic).isEmpty()
+    # The topic goes on where it ended: no offset is used twice, and the new ones have no gaps.
+    ends = {r.partition: r.last for r in given.groupBy("partition").agg(F.max("offset").alias("last")).collect()}
+    whole = topic.read(spark)
+    assert whole.schema == given.schema and whole.count() == given.count() + missing.count()
+    new = [r for r in whole.collect() if r.offset > ends[r.partition]]
+    for p, last in ends.items():
+        offsets = sorted(r.offset for r in new if r.partition == p)
+        assert offsets == list(range(last + 1, last + 1 + len(offsets)))
+    assert len(new) == missing.count()
 
 
 def test_stream_routing_matches_batch_and_adds_up(spark, scratch):

@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from lockstep.plans import changes, loads, stores
+from lockstep.plans import changes, loads, messages, relay, stores
 from lockstep.sources.tables import Tables
 from tests import oracle
 from tests.test_reference_sql import CASES
@@ -36,6 +36,13 @@ def test_filters_reach_the_scan(spark):
     assert "StringStartsWith(archive,2024-03-04-)" in plan
 
 
+def test_messages_are_parsed_once(spark):
+    """Two calls per message: one for the value, one for an object inside a string."""
+    root = oracle.data_root("sf0.001")
+    for job in (messages.compare_by_position, relay.relay_change_log, messages.decode_changes):
+        assert len(re.findall(r"(?i)parse_?json\(", plan_of(job(spark, root)))) == 2
+
+
 def test_projection_reads_only_needed_columns(spark):
     root = oracle.data_root("sf0.001")
     plan = plan_of(stores.lookup_user(spark, root))

@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from lockstep.contracts import CHANGE_FIELDS
 from lockstep.plans import loads
 from lockstep.sources.targets import Target
 from lockstep.streaming import relay, sinks
@@ -28,12 +29,33 @@ def test_audit_survives_lagging_partitions_and_a_restart(spark, scratch):
         for name, table in tables.items():
             partition_files(table, f"{scratch}/{name}", first, last)
         sent, topic = (file_stream(spark, f"{scratch}/{n}", t.schema, max_files=1) for n, t in tables.items())
-        sinks.run_to_end(relay.audit_delivery(relay.delivery_events(sent, topic), f"{scratch}/audit"))
-    rows = spark.read.parquet(f"{scratch}/audit/lost").drop("batch").collect()
+        sinks.run_to_end(relay.audit_delivery(relay.numbered_events(sent, topic), f"{scratch}/audit"))
+    found = relay.lost_changes(spark, f"{scratch}/audit", relay.numbered_events(sent, topic))
+    rows = found.select("seq", "partition", "sent_at", *CHANGE_FIELDS).collect()
     expected = oracle.duckdb_rows(oracle.sql_of("stream_audit_with_end_marker"), root)
     assert oracle.bag(rows) == oracle.bag(expected), oracle.diff_report(rows, expected)
 
 
+def test_a_partition_that_delivers_nothing_is_reported(spark, scratch):
+    root = oracle.data_root("sf0.01")
+    sent, topic = (spark.read.parquet(f"{root}/{name}.parquet") for name in ("relay_sent", "relay_topic"))
+    sent.write.parquet(f"{scratch}/sent")
+    topic.where("partition != 1").write.parquet(f"{scratch}/topic")
+
+    def audit():
+        events = relay.numbered_events(*(file_stream(spark, f"{scratch}/{n}", t.schema) for n, t in (("sent", sent), ("topic", topic))))
+        sinks.run_to_end(relay.audit_delivery(events, f"{scratch}/audit"))
+        return [r.seq for r in relay.lost_changes(spark, f"{scratch}/audit", events).collect()]
+
+    before = audit()
+    silent = {r.seq for r in sent.where("partition = 1 AND kind = 'change'").collect()}
+    assert silent and silent <= set(before) and len(before) == len(set(before))
+    # The partition wakes up: what was only late is no loss any more, and nothing is reported twice.
+    topic.where("partition = 1").write.mode("append").parquet(f"{scratch}/topic")
+    expected = [row[0] for row in oracle.duckdb_rows(oracle.sql_of("stream_audit_with_end_marker"), root)]
+    assert sorted(audit()) == sorted(expected)
+
+
 def stand_in_collection(folder):
     """A stand-in for a document store: it logs its calls to files, in order of time."""
 

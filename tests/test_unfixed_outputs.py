@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lockstep.plans import activity, changes, loads, messages, relay
 from lockstep.streaming import jobs
+from lockstep.streaming.relay import stream_delivery_audit
 from tests import oracle
 
 ROOT_SCALE = "sf0.01"
@@ -118,7 +119,7 @@ def test_repaired_kv_replica_has_no_drift(spark):
 def test_stream_audit_reports_only_real_losses(spark):
     root = oracle.data_root(ROOT_SCALE)
     fields = ["user_id", "login", "gravatar_id", "avatar_url", "url", "state", "log_timestamp"]
-    lost = Counter(tuple(r) for r in jobs.stream_delivery_audit(spark, root).select(*fields).collect())
+    lost = Counter(tuple(r) for r in stream_delivery_audit(spark, root).select(*fields).collect())
     batch = Counter(tuple(r) for r in messages.unsent_changes(spark, root).select(*fields).collect())
     assert sum(lost.values()) > 0
     assert not (lost - batch)
