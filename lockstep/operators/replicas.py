@@ -73,13 +73,23 @@ def merge_state(
     changes nothing, because every key keeps the order of the change that won.
     """
     values = [f for f in fields if f != key]
-    new = changes.where(F.col("state").isin(*CHANGE_STATES)).select(
+    new = changes.where(F.col("state").isin(*CHANGE_STATES) & F.col(key).isNotNull()).select(
         change_order(order).cast(state.schema[ORDER].dataType).alias(ORDER), key, *values, "state"
     )
     both = state.select(ORDER, key, *values, "state").unionByName(new)
     return latest_per_key(both, key, F.col(ORDER), list(values) + ["state"])
 
 
+def merge_into_table(winners: DataFrame, table: str, key: str = "user_id") -> None:
+    """Fold winning changes into a replica state kept in a catalog table, rewriting only changed rows.
+
+    For table formats with row-level ``MERGE INTO``. The table has the columns of ``winners``. Like
+    ``combine_states``, it keeps the later change of each key, so late or repeated batches do no harm.
+    """
+    same, later = F.expr(f"{table}.{key} = changes.{key}"), F.expr(f"changes.{ORDER} > {table}.{ORDER}")
+    winners.alias("changes").mergeInto(table, same).whenMatched(later).updateAll().whenNotMatched().insertAll().merge()
+
+
 def live_rows(state: DataFrame, fields: Sequence[str] = USER_FIELDS) -> DataFrame:
     """The rows of a replica state that are alive (not deleted)."""
     return state.where(F.col("state") != DELETE).select(*fields)

@@ -13,7 +13,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -33,7 +33,7 @@ from lockstep.operators.bags import MISSING, SURPLUS, copy_counts, expand_copies
 from lockstep.operators.batches import align_columns, select_batch, tag_batch, untag_batch
 from lockstep.operators.replicas import latest_per_key
 from lockstep.plans.activity import activity_repos, activity_users
-from lockstep.sources.documents import read_repo_documents, read_user_documents, write_documents
+from lockstep.sources.documents import document_users, read_repo_documents, read_user_documents, write_documents
 from lockstep.sources.tables import Tables
 from lockstep.sources.targets import Target
 from lockstep.workspace import materialize, run_folder
@@ -178,16 +178,19 @@ def report_rows(spark: SparkSession, results: dict[str, Reconciliation]) -> Data
     )
 
 
-def write_fanout(rows: DataFrame, relational: Target, documents: Target, batch: str) -> None:
-    """Write one load to the relational table, then the document collection.
+def write_fanout(rows: DataFrame, relational: Target, documents: Target, batch: str) -> dict[str, int]:
+    """Write one load to the relational table, then the document collection; rows written per store.
 
     The rows are checkpointed once so both writes see the same bag without parsing the
-    archives twice. Not atomic: a failure between the writes leaves the second store behind,
-    which the reconciliation then repairs.
+    archives twice, and counted while they are written. Not atomic: a failure between the writes
+    leaves the second store behind, which the reconciliation then repairs.
     """
-    fixed = materialize(rows)
-    relational.append(fixed)
-    write_documents(fixed, documents, batch)
+    fixed, written = materialize(rows), {}
+    for store, write in (("relational", relational.append), ("document", lambda r: write_documents(r, documents, batch))):
+        seen = Observation()
+        write(fixed.observe(seen, F.count(F.lit(1)).alias("rows")))
+        written[store] = seen.get["rows"]
+    return written
 
 
 def relational_load_difference(spark: SparkSession, root: str, day: str = DEFAULT_LOAD_DAY,
@@ -219,16 +222,63 @@ def activity_load_repositories(spark: SparkSession, root: str, day: str = DEFAUL
     return relational.read(spark).select(*REPO_FIELDS)
 
 
-def repair_both_stores(spark: SparkSession, lines: DataFrame, relational: Target, documents: Target,
-                       day: str = DEFAULT_LOAD_DAY, tag: str = DEFAULT_LOAD_TAG) -> DataFrame:
-    """Reconcile one day's load with the relational table, then the document collection,
-    append the missing copies to each and report per store. The archives are parsed once."""
+def reconcile_relational(spark: SparkSession, lines: DataFrame, target: Target, report: Target,
+                         day: str = DEFAULT_LOAD_DAY, tag: str = DEFAULT_LOAD_TAG) -> DataFrame:
+    """Rows of one day's load that are missing from or surplus in the relational table.
+
+    The missing copies are appended, and ``report`` gets the row counts of both sides.
+    """
+    result = repair_relational(spark, relational_source(lines, day), target, tag)
+    report.append(report_rows(spark, {"relational": result}))
+    return result.diff
+
+
+def reconcile_documents(spark: SparkSession, lines: DataFrame, target: Target, report: Target,
+                        day: str = DEFAULT_LOAD_DAY, tag: str = DEFAULT_LOAD_TAG) -> DataFrame:
+    """The same as ``reconcile_relational`` for the document collection."""
+    result = repair_documents(spark, document_source(lines, day), target, tag)
+    report.append(report_rows(spark, {"document": result}))
+    return result.diff
+
+
+def complete_load(spark: SparkSession, users: DataFrame, relational: Target, documents: Target,
+                  tag: str) -> tuple[dict[str, Reconciliation], dict[str, Reconciliation]]:
+    """Write one load to the relational table, then the document collection, and read both back.
+
+    Each store gets the copies that it lacks of the rows its contract accepts: the whole load if it
+    is new, the rest if a load stopped half-way or lost rows. Returns each store's state as found
+    and as left.
+    """
+    found, left = {}, {}
+    for name, target, rows, append, repair in (
+        ("relational", relational, relational_rows(users), append_relational, repair_relational),
+        ("document", documents, document_rows(users), append_documents, repair_documents),
+    ):
+        if not target.exists(spark):
+            append(rows.limit(0), target, tag)  # A new store gets its columns before it is read.
+        found[name] = repair(spark, rows, target, tag)
+        left[name] = repair(spark, rows, target, tag) if found[name].missing_rows else found[name]
+    return found, left
+
+
+def publish_views(spark: SparkSession, relational: Target, documents: Target, view: str) -> None:
+    """Show readers both stores without the load tag, as ``<view>`` and ``<view>_documents``."""
+    untagged(relational.read(spark)).createOrReplaceTempView(view)
+    document_users(documents.read(spark)).drop(LOAD_TAG_COLUMN).createOrReplaceTempView(f"{view}_documents")
+
+
+def load_both_stores(spark: SparkSession, lines: DataFrame, relational: Target, documents: Target,
+                     day: str = DEFAULT_LOAD_DAY, tag: str = DEFAULT_LOAD_TAG, view: str = "users") -> DataFrame:
+    """The whole daily load: write both stores, read them back, and report what each one held and lacked.
+
+    The archives are parsed once. Readers see the load, through views without its tag, once both
+    stores hold all of it.
+    """
     users = materialize(activity_users(day_lines(lines, day)).select(*USER_FIELDS))
-    results = {
-        "relational": repair_relational(spark, relational_rows(users), relational, tag),
-        "document": repair_documents(spark, document_rows(users), documents, tag),
-    }
-    return report_rows(spark, results)
+    found, left = complete_load(spark, users, relational, documents, tag)
+    if not any(result.missing_rows for result in left.values()):
+        publish_views(spark, relational, documents, view)
+    return report_rows(spark, found)
 
 
 def repair_repositories(spark: SparkSession, lines: DataFrame, relational: Target, documents: Target, report: Target,
@@ -284,14 +334,7 @@ def load_three_stores(spark: SparkSession, lines: DataFrame, relational: Target,
     the expected and found counts per store.
     """
     users = materialize(activity_users(day_lines(lines, day)))
-    results = {}
-    for name, target, rows, append, repair in (
-        ("relational", relational, relational_rows(users), append_relational, repair_relational),
-        ("document", documents, document_rows(users), append_documents, repair_documents),
-    ):
-        append(rows.limit(0), target, tag)  # A new store gets its columns before it is read.
-        repair(spark, rows, target, tag)
-        results[name] = repair(spark, rows, target, tag)
+    _, results = complete_load(spark, users, relational, documents, tag)
     results["key_value"] = load_key_values(spark, users, key_values)
     report.append(report_rows(spark, results))
 

@@ -11,7 +11,7 @@ from lockstep.functions.times import parse_wire_time
 from lockstep.operators import keyvalue as kv
 from lockstep.operators.capture import snapshot_at
 from lockstep.operators.delivery import drop_redeliveries
-from lockstep.operators.replicas import combine_states, live_rows, replica_state, winners
+from lockstep.operators.replicas import combine_states, live_rows, merge_into_table, replica_state, winners
 from lockstep.plans.defaults import OLD_SNAPSHOT, REDELIVERY_SECONDS
 from lockstep.plans.messages import received_messages, routed_messages, sent_messages
 from lockstep.plans.relay import in_send_order
@@ -193,12 +193,13 @@ def replica_order():
     return [F.col("log_timestamp"), F.col("offset"), F.col("partition")]
 
 
-def sync_winners(changes: DataFrame, folder: str, connect=None, trigger: dict = CATCH_UP):
+def sync_winners(changes: DataFrame, folder: str, connect=None, trigger: dict = CATCH_UP, table: str | None = None):
     """Start the replica sync: a stateful aggregation keeps each user's winning change (order
     and tombstone) in the state store, and each micro-batch emits only the users it changed.
 
     The winners are kept under ``folder``; with ``connect`` their key-value writes also go to the live
-    store. Work per batch grows with the batch, not with the replica.
+    store, and with ``table`` they are merged into a replica state table of a format that supports
+    it. Work per batch grows with the batch, not with the replica.
     """
 
     def save(batch: DataFrame, batch_id: int) -> None:
@@ -206,6 +207,8 @@ def sync_winners(changes: DataFrame, folder: str, connect=None, trigger: dict =
         save_winners(batch, batch_id, folder)
         if connect is not None:
             kv.send_mutations(kv.mutations_from_winners(batch), connect)
+        if table is not None:
+            merge_into_table(batch, table)
         batch.unpersist()
 
     return (

@@ -226,3 +226,73 @@ def test_refresh_replaces_contents(spark, scratch):
     second = Target("parquet", f"{scratch}/users").refreshed(new)
     assert bag(first.read(spark)) == Counter({(1, "a", None, "u", "v"): 1})
     assert bag(second.read(spark)) == Counter({(2, "b", "", "u", "v"): 2})
+
+
+def made_up_day(spark):
+    actor = '{"actor": {"id": %d, "login": "%s", "gravatar_id": "", "avatar_url": null, "url": "u"}}'
+    bodies = [actor % (1, "a"), actor % (1, "a"), actor % (2, "b"), '{"actor": null}']
+    return spark.createDataFrame([(i, "2024-03-04-1.json", i, b) for i, b in enumerate(bodies)],
+                                 "line_id bigint, archive string, line_no int, body string")
+
+
+@pytest.mark.parametrize("stored", [0, 1])
+def test_daily_load_writes_both_stores_and_hides_the_tag(spark, scratch, stored):
+    relational, documents = Target("parquet", f"{scratch}/users"), Target("parquet", f"{scratch}/docs")
+    lines = made_up_day(spark)
+    if stored:  # A load that stopped after its first row.
+        loads.append_relational(loads.relational_source(lines, "2024-03-04").limit(1), relational)
+    view = f"loaded_{stored}"
+    report = {r.store: r for r in loads.load_both_stores(spark, lines, relational, documents, view=view).collect()}
+    assert (report["relational"].target_rows, report["relational"].missing_rows) == (stored, 3 - stored)
+    assert (report["document"].source_rows, report["document"].missing_rows) == (3, 3)
+    assert Counter(r.login for r in loads.tagged_rows(relational.read(spark)).collect()) == {"a": 2, "b": 1}
+    for name in (view, f"{view}_documents"):
+        assert "spark_temp" not in spark.table(name).columns and spark.table(name).count() == 3
+    again = loads.load_both_stores(spark, lines, relational, documents, view=view)
+    assert {(r.missing_rows, r.counts_match) for r in again.collect()} == {(0, True)}
+
+
+def test_an_incomplete_load_is_not_shown(spark, scratch):
+    class Lossy(Target):  # A store that accepts writes but keeps none of their rows.
+        def append(self, df, partition_by=None):
+            super().append(df.limit(0), partition_by)
+
+    stores = Lossy("parquet", f"{scratch}/users"), Target("parquet", f"{scratch}/docs")
+    loads.load_both_stores(spark, made_up_day(spark), *stores, view="incomplete")
+    assert not spark.catalog.tableExists("incomplete")
+
+
+def test_reconciliations_report_row_counts(spark, scratch):
+    lines, report = made_up_day(spark), Target("parquet", f"{scratch}/report")
+    users, docs = Target("parquet", f"{scratch}/users"), Target("parquet", f"{scratch}/docs")
+    loads.append_relational(loads.relational_source(lines, "2024-03-04").limit(2), users)
+    loads.append_documents(loads.document_source(lines, "2024-03-04").limit(1), docs)
+    assert loads.reconcile_relational(spark, lines, users, report).agg(F.sum("copies")).first()[0] == 1
+    assert loads.reconcile_documents(spark, lines, docs, report).agg(F.sum("copies")).first()[0] == 2
+    counts = {r.store: (r.source_rows, r.target_rows, r.missing_rows) for r in report.read(spark).collect()}
+    assert counts == {"relational": (3, 2, 1), "document": (3, 1, 2)}
+
+
+def test_fanout_counts_rows_while_writing(spark, scratch):
+    rows = loads.load_rows(made_up_day(spark), "2024-03-04")
+    written = loads.write_fanout(rows, Target("parquet", f"{scratch}/a"), Target("parquet", f"{scratch}/b"), "x")
+    assert written == {"relational": 4, "document": 4}
+
+
+def test_row_level_merge_keeps_the_later_change():
+    """A stand-in for a frame records the merge; file formats here have none."""
+    from lockstep.operators import replicas
+
+    calls = []
+
+    class Frame:
+        def __getattr__(self, name):
+            return lambda *given: calls.append((name, *map(str, given))) or self
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(replicas.F, "expr", str)
+        replicas.merge_into_table(Frame(), "state")
+    assert calls == [
+        ("alias", "changes"), ("mergeInto", "state", "state.user_id = changes.user_id"), ("whenMatched", "changes._order > state._order"),
+        ("updateAll",), ("whenNotMatched",), ("insertAll",), ("merge",),
+    ]
