@@ -6,7 +6,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lockstep.plans import activity, changes, drift, keyvalue, loads, messages, relay, stores
+from lockstep.plans import activity, changes, drift, keyvalue, loads, messages, relay, restore, stores, users
+from lockstep.streaming import drift as copies
 from lockstep.streaming import jobs as streams
 from lockstep.streaming import relay as numbered
 
@@ -41,6 +42,9 @@ JOBS: dict[str, Job] = {
     "refresh_user_target": stores.refresh_user_target,
     "collapse_user_documents": stores.collapse_user_documents,
     "audit_users_across_stores": drift.audit_users_across_stores,
+    "merge_activity_into_users": users.merge_activity_into_users,
+    "undo_user_changes": users.undo_user_changes,
+    "restore_damaged_documents": restore.restore_damaged_documents,
     "capture_after_images": changes.capture_after_images,
     "capture_before_images": changes.capture_before_images,
     "verify_capture_replay": changes.verify_capture_replay,
@@ -84,5 +88,6 @@ JOBS: dict[str, Job] = {
     "sync_replicas_stream": streams.sync_replicas_stream,
     "stream_validate_and_route": streams.stream_validate_and_route,
     "stream_audit_with_end_marker": numbered.stream_audit_with_end_marker,
+    "stream_store_drift": copies.stream_store_drift,
     "stream_document_sync": numbered.stream_document_sync,
 }

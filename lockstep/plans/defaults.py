@@ -11,3 +11,5 @@ RELAY_CURSOR = (datetime(2024, 3, 4, tzinfo=timezone.utc), 0)
 TOPIC_PARTITIONS = 4
 # A later copy of a message within this many seconds is a redelivery.
 REDELIVERY_SECONDS = 3600
+# Changes of the user table from this time on came from a faulty run and can be undone.
+FAULTY_FROM = datetime(2024, 3, 5, tzinfo=timezone.utc)

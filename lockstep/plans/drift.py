@@ -36,7 +36,8 @@ def key_value_users(pairs: DataFrame, members: DataFrame) -> DataFrame:
     ).select("user_id", "listed", F.struct(*USER_VALUE_FIELDS).alias("entries"))
 
 
-def _status(primary: Column, copy: Column, equal: Column) -> Column:
+def status(primary: Column, copy: Column, equal: Column) -> Column:
+    """How a copy of a user stands to the primary row: missing, surplus, different or ok."""
     return (
         F.when(primary & ~copy, "missing").when(~primary & copy, "surplus").when(primary & copy & ~equal, "different")
         .otherwise("ok")
@@ -58,8 +59,8 @@ def store_drift(primary: DataFrame, documents: DataFrame, key_values: DataFrame)
     known = wanted.isNotNull()
     judged = joined.select(
         "user_id",
-        _status(known, F.col("document").isNotNull(), F.col("document").eqNullSafe(wanted)).alias("document_status"),
-        _status(known, F.col("listed").isNotNull(), F.col("listed") & F.col("entries").eqNullSafe(entries)).alias("key_value_status"),
+        status(known, F.col("document").isNotNull(), F.col("document").eqNullSafe(wanted)).alias("document_status"),
+        status(known, F.col("listed").isNotNull(), F.col("listed") & F.col("entries").eqNullSafe(entries)).alias("key_value_status"),
     )
     return judged.where((F.col("document_status") != "ok") | (F.col("key_value_status") != "ok"))
 

@@ -33,23 +33,30 @@ def append_rows(rows: DataFrame, sink: str, checkpoint: str, trigger: dict = CAT
     )
 
 
-def carry_over(events: DataFrame, folder: str, work: Callable[[DataFrame], dict[str, DataFrame]], trigger: dict = CATCH_UP) -> StreamingQuery:
+def carry_over(events: DataFrame, folder: str, work: Callable[[DataFrame], dict[str, DataFrame]],
+               trigger: dict = CATCH_UP, updates: str | None = None) -> StreamingQuery:
     """Start a stream whose batches hand rows on to the next one.
 
     ``work`` gets a batch with the ``open`` rows of the batch before it, and returns the rows to write
     by the name of their folder, ``open`` among them. So the work per batch does not grow with the
     length of the stream. A replayed batch reads the same rows again and overwrites its own output.
+    A stream of changed results (an aggregation) names a folder for its ``updates``, which are then
+    read from there.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
+        if updates:
+            batch.write.mode("overwrite").parquet(f"{folder}/{updates}/batch={batch_id}")
+            rows = batch.sparkSession.read.schema(batch.schema).parquet(f"{folder}/{updates}/batch={batch_id}")
+        else:
+            rows = batch.persist()
         if batch_id:
-            batch = batch.unionByName(open_rows(batch.sparkSession, folder, batch.schema, batch_id - 1))
-        batch.persist()
-        for name, rows in work(batch).items():
+            rows = rows.unionByName(open_rows(batch.sparkSession, folder, batch.schema, batch_id - 1))
+        for name, rows in work(rows).items():
             rows.write.mode("overwrite").parquet(f"{folder}/{name}/batch={batch_id}")
         batch.unpersist()
 
-    return events.writeStream.foreachBatch(run).option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    return events.writeStream.outputMode("update" if updates else "append").foreachBatch(run).option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
 
 
 def open_rows(spark: SparkSession, folder: str, schema: StructType, batch_id: int | None = None) -> DataFrame:

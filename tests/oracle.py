@@ -15,7 +15,7 @@ SQL_DIRS = (LIBRARY / "plans", LIBRARY / "streaming")
 
 TABLES = (
     "event_lines user_rows user_docs user_snapshots user_log_after user_log_before change_topic "
-    "kv_pairs kv_members repo_rows repo_docs relay_sent relay_topic"
+    "kv_pairs kv_members repo_rows repo_docs relay_sent relay_topic copy_writes"
 ).split()
 
 
