@@ -70,8 +70,8 @@ def _strict(kind: str, value: Column) -> Column:
     return F.length(digits(value)).between(10, 15)
 
 
-def _valid(kind: str) -> Column:
-    return F.filter(kind, lambda s: _strict(kind, s["value"]))
+def _valid(spans: Column, kind: str) -> Column:
+    return F.filter(spans, lambda s: _strict(kind, s["value"]))
 
 
 def _votes(span: Column) -> dict[str, Column]:
@@ -113,12 +113,15 @@ class SpanClassifier:
         return 1 / (1 + F.exp(-total))
 
 
-def find(docs: DataFrame) -> DataFrame:
-    """Add to ``docs(text, ...)`` the strict spans per kind and the ``candidates`` beside them."""
-    texts = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    found = find_spans(texts, "text", PATTERNS | CANDIDATES, NEEDS)
-    kept = found.withColumns({kind: _valid(kind) for kind in KINDS})
-    return kept.withColumn("candidates", apart_from(F.concat(*CANDIDATES), F.concat(*KINDS))).drop(*CANDIDATES)
+def find(docs: DataFrame, into: str = "personal") -> DataFrame:
+    """Add to ``docs(text, ...)`` a column of the strict spans per kind and the ``candidates`` beside them."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    rows = docs.withColumn(into, F.struct(*[s.alias(k) for k, s in find_spans(text, PATTERNS | CANDIDATES, NEEDS).items()]))
+    strict = {k: _valid(F.col(into)[k], k) for k in KINDS}
+    loose = F.concat(*[F.col(into)[c] for c in CANDIDATES]).alias("candidates")
+    rows = rows.withColumn(into, F.struct(*[s.alias(k) for k, s in strict.items()], loose))
+    free = apart_from(F.col(into)["candidates"], F.concat(*[F.col(into)[k] for k in KINDS]))
+    return rows.withColumn(into, F.col(into).withField("candidates", free))
 
 
 def train(found: DataFrame, steps: int = 400) -> SpanClassifier:
@@ -126,7 +129,7 @@ def train(found: DataFrame, steps: int = 400) -> SpanClassifier:
 
     Only counts per shape and vote combination reach the driver: at most 4 times 81 rows.
     """
-    spans = found.select(F.explode("candidates").alias("span"))
+    spans = found.select(F.explode("personal.candidates").alias("span"))
     votes = spans.select(_shape(F.col("span")).alias("shape"), *[v.alias(n) for n, v in _votes(F.col("span")).items()])
     rows = votes.groupBy("shape", *LABELERS).agg(F.count(F.lit(1)).alias("spans")).collect()
     counts = sorted(((r["shape"], tuple(r[n] for n in LABELERS)), r["spans"]) for r in rows)
@@ -146,14 +149,16 @@ def train(found: DataFrame, steps: int = 400) -> SpanClassifier:
     return SpanClassifier(tuple(shapes), weights)
 
 
-def personal_data(docs: DataFrame, classifier: SpanClassifier | None = None, min_probability: float = MIN_PROBABILITY) -> DataFrame:
-    """Add the strict spans (``email``, ``ip``, ``card``, ``phone``) and the ``added`` ones to each row.
+def personal_data(docs: DataFrame, classifier: SpanClassifier | None = None, min_probability: float = MIN_PROBABILITY,
+                  into: str = "personal") -> DataFrame:
+    """Add a column of spans: the strict ones (``email``, ``ip``, ``card``, ``phone``) and the ``added`` ones.
 
-    Without a classifier one is trained on these documents first.
+    Without a classifier one is trained on these documents first. ``into`` names the new column.
     """
-    found = find(docs)
-    model = classifier or train(found)
-    return found.withColumn("added", F.filter("candidates", lambda s: model.probability(s) >= min_probability)).drop("candidates")
+    model = classifier or train(find(docs.select("text")))
+    found = find(docs, into)
+    added = F.filter(F.col(into)["candidates"], lambda s: model.probability(s) >= min_probability)
+    return found.withColumn(into, F.struct(*[F.col(into)[k].alias(k) for k in KINDS], added.alias("added")))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
@@ -161,9 +166,8 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
 
     Null texts stay null. Other columns pass through unchanged.
     """
-    rows = docs.select(F.struct("*").alias("row"), F.col("text").alias("text"))
-    found = personal_data(rows)
-    spans = labelled({k: F.col(k) for k in (*KINDS, "added")})
+    found = personal_data(docs.select(F.struct("*").alias("row"), F.col("text").alias("text")))
+    spans = labelled({k: F.col("personal")[k] for k in (*KINDS, "added")})
     clean = found.select("row", "text", spans.alias("spans")).select("row", masked(F.col("text"), F.col("spans")).alias("clean"))
-    changed = {"text": F.when(F.col("row.text").isNotNull(), F.col("clean")), "n_chars": F.length("clean").cast("long")}
+    changed = {"text": F.col("clean"), "n_chars": F.length(F.coalesce("clean", F.lit(""))).cast("long")}
     return clean.select(*[changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns])

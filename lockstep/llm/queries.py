@@ -35,12 +35,12 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data per document: counts and a digest of the strict matches, and all spans."""
     found = pii.personal_data(_table(spark, root, "documents").select("doc_id", "text"))
-    base = {k: F.col(k) for k in pii.KINDS}
+    base = {k: F.col("personal")[k] for k in pii.KINDS}
     return found.select(
         "doc_id",
-        *[F.size(k).cast("long").alias(f"n_{k}") for k in pii.KINDS],
+        *[F.size(spans).cast("long").alias(f"n_{k}") for k, spans in base.items()],
         F.sha2(written(labelled(base)), 256).alias("base_sha256"),
-        written(labelled(base | {"personal": F.col("added")})).alias("spans"),
+        written(labelled(base | {"personal": F.col("personal.added")})).alias("spans"),
     )
 
 
@@ -100,12 +100,12 @@ def find_license_notices(spark: SparkSession, root: str) -> DataFrame:
 def find_secret_strings(spark: SparkSession, root: str) -> DataFrame:
     """Secrets per document: counts and a digest of the strict matches, and all spans."""
     found = secrets.find_secrets(_table(spark, root, "documents").select("doc_id", "text"))
-    base = {k: F.col(k) for k in secrets.KINDS}
+    base = {k: F.col("secrets")[k] for k in secrets.KINDS}
     return found.select(
         "doc_id",
-        *[F.size(k).cast("long").alias(f"n_{k}") for k in secrets.KINDS],
+        *[F.size(spans).cast("long").alias(f"n_{k}") for k, spans in base.items()],
         F.sha2(written(labelled(base)), 256).alias("base_sha256"),
-        written(labelled(base | {"random": F.col("random")})).alias("spans"),
+        written(labelled(base | {"random": F.col("secrets.random")})).alias("spans"),
     )
 
 

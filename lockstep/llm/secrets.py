@@ -76,19 +76,19 @@ def log_ratio(string: Column, ratios: list[float]) -> Column:
     return let(F.transform(F.split(string, ""), lambda c: F.instr(F.lit(ALPHABET), c) - 1), total)
 
 
-def find_secrets(docs: DataFrame, ratios: list[float] | None = None) -> DataFrame:
-    """Add the strict spans (``assign``, ``access``, ``hex``) and the ``random`` ones to each row.
+def find_secrets(docs: DataFrame, ratios: list[float] | None = None, into: str = "secrets") -> DataFrame:
+    """Add a column of spans: the strict ones (``assign``, ``access``, ``hex``) and the ``random`` ones.
 
-    Without a table of ratios one is trained on these documents first.
+    Without a table of ratios one is trained on these documents first. ``into`` names the new column.
     """
     table = ratios or train(docs)
-    texts = docs.withColumn("text", F.coalesce("text", F.lit("")))
-    found = find_spans(texts, "text", PATTERNS | {"random": TOKEN}, {"access": "AKIA"})
-    strict = found.withColumns(
-        {
-            "assign": F.filter("assign", lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 1)) >= MIN_VALUE),
-            "access": F.filter("access", lambda s: F.length(s["value"]) >= MIN_ACCESS),
-        }
-    )
-    free = apart_from(F.col("random"), F.concat(*KINDS))
-    return strict.withColumn("random", F.filter(free, lambda s: log_ratio(s["value"], table) >= MIN_LOG_RATIO))
+    spans = find_spans(F.coalesce(F.col("text"), F.lit("")), PATTERNS | {"random": TOKEN}, {"access": "AKIA"})
+    rows = docs.withColumn(into, F.struct(*[s.alias(k) for k, s in spans.items()]))
+    strict = {
+        "assign": F.filter(F.col(into)["assign"], lambda s: F.length(F.regexp_extract(s["value"], ASSIGN, 1)) >= MIN_VALUE),
+        "access": F.filter(F.col(into)["access"], lambda s: F.length(s["value"]) >= MIN_ACCESS),
+        "hex": F.col(into)["hex"],
+    }
+    rows = rows.withColumn(into, F.struct(*[s.alias(k) for k, s in strict.items()], F.col(into)["random"].alias("random")))
+    free = apart_from(F.col(into)["random"], F.concat(*[F.col(into)[k] for k in KINDS]))
+    return rows.withColumn(into, F.col(into).withField("random", F.filter(free, lambda s: log_ratio(s["value"], table) >= MIN_LOG_RATIO)))

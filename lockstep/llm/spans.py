@@ -1,58 +1,79 @@
 """Places of pattern matches inside texts, as DataFrame expressions.
 
 Positions are code points from zero, ends exclusive. Patterns must match at least one character.
+Running sums and maxima over the matches take one pass for each doubling of their number, so a text
+that is full of matches costs little more per match than any other.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lockstep.functions.arrays import let
 
 CONTEXT = 24
-SPANS = "array<struct<start:int,end:int,value:string,before:string,after:string>>"
+SPAN = "struct<start:int,end:int,value:string,before:string,after:string>"
+# Texts are cut in pieces of this many characters before parts of them are copied.
+PIECE = 256
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each integer of an array combined with all before it, for sums and maxima.
+
+    After each pass an element covers twice as many before it.
+    """
+
+    def widen(current: Column, distance: Column) -> Column:
+        def add(value: Column, i: Column) -> Column:
+            return F.when(i >= distance, combine(value, F.get(current, i - distance))).otherwise(value)
 
+        return F.when(F.size(current) > distance, F.transform(current, add)).otherwise(current)
 
-def find_spans(texts: DataFrame, text: str, patterns: dict[str, str], needs: dict[str, str] | None = None) -> DataFrame:
-    """Add one column of spans per pattern: leftmost matches that do not overlap.
+    distances = F.array(*[F.lit(1 << doubling) for doubling in range(31)])
+    return F.aggregate(distances, values.cast("array<int>"), widen)
+
+
+def find_spans(text: Column, patterns: dict[str, str], needs: dict[str, str] | None = None) -> dict[str, Column]:
+    """One array of spans per pattern: leftmost matches that do not overlap.
 
     ``needs`` names a character without which a pattern cannot match; texts that lack it skip
     the pattern. The text around the matches is split off only where there are matches.
     """
     needs = needs or {}
-    found = {}
-    for name, pattern in patterns.items():
-        matches = F.regexp_extract_all(F.col(text), F.lit(pattern), F.lit(0))
-        found[name] = F.when(F.contains(F.col(text), F.lit(needs[name])), matches) if name in needs else matches
-    matched = texts.withColumns(found)
-    return matched.withColumns({name: _placed(F.col(text), F.col(name), p) for name, p in patterns.items()})
-
-
-def _placed(text: Column, matches: Column, pattern: str) -> Column:
-    """Starts and ends, by adding up the lengths of the matches and of the pieces between them."""
-    empty = F.array().cast(SPANS)
-    start = F.struct(F.lit(0).alias("i"), F.lit(0).alias("at"), F.split(text, pattern, -1).alias("pieces"), empty.alias("spans"))
-
-    def step(state: Column, match: Column) -> Column:
-        piece = F.get(state["pieces"], state["i"])
-        begin = state["at"] + F.length(piece)
-        end = begin + F.length(match)
-        span = F.struct(
-            begin.alias("start"),
-            end.alias("end"),
-            match.alias("value"),
-            F.right(piece, F.lit(CONTEXT)).alias("before"),
-            F.left(F.get(state["pieces"], state["i"] + 1), F.lit(CONTEXT)).alias("after"),
-        )
-        return F.struct(
-            (state["i"] + 1).alias("i"),
-            end.alias("at"),
-            state["pieces"].alias("pieces"),
-            F.concat(state["spans"], F.array(span)).alias("spans"),
-        )
+    none = F.array().cast(f"array<{SPAN}>")
+
+    def found(name: str, pattern: str) -> Column:
+        matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+        spans = let(matches, lambda m: F.when(F.size(m) > 0, _placed(m, F.split(text, pattern, -1))).otherwise(none))
+        return F.when(F.contains(text, F.lit(needs[name])), spans).otherwise(none) if name in needs else spans
+
+    return {name: found(name, pattern) for name, pattern in patterns.items()}
 
-    return F.when(F.size(matches) > 0, F.aggregate(matches, start, step, lambda s: s["spans"])).otherwise(empty)
+
+def _placed(matches: Column, pieces: Column) -> Column:
+    """Spans of the matches, by adding up their lengths and those of the pieces between them."""
+
+    def measure(parts: Column) -> Column:
+        steps = F.transform(parts["matches"], lambda m, i: F.length(m) + F.length(F.get(parts["pieces"], i)))
+        return F.struct(parts["matches"].alias("matches"), parts["pieces"].alias("pieces"), running(steps, lambda a, b: a + b).alias("ends"))
+
+    def spans(parts: Column) -> Column:
+        def span(match: Column, i: Column) -> Column:
+            end = F.get(parts["ends"], i)
+            return F.struct(
+                (end - F.length(match)).alias("start"),
+                end.alias("end"),
+                match.alias("value"),
+                F.right(F.get(parts["pieces"], i), F.lit(CONTEXT)).alias("before"),
+                F.left(F.get(parts["pieces"], i + 1), F.lit(CONTEXT)).alias("after"),
+            )
+
+        return F.transform(parts["matches"], span)
+
+    return let(let(F.struct(matches.alias("matches"), pieces.alias("pieces")), measure), spans)
 
 
 def labelled(spans: dict[str, Column]) -> Column:
@@ -76,15 +97,28 @@ def written(spans: Column) -> Column:
 
 
 def apart_from(spans: Column, others: Column) -> Column:
-    """The spans that overlap none of the others."""
+    """The spans that overlap none of the others, by their ends.
 
-    def apart(pair: Column) -> Column:
-        def free(s: Column) -> Column:
-            return ~F.exists(pair["others"], lambda o: (s["start"] < o["end"]) & (o["start"] < s["end"]))
+    Both are sorted into one sequence, the spans by their ends and the others by their starts. The
+    others before a span begin before it ends; it is free if the farthest of them ends before it begins.
+    """
+    own = F.transform(spans, lambda s: F.struct(s["end"].alias("at"), F.lit(0).alias("other"), F.lit(0).alias("reach"), s.alias("span")))
+    fixed = F.transform(
+        others, lambda o: F.struct(o["start"].alias("at"), F.lit(1).alias("other"), o["end"].alias("reach"), F.lit(None).cast(SPAN).alias("span"))
+    )
 
-        return F.filter(pair["spans"], free)
+    def free(row: Column) -> Column:
+        def kept(entry: Column, i: Column) -> Column:
+            return F.when((entry["other"] == 0) & (F.get(row["reached"], i) <= entry["span"]["start"]), entry["span"])
 
-    return let(F.struct(spans.alias("spans"), others.alias("others")), apart)
+        return F.filter(F.transform(row["entries"], kept), lambda s: s.isNotNull())
+
+    def reach(entries: Column) -> Column:
+        reached = running(F.transform(entries, lambda e: e["reach"]), F.greatest)
+        return F.struct(entries.alias("entries"), reached.alias("reached"))
+
+    none = F.array().cast(f"array<{SPAN}>")
+    return let(spans, lambda s: F.when(F.size(s) > 0, let(let(F.sort_array(F.concat(own, fixed)), reach), free)).otherwise(none))
 
 
 def masked(text: Column, spans: Column) -> Column:
@@ -92,16 +126,25 @@ def masked(text: Column, spans: Column) -> Column:
 
     Spans are sorted by start; one that begins inside an earlier span only lengthens it.
     """
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-
-    def step(state: Column, s: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, F.greatest(s["start"] - state["at"], F.lit(0)))
-        mark = F.when(s["start"] >= state["at"], F.concat(gap, F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
-        return F.struct(
-            F.greatest(state["at"], s["end"]).alias("at"), F.concat(state["parts"], F.array(mark)).alias("parts")
-        )
-
-    def finish(state: Column) -> Column:
-        return F.concat(F.array_join(state["parts"], ""), F.substring(text, state["at"] + 1, F.length(text)))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, finish)).otherwise(text)
+    def part(pieces: Column, start: Column, end: Column) -> Column:
+        """The text from ``start`` to ``end``, without counting characters from the beginning."""
+        first, last = F.floor(start / PIECE).cast("int"), F.floor(end / PIECE).cast("int")
+        head, rest = F.get(pieces, first), start % PIECE + 1
+        whole = F.slice(pieces, first + 2, F.greatest(last - first - 1, F.lit(0)))
+        tail = F.coalesce(F.left(F.get(pieces, last), end % PIECE), F.lit(""))
+        apart = F.concat(F.substring(head, rest, F.lit(PIECE)), F.array_join(whole, ""), tail)
+        return F.coalesce(F.when(first == last, F.substring(head, rest, end - start)).otherwise(apart), F.lit(""))
+
+    def replace(row: Column) -> Column:
+        def mark(s: Column, i: Column) -> Column:
+            done = F.when(i > 0, F.get(row["reached"], i - 1)).otherwise(0)
+            return F.when(s["start"] >= done, F.concat(part(row["pieces"], done, s["start"]), F.lit("<"), s["kind"], F.lit(">"))).otherwise("")
+
+        end = F.get(row["reached"], F.size(row["spans"]) - 1)
+        return F.concat(F.array_join(F.transform(row["spans"], mark), ""), part(row["pieces"], end, row["length"]))
+
+    pieces = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))
+    reached = running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    row = F.struct(pieces.alias("pieces"), F.length(text).alias("length"), spans.alias("spans"), reached.alias("reached"))
+    return F.when(F.size(spans) > 0, let(row, replace)).otherwise(text)

@@ -185,7 +185,7 @@ def test_personal_data_spans(spark):
         "or 4111111111111112, call +1 (555) 010-9999. a@b.c_d@e.f " + "9" * 3000
     )
     docs = spark.createDataFrame([(1, text), (2, None), (3, "nothing here"), (3, "nothing here")], "doc_id int, text string")
-    rows = pii.personal_data(docs).select("doc_id", *pii.KINDS, written(labelled({k: F.col(k) for k in pii.KINDS})).alias("all"))
+    rows = pii.personal_data(docs).select("doc_id", "personal.*", written(labelled({k: F.col("personal")[k] for k in pii.KINDS})).alias("all"))
     got = {r["doc_id"]: r for r in rows.collect()}
     values = {k: [s["value"] for s in got[1][k]] for k in pii.KINDS}
     assert values == {
@@ -204,7 +204,7 @@ def test_secret_spans(spark, docs):
     key = "AKIA" + "B3" * 8
     text = f'Token = "{digest}" and {key}, password: short, api_key:=x, Zq8+fT1xVb93LmKp0RwYs7Hd/4uN nothing'
     rows = docs.select("doc_id", "text").union(spark.createDataFrame([(900, text)], "doc_id bigint, text string"))
-    got = {r["doc_id"]: r for r in secrets.find_secrets(rows).collect()}
+    got = {r["doc_id"]: r for r in secrets.find_secrets(rows).select("doc_id", "secrets.*").collect()}
     found = {k: [s["value"] for s in got[900][k]] for k in (*secrets.KINDS, "random")}
     assert found == {"assign": [f'Token = "{digest}'], "access": [key], "hex": [digest], "random": ["Zq8+fT1xVb93LmKp0RwYs7Hd/4uN"]}
     assert not any(got[r][k] for r in range(7, 13) for k in (*secrets.KINDS, "random"))
@@ -255,7 +255,7 @@ OPERATORS = {
     "quality": quality.document_quality, "near duplicates": simhash.near_duplicates, "packing": packing.pack,
     "licences": licenses.find_licenses, "passages": substrings.drop_repeated_passages, "strings": suffixes.drop_repeated_strings,
     "personal data": pii.mask_personal_data, "one of each": simhash.keep_one, "good": quality.keep_good,
-    "secrets": lambda d: secrets.find_secrets(d.select("doc_id", "text")),
+    "secrets": secrets.find_secrets,
     "leaks": lambda d: contamination.drop_contaminated(d, d.select(F.col("doc_id").alias("item_id"), "text").limit(3)),
 }
 
