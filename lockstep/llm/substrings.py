@@ -9,7 +9,8 @@ the documents, and every word under a marked window goes.
 Windows count as equal if their hashes are (64 bits of the anchor and 48 of the window); their words
 are not compared. Only whole windows are, so a word that differs ends a passage exactly there.
 Defined cases: a null text has no words; texts shorter than a window stay whole; rows that share a
-``doc_id`` are the same document, and an equal window at the same place in it is no repetition;
+``doc_id`` and text are the same document, and an equal window at the same place in it is no
+repetition; documents that share a ``doc_id`` but not the text keep all their words;
 documents without an id are returned as they are; an empty table gives an empty result.
 """
 
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lockstep.llm.windows import HASH_BYTES, RUNS, Common, Sequence, common_grams, copies, covered, mix, occurring_again, packed
+from lockstep.llm.windows import HASH_BYTES, RUNS, Common, Sequence, common_grams, copies, covered, mix, occurring_again, of_single_texts, packed
 
 WINDOW_WORDS = 20
 NODE_WORDS = 6
@@ -86,7 +87,7 @@ def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     spans = earlier_windows(docs).groupBy(F.col("doc_id").alias("span_id")).agg(
         F.collect_list(F.struct("first", "last")).alias("spans")
     )
-    texts = docs.select("doc_id", "text")
+    texts, spans = docs.select("doc_id", "text"), of_single_texts(spans, docs)
     marked = texts.join(spans, texts["doc_id"] == spans["span_id"], "left").select("doc_id", "text", "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -12,9 +12,9 @@ Strings are grouped by hashes in two steps; no suffix array is built and nothing
 The marks are joined with the documents, and the covered bytes go. Strings are compared by hashes
 of 64 bits for stretches, and of 48 bits within a bucket for single strings.
 
-Defined cases: a null text has no bytes; shorter texts stay whole; rows that share a ``doc_id`` are
-the same document, and an equal string at the same place in it is no repetition; documents without
-an id are returned as they are; an empty table gives an empty result.
+Defined cases: a null text has no bytes; shorter texts stay whole; rows that share a ``doc_id`` and
+text are the same document, and an equal string at the same place in it is no repetition; documents
+that share a ``doc_id`` but not the text keep all their bytes, as do those without an id; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.llm.windows import RUNS, Common, Sequence, common_grams, copies, covered, mix, occurring_again, packed
+from lockstep.llm.windows import RUNS, Common, Sequence, common_grams, copies, covered, mix, occurring_again, of_single_texts, packed
 from lockstep.workspace import materialize
 
 LENGTH = 400
@@ -117,7 +117,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
 
 def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept, kept_sha256``: what is left, as bytes."""
-    spans = _spans(repeated_strings(docs))
+    spans = of_single_texts(_spans(repeated_strings(docs)), docs)
     texts = docs.select("doc_id", "text")
     marked = texts.join(spans, texts["doc_id"] == spans["span_id"], "left").select("doc_id", "text", "spans")
     fields = [("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()), ("kept_sha256", pa.string())]

@@ -114,6 +114,13 @@ def common_grams(docs: DataFrame, read: Callable[[str | None], Sequence], gram:
     return np.sort(found.to_numpy(np.int64).view(np.uint64))
 
 
+def of_single_texts(spans: DataFrame, docs: DataFrame) -> DataFrame:
+    """The rows of ``spans(span_id, ...)`` whose document id stands for one text only."""
+    text = F.xxhash64("text")
+    texts = docs.groupBy(F.col("doc_id").alias("span_id")).agg(F.min(text).alias("least"), F.max(text).alias("most"))
+    return spans.join(texts.where("least != most").select("span_id"), "span_id", "left_anti")
+
+
 def packed(hashes: np.ndarray) -> bytes:
     """Hashes cut to ``HASH_BYTES`` bytes; they only have to differ among windows with one anchor."""
     return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()

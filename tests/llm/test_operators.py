@@ -10,8 +10,11 @@ import os
 import re
 import random
 import struct
+import zlib
 from collections import Counter, defaultdict
+from itertools import product
 
+import numpy as np
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -274,6 +277,71 @@ def test_repeated_rows_do_not_remove_each_other(odd):
     assert {r["n_removed"] for r in suffixes.drop_repeated_strings(twice).collect()} == {0}
 
 
+def test_texts_that_share_an_id_are_not_cut(spark):
+    long = prose(200)
+    table = spark.createDataFrame([(1, long), (2, long), (2, prose(200)), (3, long)], "doc_id bigint, text string")
+    removed = Counter((r["doc_id"], r["n_removed"]) for r in substrings.drop_repeated_passages(table).collect())
+    assert removed == Counter({(1, 0): 1, (2, 0): 2, (3, 200): 1})
+    assert {r["n_removed"] for r in suffixes.drop_repeated_strings(table).where("doc_id = 2").collect()} == {0}
+
+
+def test_toxicity_features_and_scores_equal_brute_force(spark, docs):
+    def hashes(text):
+        plain = "".join(c.lower() if c.isascii() and c.isalnum() or not c.isascii() else " " for c in text or "")
+        one = [zlib.crc32(w) for w in plain.encode().split()]
+        pairs = [(a * 0x9E3779B1 ^ b) % 2**32 for a, b in zip(one, one[1:])]
+        return one + pairs + [(a * 0x85EBCA77 ^ b * 0x9E3779B1) % 2**32 for a, b in zip(one, one[2:])]
+
+    texts = {r["doc_id"]: (r["text"] or "").replace("Ä", "ä").replace("Z", "z") for r in docs.collect()}
+    assert all(sorted(toxicity.features(t)) == sorted(hashes(t)) for t in texts.values())
+    known = sorted({h for d in (7, 9, 11) for h in hashes(texts[d])})[::3]
+    weights = {h: (h % 7 - 3) / 10 for h in known}
+    model = np.array(known, np.uint32), np.array(list(weights.values())), -0.5
+    lowered = docs.withColumn("text", F.replace(F.replace("text", F.lit("Ä"), F.lit("ä")), F.lit("Z"), F.lit("z")))
+    for row in toxicity.score(lowered, model).collect():
+        total = -0.5 + sum(weights.get(h, 0) for h in set(hashes(texts[row["doc_id"]])))
+        assert row["score"] == pytest.approx(sigmoid(total))
+
+
+def test_toxicity_of_an_empty_table(spark, docs):
+    none = docs.limit(0)
+    model = toxicity.train(none, none.select("doc_id", F.lit(1).alias("label")))
+    assert toxicity.score(none, model).isEmpty()
+    assert {r["score"] for r in toxicity.score(docs, model).collect()} == {0.5}
+
+
+def test_license_phrases_equal_brute_force(spark):
+    parts = ["MIT", "license", "License,", "GNU", "general", "public", "apache", "cc", "by", "CC-BY", "cc by-nc", "Ärger", "v2.0", "the", "\n", "-", "gnu general public license"]
+    texts = [" ".join(RNG.choice(parts) for _ in range(RNG.randint(0, 60))) for _ in range(150)] + [None, ""]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for row in licenses.find_licenses(table).collect():
+        words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (texts[row["doc_id"]] or "").translate({c: c + 32 for c in range(65, 91)}))
+        found = [(i, label) for i in range(len(words)) for phrase, label in licenses.BASE.items() if words[i : i + phrase.count(" ") + 1] == phrase.split()]
+        assert (row["n_words"], sorted(row["starts"]), row["base_labels"]) == (len(words), [i for i, _ in found], sorted({label for _, label in found}))
+        assert set(row["base_labels"]) <= set(row["labels"]) and 0 <= row["score"] <= 1
+
+
+def test_contained_items_equal_brute_force(spark):
+    def shingles(text):
+        words = re.findall(r"[^\W_]+", (text or "").lower())
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    items = {i: prose(RNG.choice([3, 5, 8, 20, 60])) for i in range(40)}
+    held = {}
+    for i in range(120):
+        words = RNG.choice(list(items.values())).split()
+        for _ in range(RNG.randint(0, 3)):
+            words[RNG.randrange(len(words))] = "changed"
+        held[i] = f"{prose(RNG.randint(0, 50))} {' '.join(words).upper()}, {prose(RNG.randint(0, 50))}"
+    expected = {}
+    for (doc, text), (item, wanted) in product(held.items(), items.items()):
+        need = shingles(wanted)
+        if need and len(need & shingles(text)) >= 0.8 * len(need):
+            expected[doc, item] = len(need & shingles(text))
+    tables = [spark.createDataFrame(list(rows.items()), f"{key} int, text string") for rows, key in ((held, "doc_id"), (items, "item_id"))]
+    assert {(r["doc_id"], r["item_id"]): r["n_found"] for r in contamination.contaminated(*tables).collect()} == expected
+
+
 def test_pipeline_keeps_clean_documents(spark, docs, scratch):
     clean = [(1000 + i, prose(80), "en", "s", 0) for i in range(30)]
     leak = prose(30)
