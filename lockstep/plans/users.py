@@ -23,6 +23,7 @@ from lockstep.sources.tables import Tables
 from lockstep.sources.targets import Target
 from lockstep.workspace import materialize, run_folder
 
+
 def replace_users(old: DataFrame, new: DataFrame, users: Target, after: Target, before: Target, at: datetime) -> None:
     """Write a new version of the user table, and log the new and old values of the users that differ."""
     after.append(capture_after_images(old, new, at))
