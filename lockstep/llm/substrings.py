@@ -1,13 +1,19 @@
 """Remove passages of 20 words and more that also occur earlier in the corpus.
 
-Every window of words is grouped by its anchor, the gram in it with the smallest hash among those
-that are not common. Neighbouring windows with the same anchor travel as one row. A shuffle brings
-all windows with one anchor together. There, windows with equal hashes are ordered by their source
-coordinates (document, then start), and all but the earliest are marked. The marks are joined with
-the documents, and every word under a marked window goes.
-
-Windows count as equal if their hashes are (64 bits of the anchor and 48 of the window); their words
-are not compared. Only whole windows are, so a word that differs ends a passage exactly there.
+The corpus is read as a de Bruijn graph: every 20 consecutive words are an edge between two nodes of
+19 words. A node is a junction if its occurrences have different neighbours, or if a document that
+shares it begins or ends there. Between two junctions a path doesn't branch, so all its edges occur
+in the same places. Each path is compacted to one row per place: its first edge and its source
+coordinates (document, start, end). Paths with equal first edges are joined, the coordinates verify
+that they have the same length, and all but the earliest go.
+
+To find the junctions, nodes are grouped by their anchor, the gram in them with the smallest hash
+among those that are not common. Neighbouring nodes with the same anchor travel as one row, with one
+node more at each end. A node wrongly taken for a junction only cuts a path in two. So an anchor
+with more rows than a task may hold needs no other treatment: all its nodes become junctions, and
+the joins, which spread by edge, decide.
+
+Words are compared by hashes: 40 bits per node beside 64 of its anchor, and 64 per edge.
 Defined cases: a null text has no words; texts shorter than a window stay whole; rows that share a
 ``doc_id`` and text are the same document, and an equal window at the same place in it is no
 repetition; documents that share a ``doc_id`` but not the text keep all their words;
@@ -22,14 +28,21 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.llm.windows import HASH_BYTES, RUNS, Common, Sequence, common_grams, copies, covered, mix, occurring_again, of_single_texts, packed
+from lockstep.llm.windows import Common, Sequence, common_grams, covered, mix, of_single_texts, packed, unpacked
+from lockstep.workspace import materialize
 
 WINDOW_WORDS = 20
-NODE_WORDS = 6
-NAMES = ["anchor", "doc_id", "first", "last", "hashes"]
+GRAM_WORDS = 6
+NODE_BYTES = 5
+# Rows of one anchor that a task holds at a time.
+HELD_ROWS = 1 << 17
+# A first edge with more than this share of all paths is joined by broadcast; there are fewer than 10,000.
+HOT_SHARE = 1e-4
+PATHS = "anchor bigint, doc_id bigint, first int, source bigint, nodes binary"
+JUNCTIONS = "doc_id bigint, first int, offset int, edge bigint, source bigint"
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -41,50 +54,134 @@ def _sequence(text: str | None) -> Sequence:
     return Sequence(np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)))
 
 
-def paths(docs: DataFrame, window: int = WINDOW_WORDS, node: int = NODE_WORDS) -> DataFrame:
-    """``anchor, doc_id, first, last, hashes``: the edges through each node of each document.
+def paths(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
+    """``anchor, doc_id, first, source, nodes``: neighbouring nodes that share an anchor.
 
-    A path that repeats an earlier one of the same batch has no hashes and a spread-out anchor.
+    Equal rows of one batch have a common ``source``. Only the first of them has ``nodes``; the others
+    have a spread-out anchor, so that a very common passage sends one row per batch to its anchor.
     """
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    shared = docs.sparkSession.sparkContext.broadcast(common_grams(rows, _sequence, node))
+    shared = docs.sparkSession.sparkContext.broadcast(common_grams(rows, _sequence, gram))
+    node = window - 1
 
-    def compact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = Common(shared.value)
         for batch in batches:
-            batch = batch.sort_by("doc_id")
             found: list[list[np.ndarray]] = []
             blobs: list[bytes] = []
             for row, text in enumerate(batch.column(1)):
                 sequence = _sequence(text.as_py())
                 if sequence.size < window:
                     continue
-                anchor, _, first, last = sequence.anchored(window, node, common)
-                path = mix(anchor ^ sequence.spans(first, last + window))
-                found.append([anchor, path, np.full(len(first), row), first, last])
-                data = packed(sequence.windows(window))
-                blobs += [data[a * HASH_BYTES : b * HASH_BYTES] for a, b in zip(first.tolist(), (last + 1).tolist())]
+                anchor, _, first, last = sequence.anchored(node, gram, common)
+                begin, end = np.maximum(first - 1, 0), np.minimum(last + window, sequence.size)
+                at_end = (first == 0) + 2 * (last + node == sequence.size)
+                content = mix(anchor ^ sequence.spans(begin, end)) + at_end.astype(np.uint64)
+                found.append([anchor, content, np.full(len(first), row), first])
+                data = packed(np.pad(sequence.windows(node), 1), NODE_BYTES)
+                blobs += [data[a * NODE_BYTES : b * NODE_BYTES] for a, b in zip(first.tolist(), (last + 3).tolist())]
             if not found:
                 continue
-            anchor, path, row, first, last = map(np.concatenate, zip(*found))
+            anchor, content, row, first = map(np.concatenate, zip(*found))
             doc = batch.column(0).to_numpy()[row]
-            known = copies(path, doc, first)
-            anchor = np.where(known, mix(path + np.arange(len(path), dtype=np.uint64)), anchor)
-            columns = [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(first, pa.int32()), pa.array(last, pa.int32())]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(blobs, pa.binary(), mask=known)], NAMES)
-
-    return rows.mapInArrow(compact, "anchor bigint, doc_id bigint, first int, last int, hashes binary")
+            _, earliest, group, times = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
+            origin = earliest[group]
+            source = mix(content ^ mix(doc[origin].view(np.uint64) ^ mix(first[origin].astype(np.uint64))))
+            copy = origin != np.arange(len(origin))
+            anchor = np.where(copy, mix(content + np.arange(len(content), dtype=np.uint64)), anchor)
+            columns = [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(first, pa.int32())]
+            columns += [pa.array(source.view(np.int64), mask=times[group] == 1), pa.array(blobs, pa.binary(), mask=copy)]
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "first", "source", "nodes"])
+
+    return rows.mapInArrow(read, PATHS)
+
+
+def _by_anchor(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[tuple[pa.Table, bool]]:
+    """Rows sorted by anchor as tables of whole anchors, or of parts of one with over ``held`` rows (False)."""
+    rest, crowded = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([*rest, batch])
+        anchors, rest = rows["anchor"].to_numpy(), []
+        more = 0 if crowded is None else int(np.searchsorted(anchors, crowded, "right"))
+        if more:
+            yield rows.slice(0, more), False
+        if more == len(rows):
+            continue
+        begin = int(np.searchsorted(anchors, anchors[-1]))
+        if begin > more:
+            yield rows.slice(more, begin - more), True
+        crowded = anchors[-1] if len(rows) - begin > held else None
+        if crowded is None:
+            rest = rows.slice(begin).to_batches()
+        else:
+            yield rows.slice(begin), False
+    if rest:
+        yield pa.Table.from_batches(rest), True
+
+
+def _branching(rows: pa.Table, whole: bool) -> pa.Table:
+    """The junctions among the nodes of some anchors, and the copies that wait for those of their source."""
+    rows = rows.combine_chunks()
+    data = rows["nodes"].to_pylist()
+    counts = np.fromiter((len(d or b"") // NODE_BYTES for d in data), np.int64, len(data))
+    nodes = unpacked(np.frombuffer(b"".join(filter(None, data)), np.uint8), NODE_BYTES)
+    row = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = np.flatnonzero((place > 0) & (place < counts[row] - 1))
+    row, before, after = row[at], nodes[at - 1], nodes[(at + 1) % max(1, len(nodes))]
+    key = mix(nodes[at] ^ mix(rows["anchor"].to_numpy().view(np.uint64))[row])
+    _, earliest, group = np.unique(key, return_index=True, return_inverse=True)
+    origin = earliest[group]
+    differs = (before != before[origin]) | (after != after[origin]) | (before == 0) | (after == 0)
+    shared = np.bincount(group, 1 + rows["source"].is_valid().to_numpy()[row]) > 1
+    found = np.flatnonzero((shared & (np.bincount(group, differs) > 0))[group] | (not whole))
+    copies = np.flatnonzero(counts == 0)
+    taken, waits = np.concatenate([row[found], copies]), np.arange(len(found) + len(copies)) >= len(found)
+    none = np.zeros(len(copies), np.int64)
+    offset, edge = np.concatenate([place[at][found] - 1, none]), np.concatenate([mix(key ^ mix(after))[found].view(np.int64), none])
+    own = rows.select(["doc_id", "first", "source"]).take(pa.array(taken)).combine_chunks()
+    columns = [own["doc_id"], own["first"], pa.array(offset, pa.int32(), mask=waits), pa.array(edge, mask=waits), own["source"]]
+    return pa.Table.from_arrays(columns, ["doc_id", "first", "offset", "edge", "source"])
+
+
+def junctions(docs: DataFrame, held: int = HELD_ROWS) -> DataFrame:
+    """``doc_id, start, edge``: each place of each junction, with the edge that leaves it there."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, whole in _by_anchor(batches, held):
+            yield from _branching(rows, whole).to_batches()
+
+    met = paths(docs).repartition("anchor").sortWithinPartitions("anchor")
+    marks = materialize(met.mapInArrow(find, JUNCTIONS))
+    own = marks.where("edge IS NOT NULL")
+    of_source = own.where("source IS NOT NULL").select("source", "offset", "edge").distinct()
+    copied = marks.where("edge IS NULL").select("doc_id", "first", "source").join(of_source, "source")
+    return own.select("doc_id", "first", "offset", "edge").unionByName(copied.drop("source")).select(
+        "doc_id", (F.col("first") + F.col("offset")).alias("start"), "edge"
+    )
 
 
-def earlier_windows(docs: DataFrame) -> DataFrame:
-    """``doc_id, first, last``: runs of window starts whose words also occur earlier."""
-    met = paths(docs).repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first")
-    return met.mapInArrow(lambda batches: occurring_again(batches, with_first=False), RUNS)
+def earlier_passages(docs: DataFrame, held: int = HELD_ROWS) -> DataFrame:
+    """``doc_id, first, last, source``: runs of window starts whose words also occur earlier, and where."""
+    places = junctions(docs, held).repartition("doc_id").distinct()
+    end = F.lead("start").over(Window.partitionBy("doc_id").orderBy("start")) - 1
+    compact = materialize(places.select("edge", "doc_id", F.col("start").alias("first"), end.alias("last")).where("last >= first"))
+    place = F.struct("doc_id", "first", "last")
+    sources = compact.groupBy("edge").agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("places")).where("places > 1")
+    is_hot = F.col("places") > HOT_SHARE * compact.count()
+    hot = F.broadcast(sources.where(is_hot))
+    others = compact.join(hot, "edge", "left_anti").join(sources.where(~is_hot), "edge")
+    same_length = F.col("last") - F.col("first") == F.col("source.last") - F.col("source.first")
+    return compact.join(hot, "edge").unionByName(others).where(same_length & (place != F.col("source"))).select(
+        "doc_id", "first", "last", "source"
+    )
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:
     """``doc_id, n_words, n_removed, kept``: the words that stay, joined by single spaces."""
-    spans = earlier_windows(docs).groupBy(F.col("doc_id").alias("span_id")).agg(
+    spans = earlier_passages(docs).groupBy(F.col("doc_id").alias("span_id")).agg(
         F.collect_list(F.struct("first", "last")).alias("spans")
     )
     texts, spans = docs.select("doc_id", "text"), of_single_texts(spans, docs)

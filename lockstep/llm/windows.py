@@ -121,14 +121,14 @@ def of_single_texts(spans: DataFrame, docs: DataFrame) -> DataFrame:
     return spans.join(texts.where("least != most").select("span_id"), "span_id", "left_anti")
 
 
-def packed(hashes: np.ndarray) -> bytes:
-    """Hashes cut to ``HASH_BYTES`` bytes; they only have to differ among windows with one anchor."""
-    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES].tobytes()
+def packed(hashes: np.ndarray, width: int = HASH_BYTES) -> bytes:
+    """Hashes cut to ``width`` bytes; they only have to differ among windows with one anchor."""
+    return hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
 
 
-def unpacked(data: np.ndarray) -> np.ndarray:
-    wide = np.zeros((len(data) // HASH_BYTES, 8), np.uint8)
-    wide[:, :HASH_BYTES] = data.reshape(-1, HASH_BYTES)
+def unpacked(data: np.ndarray, width: int = HASH_BYTES) -> np.ndarray:
+    wide = np.zeros((len(data) // width, 8), np.uint8)
+    wide[:, :width] = data.reshape(-1, width)
     return wide.view("<u8").ravel()
 
 
