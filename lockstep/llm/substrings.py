@@ -3,17 +3,16 @@
 The corpus is read as a de Bruijn graph: every 20 consecutive words are an edge between two nodes of
 19 words. A node is a junction if its occurrences have different neighbours, or if a document that
 shares it begins or ends there. Between two junctions a path doesn't branch, so all its edges occur
-in the same places. Each path is compacted to one row per place: its first edge and its source
-coordinates (document, start, end). Paths with equal first edges are joined, the coordinates verify
-that they have the same length, and all but the earliest go.
+in the same documents, in the same order. So a path is compacted to its first edge: if that also
+occurs earlier, by its source coordinates (document, then start), the whole path goes.
 
 To find the junctions, nodes are grouped by their anchor, the gram in them with the smallest hash
 among those that are not common. Neighbouring nodes with the same anchor travel as one row, with one
-node more at each end. A node wrongly taken for a junction only cuts a path in two. So an anchor
-with more rows than a task may hold needs no other treatment: all its nodes become junctions, and
-the joins, which spread by edge, decide.
+node more at each end. A node wrongly taken for a junction only cuts a path in two. So if an anchor
+has more rows than a task may hold, all its nodes become junctions, and a join by edge finds the
+earliest place of each. Junctions are then joined to paths by their coordinates, and paths with texts.
 
-Words are compared by hashes: 40 bits per node beside 64 of its anchor, and 64 per edge.
+Words are compared by hashes: 64 bits per edge, and 40 for the neighbours of a node.
 Defined cases: a null text has no words; texts shorter than a window stay whole; rows that share a
 ``doc_id`` and text are the same document, and an equal window at the same place in it is no
 repetition; documents that share a ``doc_id`` but not the text keep all their words;
@@ -31,18 +30,14 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.llm.windows import Common, Sequence, common_grams, covered, mix, of_single_texts, packed, unpacked
-from lockstep.workspace import materialize
+from lockstep.llm.windows import Common, Sequence, common_grams, copies, covered, mix, of_single_texts, packed, unpacked
+from lockstep.workspace import run_folder
 
 WINDOW_WORDS = 20
 GRAM_WORDS = 6
 NODE_BYTES = 5
 # Rows of one anchor that a task holds at a time.
 HELD_ROWS = 1 << 17
-# A first edge with more than this share of all paths is joined by broadcast; there are fewer than 10,000.
-HOT_SHARE = 1e-4
-PATHS = "anchor bigint, doc_id bigint, first int, source bigint, nodes binary"
-JUNCTIONS = "doc_id bigint, first int, offset int, edge bigint, source bigint"
 
 
 def split_words(text: str | None) -> list[bytes]:
@@ -55,10 +50,10 @@ def _sequence(text: str | None) -> Sequence:
 
 
 def paths(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -> DataFrame:
-    """``anchor, doc_id, first, source, nodes``: neighbouring nodes that share an anchor.
+    """``anchor, doc_id, first, nodes``: neighbouring nodes that share an anchor.
 
-    Equal rows of one batch have a common ``source``. Only the first of them has ``nodes``; the others
-    have a spread-out anchor, so that a very common passage sends one row per batch to its anchor.
+    Rows that repeat an earlier one of the same batch need no comparison. Only the first of several in
+    succession is sent, without nodes and with a spread-out anchor.
     """
     rows = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
     shared = docs.sparkSession.sparkContext.broadcast(common_grams(rows, _sequence, gram))
@@ -67,6 +62,7 @@ def paths(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         common = Common(shared.value)
         for batch in batches:
+            batch = batch.sort_by("doc_id")
             found: list[list[np.ndarray]] = []
             blobs: list[bytes] = []
             for row, text in enumerate(batch.column(1)):
@@ -84,16 +80,13 @@ def paths(docs: DataFrame, window: int = WINDOW_WORDS, gram: int = GRAM_WORDS) -
                 continue
             anchor, content, row, first = map(np.concatenate, zip(*found))
             doc = batch.column(0).to_numpy()[row]
-            _, earliest, group, times = np.unique(content, return_index=True, return_inverse=True, return_counts=True)
-            origin = earliest[group]
-            source = mix(content ^ mix(doc[origin].view(np.uint64) ^ mix(first[origin].astype(np.uint64))))
-            copy = origin != np.arange(len(origin))
-            anchor = np.where(copy, mix(content + np.arange(len(content), dtype=np.uint64)), anchor)
-            columns = [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(first, pa.int32())]
-            columns += [pa.array(source.view(np.int64), mask=times[group] == 1), pa.array(blobs, pa.binary(), mask=copy)]
-            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "first", "source", "nodes"])
+            known = copies(content, doc, first)
+            anchor = np.where(known, mix(content + np.arange(len(content), dtype=np.uint64)), anchor)
+            columns = [pa.array(anchor.view(np.int64)), pa.array(doc), pa.array(first, pa.int32()), pa.array(blobs, pa.binary(), mask=known)]
+            continued = known & np.append(False, known[:-1]) & (np.diff(row, prepend=-1) == 0)
+            yield pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "first", "nodes"]).filter(pa.array(~continued))
 
-    return rows.mapInArrow(read, PATHS)
+    return rows.mapInArrow(read, "anchor bigint, doc_id bigint, first int, nodes binary")
 
 
 def _by_anchor(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[tuple[pa.Table, bool]]:
@@ -121,62 +114,75 @@ def _by_anchor(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[tuple[p
         yield pa.Table.from_batches(rest), True
 
 
-def _branching(rows: pa.Table, whole: bool) -> pa.Table:
-    """The junctions among the nodes of some anchors, and the copies that wait for those of their source."""
-    rows = rows.combine_chunks()
+def _junctions(rows: pa.Table, whole: bool) -> pa.Table:
+    """``doc_id, start, repeats, edge`` of the junctions among the nodes of some anchors.
+
+    ``repeats`` tells whether the edge that leaves the node also occurs earlier. If the rows are not
+    ``whole`` anchors, that is open and ``edge`` is set. Junctions that change nothing are left out.
+    """
     data = rows["nodes"].to_pylist()
     counts = np.fromiter((len(d or b"") // NODE_BYTES for d in data), np.int64, len(data))
     nodes = unpacked(np.frombuffer(b"".join(filter(None, data)), np.uint8), NODE_BYTES)
     row = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
     at = np.flatnonzero((place > 0) & (place < counts[row] - 1))
-    row, before, after = row[at], nodes[at - 1], nodes[(at + 1) % max(1, len(nodes))]
-    key = mix(nodes[at] ^ mix(rows["anchor"].to_numpy().view(np.uint64))[row])
-    _, earliest, group = np.unique(key, return_index=True, return_inverse=True)
-    origin = earliest[group]
-    differs = (before != before[origin]) | (after != after[origin]) | (before == 0) | (after == 0)
-    shared = np.bincount(group, 1 + rows["source"].is_valid().to_numpy()[row]) > 1
-    found = np.flatnonzero((shared & (np.bincount(group, differs) > 0))[group] | (not whole))
-    copies = np.flatnonzero(counts == 0)
-    taken, waits = np.concatenate([row[found], copies]), np.arange(len(found) + len(copies)) >= len(found)
-    none = np.zeros(len(copies), np.int64)
-    offset, edge = np.concatenate([place[at][found] - 1, none]), np.concatenate([mix(key ^ mix(after))[found].view(np.int64), none])
-    own = rows.select(["doc_id", "first", "source"]).take(pa.array(taken)).combine_chunks()
-    columns = [own["doc_id"], own["first"], pa.array(offset, pa.int32(), mask=waits), pa.array(edge, mask=waits), own["source"]]
-    return pa.Table.from_arrays(columns, ["doc_id", "first", "offset", "edge", "source"])
+    row, before, after = row[at], nodes[at - 1], nodes[at + 1]
+    docs, firsts = rows["doc_id"].to_numpy(), rows["first"].to_numpy()
+    doc, start = docs[row], firsts[row] + place[at] - 1
+    node = mix(nodes[at] ^ mix(rows["anchor"].to_numpy().view(np.uint64))[row])
+    edge = mix(node ^ mix(after))
+    if whole:
+        _, earliest, group = np.unique(node, return_index=True, return_inverse=True)
+        origin = earliest[group]
+        differs = (before != before[origin]) | (after != after[origin]) | (before == 0) | (after == 0)
+        found = np.flatnonzero(((np.bincount(group) > 1) & (np.bincount(group, differs) > 0))[group])
+        row, doc, start, edge, after = (values[found] for values in (row, doc, start, edge, after))
+        order = np.lexsort((start, doc))
+        _, earliest, group = np.unique(edge[order], return_index=True, return_inverse=True)
+        source = np.empty(len(order), np.int64)
+        source[order] = order[earliest[group]]
+        repeats = ((doc != doc[source]) | (start != start[source])) & (after != 0)
+        changes = (np.diff(row, prepend=-1) != 0) | (repeats != np.append(False, repeats[:-1]))
+        row, doc, start, edge, repeats = (values[changes] for values in (row, doc, start, edge, repeats))
+        is_open = np.zeros(len(row), bool)
+    else:
+        repeats, is_open = np.zeros(len(row), bool), after != 0
+    known = np.flatnonzero(counts == 0)
+    more = len(known)
+    columns = [
+        pa.array(np.append(doc, docs[known]), pa.int64()),
+        pa.array(np.append(start, firsts[known]), pa.int32()),
+        pa.array(np.append(repeats, np.ones(more, bool))),
+        pa.array(np.append(edge.view(np.int64), np.zeros(more, np.int64)), mask=np.append(~is_open, np.ones(more, bool))),
+    ]
+    return pa.Table.from_arrays(columns, ["doc_id", "start", "repeats", "edge"])
 
 
 def junctions(docs: DataFrame, held: int = HELD_ROWS) -> DataFrame:
-    """``doc_id, start, edge``: each place of each junction, with the edge that leaves it there."""
+    """``doc_id, start, repeats``: places from where on words do, or don't, also occur earlier."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, whole in _by_anchor(batches, held):
-            yield from _branching(rows, whole).to_batches()
+            yield from _junctions(rows, whole).to_batches()
 
+    spark, folder = docs.sparkSession, run_folder(docs.sparkSession, "junctions")
     met = paths(docs).repartition("anchor").sortWithinPartitions("anchor")
-    marks = materialize(met.mapInArrow(find, JUNCTIONS))
-    own = marks.where("edge IS NOT NULL")
-    of_source = own.where("source IS NOT NULL").select("source", "offset", "edge").distinct()
-    copied = marks.where("edge IS NULL").select("doc_id", "first", "source").join(of_source, "source")
-    return own.select("doc_id", "first", "offset", "edge").unionByName(copied.drop("source")).select(
-        "doc_id", (F.col("first") + F.col("offset")).alias("start"), "edge"
-    )
+    met.mapInArrow(find, "doc_id bigint, start int, repeats boolean, edge bigint").write.parquet(folder)
+    found = spark.read.parquet(folder)
+    place, crowded = F.struct("doc_id", "start"), found.where("edge IS NOT NULL")
+    sources = crowded.groupBy("edge").agg(F.min(place).alias("source"))
+    judged = crowded.join(sources, "edge").select("doc_id", "start", (place != F.col("source")).alias("repeats"))
+    return found.where("edge IS NULL").drop("edge").unionByName(judged)
 
 
 def earlier_passages(docs: DataFrame, held: int = HELD_ROWS) -> DataFrame:
-    """``doc_id, first, last, source``: runs of window starts whose words also occur earlier, and where."""
-    places = junctions(docs, held).repartition("doc_id").distinct()
-    end = F.lead("start").over(Window.partitionBy("doc_id").orderBy("start")) - 1
-    compact = materialize(places.select("edge", "doc_id", F.col("start").alias("first"), end.alias("last")).where("last >= first"))
-    place = F.struct("doc_id", "first", "last")
-    sources = compact.groupBy("edge").agg(F.min(place).alias("source"), F.count(F.lit(1)).alias("places")).where("places > 1")
-    is_hot = F.col("places") > HOT_SHARE * compact.count()
-    hot = F.broadcast(sources.where(is_hot))
-    others = compact.join(hot, "edge", "left_anti").join(sources.where(~is_hot), "edge")
-    same_length = F.col("last") - F.col("first") == F.col("source.last") - F.col("source.first")
-    return compact.join(hot, "edge").unionByName(others).where(same_length & (place != F.col("source"))).select(
-        "doc_id", "first", "last", "source"
-    )
+    """``doc_id, first, last``: runs of window starts whose words also occur earlier.
+
+    ``last`` is null where a run lasts to the end of its document.
+    """
+    following = F.lead("start").over(Window.partitionBy("doc_id").orderBy("start"))
+    runs = junctions(docs, held).select("doc_id", F.col("start").alias("first"), (following - 1).alias("last"), "repeats")
+    return runs.where("repeats AND (last IS NULL OR last >= first)").drop("repeats")
 
 
 def drop_repeated_passages(docs: DataFrame) -> DataFrame:

@@ -203,9 +203,12 @@ def occurring_again(batches: Iterator[pa.RecordBatch], with_first: bool) -> Iter
 
 
 def covered(size: int, spans: list[dict] | None, length: int) -> np.ndarray:
-    """Which of ``size`` tokens lie in windows of ``length`` tokens that start within the spans."""
+    """Which of ``size`` tokens lie in windows of ``length`` tokens that start within the spans.
+
+    A span without ``last`` reaches to the end.
+    """
     change = np.zeros(size + 1, np.int64)
     for span in spans or ():
         change[min(size, span["first"])] += 1
-        change[min(size, span["last"] + length)] -= 1
+        change[size if span["last"] is None else min(size, span["last"] + length)] -= 1
     return np.cumsum(change[:-1]) > 0
