@@ -111,7 +111,7 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     strings = texts.join(open_spans, texts["doc_id"] == open_spans["span_id"]).select("doc_id", "text", "spans")
     hashed = strings.mapInArrow(_refine, "anchor bigint, doc_id bigint, first int, last int, hashes binary")
     met = hashed.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "first")
-    found = met.mapInArrow(lambda batches: occurring_again(batches, with_first=True), RUNS)
+    found = met.mapInArrow(occurring_again, RUNS)
     return found.union(marks.where("done").select("doc_id", "first", "last"))
 
 

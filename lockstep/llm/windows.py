@@ -165,22 +165,18 @@ def as_batch(docs: np.ndarray, first: np.ndarray, last: np.ndarray) -> pa.Record
     return pa.RecordBatch.from_arrays(columns, ["doc_id", "first", "last"])
 
 
-def occurring_again(batches: Iterator[pa.RecordBatch], with_first: bool) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that also occur earlier; ``with_first`` adds the earliest occurrence itself.
+def occurring_again(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Runs of windows that occur more than once.
 
-    Takes rows ``anchor, doc_id, first, last, hashes`` sorted in this order. Rows without hashes
-    are runs already known to occur earlier. Only the distinct windows of the anchor at the end of a
-    batch are remembered for the next.
+    Takes rows ``anchor, doc_id, first, last, hashes`` sorted in this order. Only the distinct windows
+    of the anchor at the end of a batch are remembered for the next.
     """
     kept_anchor, kept = None, [np.zeros(0, t) for t in (np.uint64, np.int64, np.int64)]
     for batch in batches:
         if not batch.num_rows:
             continue
-        anchors, docs, firsts, lasts = (batch.column(i).to_numpy() for i in range(4))
+        anchors, docs, firsts = (batch.column(i).to_numpy() for i in range(3))
         blobs = batch.column(4)
-        if blobs.null_count:
-            known = blobs.is_null().to_numpy(zero_copy_only=False)
-            yield as_batch(docs[known], firsts[known], lasts[known])
         offsets = np.frombuffer(blobs.buffers()[1], np.int32)[blobs.offset : blobs.offset + len(blobs) + 1]
         flat = unpacked(np.frombuffer(blobs.buffers()[2], np.uint8)[offsets[0] : offsets[-1]])
         counts = np.diff(offsets) // HASH_BYTES
@@ -193,7 +189,7 @@ def occurring_again(batches: Iterator[pa.RecordBatch], with_first: bool) -> Iter
         _, earliest, group = np.unique(keys, return_index=True, return_inverse=True)
         origin = earliest[group]
         again = (doc != doc[origin]) | (start != start[origin])
-        found = np.concatenate([np.flatnonzero(again), np.unique(origin[again])]) if with_first else np.flatnonzero(again)
+        found = np.concatenate([np.flatnonzero(again), np.unique(origin[again])])
         if len(found):
             yield as_batch(*runs(doc[found], start[found]))
         kept_anchor = anchors[-1]

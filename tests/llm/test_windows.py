@@ -5,7 +5,6 @@ from __future__ import annotations
 import random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from lockstep.llm import substrings, windows
@@ -49,15 +48,3 @@ def test_a_common_line_does_not_gather_its_contexts(with_common_line):
     assert largest <= 2
     removed = {r["doc_id"]: r["n_removed"] for r in substrings.drop_repeated_passages(with_common_line).collect()}
     assert removed == {i: 30 * (i == 90) for i in range(120)}
-
-
-def test_rows_already_known_need_no_hashes():
-    schema = pa.schema([("anchor", pa.int64()), ("doc_id", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("hashes", pa.binary())])
-    batch = pa.RecordBatch.from_pydict({"anchor": [5], "doc_id": [1], "first": [2], "last": [4], "hashes": [None]}, schema=schema)
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, schema) as stream:
-        stream.write_batch(batch)
-    received = pa.ipc.open_stream(sink.getvalue()).read_next_batch()
-    for rows in (batch, received):
-        found = [b.to_pylist() for b in windows.occurring_again(iter([rows]), with_first=False)]
-        assert found == [[{"doc_id": 1, "first": 2, "last": 4}]]
