@@ -1,16 +1,18 @@
 """Remove every byte that lies in a string of 400 bytes that occurs more than once.
 
-Strings are grouped by hashes in two steps; no suffix array is built and nothing is sorted by text:
+Equal strings are found by bucket-pointer refinement over a sparse set of suffixes:
 
-1. Every 400-byte string falls in the bucket of its anchor, the gram in it with the smallest hash
-   among those that are not common. All neighbouring strings with the same anchor are one stretch,
-   with one identifier. Stretches that occur again are done as a whole, and buckets with a single
-   stretch are unique.
-2. Only buckets that hold different stretches are refined, down to single strings, with one copy
-   of each stretch.
+1. The suffixes are those at anchors, the grams with the smallest hash among ``SPACING`` neighbours. So
+   equal strings have anchors at equal places. Each suffix starts in the bucket of its first ``Q`` bytes.
+2. Buckets are refined by sorting on the bucket identifiers of later anchors, first of the next one,
+   then, with the refined identifiers, of the second next. A suffix alone in its bucket is unique and
+   drops out, and so do those that need its identifier.
+3. The strings whose first anchor is the same are one stretch. Stretches that occur again are done
+   as a whole. Only where a bucket holds different stretches are single strings compared, with one
+   copy of each stretch.
 
 The marks are joined with the documents, and the covered bytes go. Strings are compared by hashes
-of 64 bits for stretches, and of 48 bits within a bucket for single strings.
+of 64 bits for buckets and stretches, and of 48 bits within a bucket for single strings.
 
 Defined cases: a null text has no bytes; shorter texts stay whole; rows that share a ``doc_id`` and
 text are the same document, and an equal string at the same place in it is no repetition; documents
@@ -24,14 +26,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lockstep.llm.windows import RUNS, Common, Sequence, common_grams, copies, covered, mix, occurring_again, of_single_texts, packed
+from lockstep.llm.windows import RUNS, Sequence, copies, covered, mix, occurring_again, of_single_texts, packed
 from lockstep.workspace import materialize
 
 LENGTH = 400
-GRAM = 64
+GRAM = 32
+SPACING = 64
+OFFSETS = (1, 2)
+# The longest prefix that every string holds after its first anchor and those at the offsets.
+Q = LENGTH - SPACING * (1 + sum(OFFSETS))
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
 
 
@@ -39,16 +45,16 @@ def _sequence(text: str | None) -> Sequence:
     return Sequence(BYTE_VALUES[np.frombuffer((text or "").encode("utf-8", "surrogatepass"), np.uint8)])
 
 
-def stretches(docs: DataFrame) -> DataFrame:
-    """``bucket, stretch, doc_id, first, last, done``: strings that share an anchor, as one row.
+def suffixes(docs: DataFrame) -> DataFrame:
+    """``bucket, stretch, doc_id, number, first, last, done``: the suffixes at anchors, numbered in order.
 
-    Of equal stretches in one batch only the first and the last keep their bucket; those between
-    are done, since both occur elsewhere, and get a spread-out bucket of their own.
+    ``first`` to ``last`` are the starts of the strings that have this anchor first; at the end of a
+    text there are none, and the stretch is what later buckets can tell. Of equal stretches in one batch
+    those between the first and the last are done, since both occur elsewhere. The numbers begin at a
+    hash of the text, so rows that share an id but not the text are kept apart.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(common_grams(docs, _sequence, GRAM))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common = Common(shared.value)
         for batch in batches:
             batch = batch.sort_by("doc_id")
             found: list[list[np.ndarray]] = []
@@ -56,20 +62,44 @@ def stretches(docs: DataFrame) -> DataFrame:
                 sequence = _sequence(text.as_py())
                 if sequence.size < LENGTH:
                     continue
-                bucket, place, first, last = sequence.anchored(LENGTH, GRAM, common)
-                stretch = mix(sequence.spans(first, last + LENGTH) ^ (place - first).astype(np.uint64))
-                found.append([bucket, stretch, np.full(len(first), row), first, last])
+                _, place, first, last = sequence.anchored(SPACING + GRAM - 1, GRAM)
+                full = place + Q <= sequence.size
+                place, first, last = place[full], first[full], np.minimum(last[full], sequence.size - LENGTH)
+                end = np.where(first <= last, last + LENGTH, np.append(place[1:], place[-1:]) + Q)
+                stretch = mix(sequence.spans(np.minimum(first, place), end) ^ (place - first).astype(np.uint64))
+                number = (int(mix(sequence.sums[-1:])[0]) >> 34 << 32) + np.arange(len(first))
+                found.append([sequence.spans(place, place + Q), stretch, np.full(len(first), row), number, first, last])
             if not found:
                 continue
-            bucket, stretch, row, first, last = map(np.concatenate, zip(*found))
+            bucket, stretch, row, number, first, last = map(np.concatenate, zip(*found))
             doc = batch.column(0).to_numpy()[row]
-            done = copies(mix(bucket ^ stretch), doc, first, keep_last=True)
-            bucket = np.where(done, mix(stretch + np.arange(len(stretch), dtype=np.uint64)), bucket)
+            done = copies(stretch, doc, first, keep_last=True)
             columns = [pa.array(bucket.view(np.int64)), pa.array(stretch.view(np.int64)), pa.array(doc)]
-            columns += [pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(done)]
-            yield pa.RecordBatch.from_arrays(columns, ["bucket", "stretch", "doc_id", "first", "last", "done"])
+            columns += [pa.array(number), pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(done)]
+            yield pa.RecordBatch.from_arrays(columns, ["bucket", "stretch", "doc_id", "number", "first", "last", "done"])
 
-    return docs.mapInArrow(find, "bucket bigint, stretch bigint, doc_id bigint, first int, last int, done boolean")
+    return docs.mapInArrow(find, "bucket bigint, stretch bigint, doc_id bigint, number bigint, first int, last int, done boolean")
+
+
+def _bucket() -> Column:
+    """The bucket of a suffix; those that are done are known to share theirs and are spread out."""
+    return F.when(F.col("done"), F.xxhash64("doc_id", "number")).otherwise(F.col("bucket"))
+
+
+def _shared(rows: DataFrame) -> DataFrame:
+    """The suffixes that are not alone in their bucket."""
+    bucket, place = Window.partitionBy(_bucket()), F.xxhash64("doc_id", "number")
+    several = F.min(place).over(bucket) != F.max(place).over(bucket)
+    return rows.withColumn("several", several).where("done OR several").drop("several")
+
+
+def refined(rows: DataFrame) -> DataFrame:
+    """Suffixes with the buckets that the identifiers at all later offsets leave them in."""
+    for offset in OFFSETS:
+        ahead = Window.partitionBy("doc_id").orderBy("number").rangeBetween(offset, offset)
+        later = _shared(rows).withColumn("later", F.first("bucket").over(ahead)).where("later IS NOT NULL")
+        rows = later.withColumn("bucket", F.xxhash64("bucket", "later")).drop("later")
+    return rows
 
 
 def _spans(runs: DataFrame, *more: str) -> DataFrame:
@@ -95,9 +125,9 @@ def _refine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """``doc_id, first, last``: runs of starts of strings that occur more than once."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long"), "text")
-    bucket, same = Window.partitionBy("bucket"), Window.partitionBy("bucket", "stretch")
+    bucket, same = Window.partitionBy("group"), Window.partitionBy("group", "stretch")
     place = F.struct("doc_id", "first")
-    judged = stretches(texts).select(
+    judged = refined(suffixes(texts)).where("first <= last").withColumn("group", _bucket()).select(
         "*",
         (F.min("stretch").over(bucket) != F.max("stretch").over(bucket)).alias("mixed"),
         F.min(place).over(same).alias("earliest"),

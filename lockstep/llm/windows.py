@@ -80,12 +80,14 @@ class Sequence:
         """Hashes of the stretches from ``starts`` up to ``ends``."""
         return mix((self.sums[ends] - self.sums[starts]) * self.down[starts] + (ends - starts).astype(np.uint64))
 
-    def anchored(self, length: int, gram: int, common: Common) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    def anchored(self, length: int, gram: int, common: Common | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """``anchor hash, anchor place, first window, last window`` of each run of windows of
         ``length`` tokens that share an anchor of ``gram`` tokens. Common grams come last, and ties
         go to the leftmost gram."""
         grams = self.windows(gram)
-        order = (grams >> np.uint64(1)) | (common.holds(grams).astype(np.uint64) << np.uint64(63))
+        order = grams >> np.uint64(1)
+        if common is not None:
+            order |= common.holds(grams).astype(np.uint64) << np.uint64(63)
         least = (order & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
         width, covered = length - gram + 1, 1
         while covered < width:
