@@ -4,9 +4,9 @@ Equal strings are found by bucket-pointer refinement over a sparse set of suffix
 
 1. The suffixes are those at anchors, the grams with the smallest hash among ``SPACING`` neighbours. So
    equal strings have anchors at equal places. Each suffix starts in the bucket of its first ``Q`` bytes.
-2. Buckets are refined by sorting on the bucket identifiers of later anchors, first of the next one,
-   then, with the refined identifiers, of the second next. A suffix alone in its bucket is unique and
-   drops out, and so do those that need its identifier.
+2. A suffix alone in its bucket is unique and drops out, and so do those that need its identifier.
+   The other buckets are refined by the bucket identifier of the next anchor, and again by the refined
+   identifiers, so every step looks further ahead.
 3. The strings whose first anchor is the same are one stretch. Stretches that occur again are done
    as a whole. Only where a bucket holds different stretches are single strings compared, with one
    copy of each stretch.
@@ -34,8 +34,8 @@ from lockstep.workspace import materialize
 
 LENGTH = 400
 GRAM = 32
-SPACING = 64
-OFFSETS = (1, 2)
+SPACING = 96
+OFFSETS = (1, 1)
 # The longest prefix that every string holds after its first anchor and those at the offsets.
 Q = LENGTH - SPACING * (1 + sum(OFFSETS))
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64))
@@ -86,19 +86,18 @@ def _bucket() -> Column:
     return F.when(F.col("done"), F.xxhash64("doc_id", "number")).otherwise(F.col("bucket"))
 
 
-def _shared(rows: DataFrame) -> DataFrame:
-    """The suffixes that are not alone in their bucket."""
+def refined(rows: DataFrame) -> DataFrame:
+    """The suffixes that share their first bucket, in the buckets that later identifiers leave them in.
+
+    All steps sort by document and place, so only the first of them shuffles.
+    """
     bucket, place = Window.partitionBy(_bucket()), F.xxhash64("doc_id", "number")
     several = F.min(place).over(bucket) != F.max(place).over(bucket)
-    return rows.withColumn("several", several).where("done OR several").drop("several")
-
-
-def refined(rows: DataFrame) -> DataFrame:
-    """Suffixes with the buckets that the identifiers at all later offsets leave them in."""
+    rows = rows.withColumn("several", several).where("done OR several").drop("several")
     for offset in OFFSETS:
         ahead = Window.partitionBy("doc_id").orderBy("number").rangeBetween(offset, offset)
-        later = _shared(rows).withColumn("later", F.first("bucket").over(ahead)).where("later IS NOT NULL")
-        rows = later.withColumn("bucket", F.xxhash64("bucket", "later")).drop("later")
+        rows = rows.withColumn("later", F.first("bucket").over(ahead)).where("later IS NOT NULL")
+        rows = rows.withColumn("bucket", F.xxhash64("bucket", "later")).drop("later")
     return rows
 
 
