@@ -42,6 +42,7 @@ JOBS: dict[str, Job] = {
     "refresh_user_target": stores.refresh_user_target,
     "collapse_user_documents": stores.collapse_user_documents,
     "audit_users_across_stores": drift.audit_users_across_stores,
+    "repair_drifted_copies": drift.repair_drifted_copies,
     "merge_activity_into_users": users.merge_activity_into_users,
     "undo_user_changes": users.undo_user_changes,
     "restore_damaged_documents": restore.restore_damaged_documents,

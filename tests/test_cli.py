@@ -25,5 +25,5 @@ def test_runner_rejects_unknown_jobs(spark, scratch):
 
 def test_catalog_names_only_table_folder_jobs():
     # Repairs need writable store targets and are not in the catalog.
-    assert len(JOBS) == 76 and all(callable(f) for f in JOBS.values())
+    assert len(JOBS) == 77 and all(callable(f) for f in JOBS.values())
     assert "relational_load_difference" in JOBS and "reconcile_relational_load" not in JOBS
