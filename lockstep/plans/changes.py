@@ -70,16 +70,19 @@ def change_feed_from_logs(spark: SparkSession, root: str) -> DataFrame:
     return feed(spark, root)
 
 
+def state_after_feed(spark: SparkSession, root: str, base_at: datetime = OLD_SNAPSHOT) -> DataFrame:
+    """The replica state of the base snapshot with the whole feed applied; nothing is written."""
+    f = feed(spark, root)
+    return replica_state(cap.snapshot_at(Tables(spark, root).user_snapshots(), base_at), f, cl.feed_order(f))
+
+
 def apply_changes_to_snapshot(spark: SparkSession, root: str, base_at: datetime = OLD_SNAPSHOT) -> DataFrame:
     """Apply the whole feed to the base snapshot; one row per user alive at the end.
 
     The replica state (winning change, order and tombstone per user) is written as a new
     complete version and the live rows are read back from it.
     """
-    base = cap.snapshot_at(Tables(spark, root).user_snapshots(), base_at)
-    f = feed(spark, root)
-    state = replica_state(base, f, cl.feed_order(f))
-    version = Target("parquet", f"{run_folder(spark, 'user_replica')}/state").refreshed(state)
+    version = Target("parquet", f"{run_folder(spark, 'user_replica')}/state").refreshed(state_after_feed(spark, root, base_at))
     return live_rows(version.read(spark))
 
 

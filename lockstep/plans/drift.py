@@ -10,10 +10,11 @@ from pyspark.sql import functions as F
 
 from lockstep.contracts import DELETE, UPDATE, USER_VALUE_FIELDS
 from lockstep.operators import keyvalue as kv
-from lockstep.plans.changes import apply_changes_to_snapshot
+from lockstep.operators.replicas import live_rows
+from lockstep.plans.changes import state_after_feed
 from lockstep.plans.messages import wire_text
-from lockstep.plans.stores import collapse_user_documents
-from lockstep.sources.documents import write_documents
+from lockstep.plans.stores import live_documents
+from lockstep.sources.documents import document_users, write_documents
 from lockstep.sources.tables import Tables
 from lockstep.sources.targets import Target
 from lockstep.workspace import materialize, run_folder
@@ -130,7 +131,8 @@ def repair_copies(drifted: DataFrame, documents: Target, send: Callable[[DataFra
 
 def _stores(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     t = Tables(spark, root)
-    return apply_changes_to_snapshot(spark, root), collapse_user_documents(spark, root), key_value_users(t.kv_pairs(), t.kv_members())
+    primary, documents = live_rows(state_after_feed(spark, root)), document_users(live_documents(t.user_docs()))
+    return primary, documents, key_value_users(t.kv_pairs(), t.kv_members())
 
 
 def audit_users_across_stores(spark: SparkSession, root: str) -> DataFrame:

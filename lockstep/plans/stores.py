@@ -214,6 +214,11 @@ def current_documents(user_docs: DataFrame) -> DataFrame:
     return latest.select("user_id", F.col(f"{ORDER}.oid").alias("oid"), "doc", "state")
 
 
+def live_documents(user_docs: DataFrame) -> DataFrame:
+    """The current documents of users that are not deleted, as ``oid, doc``."""
+    return current_documents(user_docs).where(~F.col("state").eqNullSafe(DELETE)).select("oid", "doc")
+
+
 def collapse_user_documents(spark: SparkSession, root: str) -> DataFrame:
     """One current document per user, so that ``user_id`` can become unique; deleted users go.
 
@@ -222,8 +227,7 @@ def collapse_user_documents(spark: SparkSession, root: str) -> DataFrame:
     """
     user_docs = Tables(spark, root).user_docs()
     folder = run_folder(spark, "collapse_user_documents")
-    alive = current_documents(user_docs).where(~F.col("state").eqNullSafe(DELETE)).select("oid", "doc")
-    collection = Target("parquet", f"{folder}/users").refreshed(alive)
+    collection = Target("parquet", f"{folder}/users").refreshed(live_documents(user_docs))
     typed = docs.document_users(user_docs, keep=("oid", "doc"))
     Target("parquet", f"{folder}/unusable").append(
         typed.where(F.col("user_id").isNull() | F.col("login").isNull()).select("oid", "doc")

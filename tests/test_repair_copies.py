@@ -4,10 +4,10 @@ import json
 
 from pyspark.sql import functions as F
 
-from lockstep.contracts import USER_VALUE_FIELDS
 from lockstep.operators import keyvalue as kv
 from lockstep.plans import drift
-from lockstep.plans.stores import current_documents
+from lockstep.plans.changes import apply_changes_to_snapshot
+from lockstep.plans.stores import live_documents
 from lockstep.sources.documents import document_users
 from lockstep.sources.tables import Tables
 from lockstep.sources.targets import Target
@@ -15,8 +15,7 @@ from tests import oracle
 
 
 def alive(docs):
-    current = current_documents(docs).where("NOT state <=> 'DELETE'").select("oid", "doc")
-    return document_users(current).select("user_id", "oid", *USER_VALUE_FIELDS)
+    return document_users(live_documents(docs))
 
 
 def repaired_twice(primary, docs, pairs, members, scratch):
@@ -62,6 +61,6 @@ def test_only_what_differs_is_written(spark, scratch):
 def test_a_repair_ends_all_drift_of_the_tables(spark, scratch):
     root = oracle.data_root("sf0.001")
     t = Tables(spark, root)
-    primary = drift.apply_changes_to_snapshot(spark, root).where(F.col("login").isNotNull())
+    primary = apply_changes_to_snapshot(spark, root).where(F.col("login").isNotNull())
     first, second = repaired_twice(primary, t.user_docs(), t.kv_pairs(), t.kv_members(), scratch)
     assert first and second == []
