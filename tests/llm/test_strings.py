@@ -5,9 +5,11 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
-from lockstep.llm.suffixes import LENGTH, drop_repeated_strings
+from lockstep.llm.suffixes import LENGTH, OFFSETS, SPACING, anchors, drop_repeated_strings
+from lockstep.llm.windows import Sequence, mix
 
 
 def made_up_texts(seed: int) -> list[tuple[int, str]]:
@@ -65,3 +67,28 @@ def test_a_text_with_a_shared_id_still_counts_as_another_place(spark):
     rows = [(1, passage), (2, passage), (2, "other words " * 60)]
     got = drop_repeated_strings(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
     assert sorted((r["doc_id"], r["n_removed"]) for r in got) == [(1, 900), (2, 0), (2, 0)]
+
+
+def test_texts_are_shuffled_once(spark, scratch):
+    spark.createDataFrame(made_up_texts(4), "doc_id bigint, text string").write.parquet(f"{scratch}/documents")
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)
+    try:
+        found = drop_repeated_strings(spark.read.parquet(f"{scratch}/documents"))
+        found.collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert "ReusedExchange" in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_texts_have_few_anchors_and_equal_strings_the_same():
+    data = np.random.default_rng(3).integers(0, 256, 200_000).astype(np.uint64)
+    place, first, last = anchors(Sequence(mix(data)))
+    assert len(place) < 1.6 * len(data) / SPACING
+    assert (np.diff(place) > 0).all() and (first[1:] == last[:-1] + 1).all()
+    assert ((place >= last) & (place < first + SPACING)).all()
+    for start in range(0, 190_000, 9_973):
+        own = anchors(Sequence(mix(data[start : start + LENGTH])))[0][: 1 + sum(OFFSETS)] + start
+        at = np.searchsorted(last, start)
+        assert own.tolist() == place[at : at + len(own)].tolist() and len(own) == 1 + sum(OFFSETS)
